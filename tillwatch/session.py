@@ -45,3 +45,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package's classes and functions travel to Python workers by value.
+
+    Stateful processors and other Python callbacks are pickled with the code of
+    this package included, so executors need no installed copy of it.
+    """
+    from pyspark import cloudpickle
+
+    import tillwatch
+
+    cloudpickle.register_pickle_by_value(tillwatch)
