@@ -38,17 +38,25 @@ def _closing_row(df: DataFrame, seq_col: str, schema) -> tuple:
     return tuple(values.get(f.name) for f in schema.fields)
 
 
-def _run_legs(spark: SparkSession, table: DataFrame, landing: str, seq_col: str, schema, start) -> None:
-    """Stage the first half of the batches, run, then stage the rest and a closing row and run again."""
+def _run_legs(spark: SparkSession, table: DataFrame, landing: str, seq_col: str, schema, start,
+              close: bool = True, after_leg=None) -> None:
+    """Stage the first half of the batches, run, then stage the rest (and, with ``close``,
+    a closing row) and run again from the same checkpoint."""
     mid = _split_batch(table)
     stage_ranges(table.where(F.col("batch_no") <= mid), "batch_no", landing, FILES_PER_LEG)
     J.run_to_end(start())
+    if after_leg:
+        after_leg()
     stage_ranges(table.where(F.col("batch_no") > mid), "batch_no", landing, FILES_PER_LEG)
-    append_rows(spark, [_closing_row(table, seq_col, schema)], schema, landing)
+    if close:
+        append_rows(spark, [_closing_row(table, seq_col, schema)], schema, landing)
     J.run_to_end(start())
+    if after_leg:
+        after_leg()
 
 
-def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool) -> DataFrame:
+def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_batch: int | None = None,
+             after_leg=None, run: str | None = None) -> DataFrame:
     configure(spark)
     ship_library(spark)
     J.use_rocksdb(spark)
@@ -57,7 +65,9 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool) -> Da
     schema = S.ORDER_FEED_LINES if feed else S.ORDER_EVENTS
     seq_col = "line_no" if feed else "seq"
     table = read_table(spark, base_dir, name)
-    run = scratch_path(spark, f"monitor-{name}-{prof.name}")
+    if max_batch is not None:
+        table = table.where(F.col("batch_no") <= max_batch)
+    run = run or scratch_path(spark, f"monitor-{name}-{prof.name}")
     landing, out, ckpt, qckpt, qout = (os.path.join(run, n) for n in
                                        ("landing", "out", "ckpt", "quarantine-ckpt", "quarantine"))
 
@@ -74,7 +84,8 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool) -> Da
         marks = J.ingest_watermarks(static_events, prof.watermark_lag_ms).checkpoint()
         return J.start_monitor(J.monitor_events(events, prof, marks), out, ckpt, prof)
 
-    _run_legs(spark, table, landing, seq_col, schema, start)
+    _run_legs(spark, table, landing, seq_col, schema, start, close=max_batch is None,
+              after_leg=after_leg)
     if feed:
         bad = J.quarantine_lines(J.read_landing(spark, landing, schema))
         J.run_to_end(J.start_append(bad, qout, qckpt))
@@ -95,3 +106,104 @@ def order_feed_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_feed_monitor_stream_delay_aware(spark: SparkSession, base_dir: str) -> DataFrame:
     return _monitor(spark, base_dir, "delay_aware", feed=True)
+
+
+def monitor_outcome_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals of the live monitor's outcomes by status, read from its output as a stream."""
+    run = scratch_path(spark, "monitor-totals")
+    out_dir, totals, ckpt = (os.path.join(run, n) for n in ("monitor/out", "totals", "totals-ckpt"))
+
+    def count_leg():
+        outcomes = spark.readStream.schema(S.ORDER_RESULT).parquet(os.path.join(out_dir, "label=*"))
+        agg = outcomes.groupBy("status", "channel").agg(F.count(F.lit(1)).alias("outcomes"))
+        J.run_to_end(J.start_complete(agg, totals, ckpt))
+
+    _monitor(spark, base_dir, "basic", feed=False, after_leg=count_leg, run=os.path.join(run, "monitor"))
+    return spark.read.parquet(totals).select("status", "channel", "outcomes")
+
+
+# Last ingest batch whose state the restart snapshot reports.
+STATE_AFTER_BATCH = 10000
+
+
+def monitor_state_after_batch(spark: SparkSession, base_dir: str, last_batch: int = STATE_AFTER_BATCH) -> DataFrame:
+    """Per-order state of the basic live monitor after ``last_batch``, read from its checkpoint."""
+    run = scratch_path(spark, "monitor-state")
+    monitor = os.path.join(run, "monitor")
+    _monitor(spark, base_dir, "basic", feed=False, max_batch=last_batch, run=monitor)
+    ckpt = os.path.join(monitor, "ckpt")
+    if not os.path.exists(os.path.join(ckpt, "state")):
+        return spark.createDataFrame([], "order_id bigint, paid boolean, timer_ms bigint, pending array<bigint>")
+    state = spark.read.format("statestore").option("stateVarName", "order").load(ckpt)
+    v = F.col("value")
+    return state.select(
+        F.col("key.order_id").alias("order_id"), v["paid"].alias("paid"), v["timer"].alias("timer_ms"),
+        F.array_sort(F.array_distinct(v["pending_t"])).alias("pending")).where(
+        F.col("paid") | (F.col("timer_ms") != 0) | (F.size("pending") > 0))
+
+
+def _replay(spark: SparkSession, base_dir: str, name: str):
+    configure(spark)
+    ship_library(spark)
+    J.use_rocksdb(spark)
+    run = scratch_path(spark, name)
+    return run, read_table(spark, base_dir, "order_events")
+
+
+def order_log_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivered event once, in a table partitioned by arrival date, across a restart."""
+    from tillwatch.functions.temporal import utc_date
+    run, table = _replay(spark, base_dir, "dedupe")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+
+    def start():
+        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq", "arrived_at")
+        rows = rows.withColumn("arrival_date", utc_date(F.col("arrived_at")))
+        return J.start_append(rows, out, ckpt, partition_by="arrival_date")
+
+    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    return spark.read.parquet(out).select(*S.ORDER_EVENTS.fieldNames())
+
+
+def event_counts_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-minute event-time counts, updated by every row however late, across a restart."""
+    run, table = _replay(spark, base_dir, "tumbling")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+
+    def start():
+        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq", "arrived_at")
+        return J.start_complete(J.tumbling_counts(rows), out, ckpt)
+
+    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    return spark.read.parquet(out)
+
+
+def late_rows_quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows arriving behind the basic monitor's watermark, diverted to a late-data table."""
+    run, table = _replay(spark, base_dir, "late-rows")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+
+    def start():
+        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq", "arrived_at")
+        marks = J.ingest_watermarks(spark.read.schema(S.ORDER_EVENTS).parquet(landing),
+                                    S.BASIC.watermark_lag_ms).checkpoint()
+        return J.start_append(J.late_against_watermark(rows, marks), out, ckpt)
+
+    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    return spark.read.parquet(out)
+
+
+def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order emitted once, as soon as its first pay follows its first create in time."""
+    from tillwatch.streaming.monitor import PAID_ON_TIME_SCHEMA, PaidOnTimeProcessor
+    run, table = _replay(spark, base_dir, "paid-on-time")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+
+    def start():
+        rows = J.read_landing(spark, landing, S.ORDER_EVENTS).where(F.col("event_type").isin("create", "pay"))
+        matched = rows.select("seq", "order_id", "event_type", "event_time", "tx_id").groupBy("order_id") \
+            .transformWithStateInPandas(PaidOnTimeProcessor(), PAID_ON_TIME_SCHEMA, "Append", "None")
+        return J.start_append(matched, out, ckpt)
+
+    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    return spark.read.parquet(out)

@@ -114,3 +114,49 @@ def start_append(df: DataFrame, out_dir: str, checkpoint: str, partition_by=None
     if partition_by:
         w = w.partitionBy(partition_by)
     return w.trigger(availableNow=True).start(out_dir)
+
+
+def drop_replays(stream: DataFrame, key: str, arrival: str, delay: str = "1 second") -> DataFrame:
+    """Drop replayed copies of a delivered row from an arrival-ordered stream.
+
+    Copies are identical rows, arrival time included. The arrival-time watermark
+    keeps only a short window of keys in state: a copy inside the window is a
+    duplicate key, and a copy behind it is older than the watermark and is
+    dropped as late. New rows always arrive at or after everything before them,
+    so none is lost. State stays bounded by the rows of about ``delay``.
+    """
+    return stream.withWatermark(arrival, delay).dropDuplicates([key, arrival])
+
+
+def tumbling_counts(events: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """Event-time window counts that every row updates, however late (no watermark on event time)."""
+    is_c = F.coalesce(F.col("event_type") == "create", F.lit(False))
+    is_p = F.coalesce(F.col("event_type") == "pay", F.lit(False))
+    return (events.groupBy(F.window(F.timestamp_seconds("event_time"), width).alias("w"))
+                  .agg(F.count(F.lit(1)).alias("events"),
+                       F.sum(is_c.cast("long")).alias("creates"),
+                       F.sum(is_p.cast("long")).alias("pays"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "events", "creates", "pays"))
+
+
+def overwrite_each_batch(path: str):
+    """foreachBatch writer for complete-mode results: every batch replaces the table."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(path)
+    return write
+
+
+def start_complete(df: DataFrame, out_dir: str, checkpoint: str):
+    return (df.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out_dir))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def late_against_watermark(events: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Rows at or behind the watermark left by the previous ingest batch."""
+    df = events.join(bounded_broadcast(watermarks), "batch_no", "left")
+    late = F.col("w_before").isNotNull() & (F.col("event_time") * 1000 <= F.col("w_before"))
+    return df.where(late).select(
+        "seq", "order_id", "batch_no", "event_time",
+        F.col("w_before").alias("watermark_ms"),
+        (F.col("w_before") - F.col("event_time") * 1000).alias("behind_ms"))

@@ -196,3 +196,63 @@ class OrderMonitorProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+PAID_ON_TIME_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("create_time", T.LongType()),
+    T.StructField("pay_time", T.LongType()),
+    T.StructField("latency_s", T.LongType()),
+    T.StructField("tx_id", T.StringType()),
+])
+
+FIRSTS_SCHEMA = T.StructType([
+    T.StructField("c_seq", T.LongType()),
+    T.StructField("c_time", T.LongType()),
+    T.StructField("p_seq", T.LongType()),
+    T.StructField("decided", T.BooleanType()),
+    T.StructField("max_seq", T.LongType()),
+])
+
+
+class PaidOnTimeProcessor(StatefulProcessor):
+    """Emit an order once its first create and first pay (by seq) have both arrived and
+    the pay came after the create and before its deadline. Rows arrive in seq order, so
+    the first create or pay seen is the first by seq; after the decision only a marker stays."""
+
+    def __init__(self, timeout_s: int = S.PAYMENT_TIMEOUT_S):
+        self.timeout_s = timeout_s
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("firsts", FIRSTS_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq").drop_duplicates("seq")
+        c_seq = c_time = p_seq = max_seq = None
+        decided = False
+        if self.state.exists():
+            c_seq, c_time, p_seq, decided, max_seq = self.state.get()
+        if max_seq is not None:
+            pdf = pdf[pdf["seq"] > max_seq]
+        out = []
+        for seq, typ, t, tx in zip(pdf["seq"], pdf["event_type"], pdf["event_time"], pdf["tx_id"]):
+            if decided:
+                break
+            if typ == "create" and c_seq is None:
+                c_seq, c_time = int(seq), int(t)
+                if p_seq is not None:
+                    decided = True          # pay came first: never on time
+            elif typ == "pay" and p_seq is None:
+                p_seq = int(seq)
+                if c_seq is not None:
+                    decided = True
+                    if int(t) < c_time + self.timeout_s:
+                        out.append((key[0], c_time, int(t), int(t) - c_time, None if pd.isna(tx) else tx))
+        if len(pdf):
+            max_seq = int(pdf["seq"].max()) if max_seq is None else max(max_seq, int(pdf["seq"].max()))
+        self.state.update((c_seq, c_time, p_seq, decided, max_seq))
+        if out:
+            yield pd.DataFrame(out, columns=PAID_ON_TIME_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
