@@ -22,8 +22,8 @@ from tillwatch.streaming.replay import FAR_FUTURE_S, append_rows, stage_ranges
 FILES_PER_LEG = 4
 
 
-def _split_batch(df: DataFrame, col: str = "batch_no") -> int:
-    q = df.approxQuantile(col, [0.5], 0.001)
+def _split_point(df: DataFrame, order) -> int:
+    q = df.select(order.alias("_o")).approxQuantile("_o", [0.5], 0.001)
     return int(q[0]) if q else 0
 
 
@@ -39,15 +39,16 @@ def _closing_row(df: DataFrame, seq_col: str, schema) -> tuple:
 
 
 def _run_legs(spark: SparkSession, table: DataFrame, landing: str, seq_col: str, schema, start,
-              close: bool = True, after_leg=None) -> None:
+              close: bool = True, after_leg=None, order=None) -> None:
     """Stage the first half of the batches, run, then stage the rest (and, with ``close``,
     a closing row) and run again from the same checkpoint."""
-    mid = _split_batch(table)
-    stage_ranges(table.where(F.col("batch_no") <= mid), "batch_no", landing, FILES_PER_LEG)
+    order = F.col("batch_no") if order is None else order
+    mid = _split_point(table, order)
+    stage_ranges(table.where(order <= mid), order, landing, FILES_PER_LEG)
     J.run_to_end(start())
     if after_leg:
         after_leg()
-    stage_ranges(table.where(F.col("batch_no") > mid), "batch_no", landing, FILES_PER_LEG)
+    stage_ranges(table.where(order > mid), order, landing, FILES_PER_LEG)
     if close:
         append_rows(spark, [_closing_row(table, seq_col, schema)], schema, landing)
     J.run_to_end(start())

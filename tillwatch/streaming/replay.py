@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,14 +19,23 @@ from pyspark.sql import types as T
 FAR_FUTURE_S = 9_000_000_000_000
 
 
-def stage_ranges(df: DataFrame, order_col: str, out_dir: str, n_files: int = 8) -> list[tuple]:
-    """Append ``df`` to ``out_dir`` as ``n_files`` files of consecutive ``order_col`` ranges.
+def order_value(order) -> Column:
+    """A numeric ordering expression: a numeric column name or column, or a timestamp as microseconds."""
+    c = F.col(order) if isinstance(order, str) else order
+    return c
+
+
+def stage_ranges(df: DataFrame, order, out_dir: str, n_files: int = 8) -> list[tuple]:
+    """Append ``df`` to ``out_dir`` as ``n_files`` files of consecutive ranges of ``order``
+    (a numeric column or expression).
 
     Range bounds come from ``approxQuantile`` (a handful of values to the driver);
     each range is its own append, so the file source sees them in order.
     """
     probs = [i / n_files for i in range(1, n_files)]
-    cuts = sorted(set(int(math.floor(x)) for x in df.approxQuantile(order_col, probs, 0.001))) if probs else []
+    key = order_value(order)
+    qs = df.select(key.alias("_o")).approxQuantile("_o", probs, 0.001) if probs else []
+    cuts = sorted(set(int(math.floor(x)) for x in qs))
     bounds, lo = [], None
     for c in cuts + [None]:
         bounds.append((lo, c))
@@ -34,9 +43,9 @@ def stage_ranges(df: DataFrame, order_col: str, out_dir: str, n_files: int = 8)
     for lo, hi in bounds:
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col(order_col) > F.lit(lo))
+            cond = cond & (key > F.lit(lo))
         if hi is not None:
-            cond = cond & (F.col(order_col) <= F.lit(hi))
+            cond = cond & (key <= F.lit(hi))
         df.where(cond).coalesce(1).write.mode("append").parquet(out_dir)
     return bounds
 
