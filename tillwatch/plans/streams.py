@@ -208,3 +208,40 @@ def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
     return spark.read.parquet(out)
+
+
+def order_monitor_periodic_watermark(spark: SparkSession, base_dir: str, period: str = "200 milliseconds",
+                                     files: int = 16) -> DataFrame:
+    """The basic monitor as a plain live job over the text feed: a processing-time trigger
+    emits the watermark once per period (per micro-batch), with no per-ingest-batch columns.
+
+    Which late pays come out as ``paid_late`` or as ``unpaid`` then
+    ``pay_without_create`` depends on how the feed falls into micro-batches, as it
+    does for any monitor whose watermark advances on a wall-clock period.
+    """
+    import time
+
+    configure(spark)
+    ship_library(spark)
+    J.use_rocksdb(spark)
+    schema = S.ORDER_FEED_LINES
+    table = read_table(spark, base_dir, "order_feed_lines")
+    run = scratch_path(spark, "monitor-periodic")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+    stage_ranges(table, "batch_no", landing, files)
+    append_rows(spark, [_closing_row(table, "line_no", schema)], schema, landing)
+    outcomes = J.monitor_events(J.parsed_feed_events(J.read_landing(spark, landing, schema)), "basic")
+    q = (outcomes.withColumn("label", J.label_column()).writeStream.format("parquet").partitionBy("label")
+         .option("checkpointLocation", ckpt).trigger(processingTime=period).start(out))
+    try:
+        q.processAllAvailable()
+        # The closing row moves the watermark; a following data-free micro-batch fires the timers.
+        last_data = max((p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0), default=-1)
+        deadline = time.time() + 120
+        while time.time() < deadline and not any(
+                p["batchId"] > last_data and p.get("numInputRows", 0) == 0 for p in q.recentProgress):
+            time.sleep(0.2)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return J.read_monitor_output(spark, out)
