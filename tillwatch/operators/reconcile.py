@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.functions.arith import wrap_affine
+from tillwatch.session import checkpoint_root
 
 # Step functions of the emission chain.
 _KEEP, _RESET, _FLIP = 0, 1, 2
@@ -45,7 +46,7 @@ def lifecycle_rows(events: DataFrame) -> DataFrame:
 
 
 def _chunk_column(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None) -> Column:
-    """Assign each row a seq-range chunk so that no (order, chunk) is large.
+    """Assign each row a seq-range chunk so that no (order, chunk) is large (None: one chunk).
 
     The range is cut into ``ceil(rows / chunk_rows)`` equal-width pieces from one
     small statistics pass (min, max and count of seq); the chunk count can be
@@ -54,12 +55,12 @@ def _chunk_column(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None)
     st = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                   F.count(F.lit(1)).alias("n")).first()
     if st is None or st["n"] == 0 or st["lo"] is None:
-        return F.lit(0).cast("bigint")
+        return None
     if n_chunks is None:
         n_chunks = max(1, math.ceil(st["n"] / (chunk_rows or DEFAULT_CHUNK_ROWS)))
     width = max(1, -(-(st["hi"] - st["lo"] + 1) // n_chunks))
     if n_chunks == 1:
-        return F.lit(0).cast("bigint")
+        return None
     return F.floor((F.col("seq") - F.lit(st["lo"])) / F.lit(width)).cast("bigint")
 
 
@@ -84,7 +85,9 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         "order_id", "seq",
         (F.col("event_type") == "pay").alias("is_pay"),
         F.col("event_time").alias("t"))
-    acting = acting.withColumn("chunk", _chunk_column(acting, chunk_rows, n_chunks))
+    chunk = _chunk_column(acting, chunk_rows, n_chunks)
+    single_chunk = chunk is None
+    acting = acting.withColumn("chunk", F.lit(0).cast("bigint") if single_chunk else chunk)
 
     # Own timer value v (ms): the pay's time, or the create's deadline.
     rows = acting.select(
@@ -108,21 +111,28 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         F.last(F.when(F.col("is_pay"), F.col("pos")), ignorenulls=True)
          .over(w_before).alias("l_last_pay_pos"))
 
-    # Per chunk: its last row and last pay, carried to the next chunk of the order.
-    c1 = (rows.groupBy("order_id", "chunk")
-              .agg(F.max(F.struct("seq", "is_pay", "pos", "v")).alias("last"),
-                   F.max(F.when(F.col("is_pay"), F.struct("seq", "pos"))).alias("last_pay")))
-    c1 = c1.select(
-        "order_id", "chunk",
-        F.lag("last").over(w_chunk).alias("prev_last"),
-        F.last(F.col("last_pay.pos"), ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"))
-    rows = rows.join(c1, ["order_id", "chunk"])
+    if single_chunk:
+        # The whole log is one chunk: nothing is carried between chunks.
+        rows = rows.select("*", F.lit(None).alias("prev_last"), F.lit(None).cast("boolean").alias("c_last_pay_pos"))
+    else:
+        # Per chunk: its last row and last pay, carried to the next chunk of the order.
+        c1 = (rows.groupBy("order_id", "chunk")
+                  .agg(F.max(F.struct("seq", "is_pay", "pos", "v")).alias("last"),
+                       F.max(F.when(F.col("is_pay"), F.struct("seq", "pos"))).alias("last_pay")))
+        c1 = c1.select(
+            "order_id", "chunk",
+            F.lag("last").over(w_chunk).alias("prev_last"),
+            F.last(F.col("last_pay.pos"), ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"))
+        rows = rows.join(c1, ["order_id", "chunk"])
 
     fic = F.col("first_in_chunk")
-    p_is_pay = F.when(fic, F.col("prev_last.is_pay")).otherwise(F.col("l_is_pay"))
-    p_pos = F.when(fic, F.col("prev_last.pos")).otherwise(F.col("l_pos"))
-    p_v = F.when(fic, F.col("prev_last.v")).otherwise(F.col("l_v"))
-    has_prev = ~fic | F.col("prev_last").isNotNull()
+    if single_chunk:
+        p_is_pay, p_pos, p_v, has_prev = F.col("l_is_pay"), F.col("l_pos"), F.col("l_v"), ~fic
+    else:
+        p_is_pay = F.when(fic, F.col("prev_last.is_pay")).otherwise(F.col("l_is_pay"))
+        p_pos = F.when(fic, F.col("prev_last.pos")).otherwise(F.col("l_pos"))
+        p_v = F.when(fic, F.col("prev_last.v")).otherwise(F.col("l_v"))
+        has_prev = ~fic | F.col("prev_last").isNotNull()
     last_pay_neg = F.coalesce(F.coalesce(F.col("l_last_pay_pos"), F.col("c_last_pay_pos")) == F.lit(False),
                               F.lit(False))
     rows = rows.select(
@@ -154,14 +164,17 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     rows = rows.withColumn("nc_local", F.sum(flips.cast("int")).over(w_run))
     rows = rows.withColumn("z_local", F.max(F.when(resets, F.col("nc_local"))).over(w_run))
 
-    c2 = (rows.groupBy("order_id", "chunk")
-              .agg(F.sum(flips.cast("long")).alias("cnt"),
-                   F.max(F.when(resets, F.col("nc_local"))).alias("zl")))
-    c2 = c2.withColumn("nc_off", F.coalesce(F.sum("cnt").over(w_chunk_before), F.lit(0)))
-    c2 = c2.select(
-        "order_id", "chunk", "nc_off",
-        F.max(F.col("nc_off") + F.col("zl")).over(w_chunk_before).alias("z_off"))
-    rows = rows.join(c2, ["order_id", "chunk"])
+    if single_chunk:
+        rows = rows.select("*", F.lit(0).cast("long").alias("nc_off"), F.lit(None).cast("long").alias("z_off"))
+    else:
+        c2 = (rows.groupBy("order_id", "chunk")
+                  .agg(F.sum(flips.cast("long")).alias("cnt"),
+                       F.max(F.when(resets, F.col("nc_local"))).alias("zl")))
+        c2 = c2.withColumn("nc_off", F.coalesce(F.sum("cnt").over(w_chunk_before), F.lit(0)))
+        c2 = c2.select(
+            "order_id", "chunk", "nc_off",
+            F.max(F.col("nc_off") + F.col("zl")).over(w_chunk_before).alias("z_off"))
+        rows = rows.join(c2, ["order_id", "chunk"])
 
     nc = F.col("nc_off") + F.col("nc_local")
     z = F.greatest(F.col("nc_off") + F.col("z_local"), F.col("z_off"))
@@ -170,6 +183,10 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         "order_id", "seq", "is_pay", "t_ms", "v", "p_v",
         (h & ~F.col("in_neg_run")).alias("e"),
         (F.col("in_neg_run") & ~h).alias("noop"))
+    # Three outputs read the per-row result; write it once to the checkpoint folder so
+    # the windows run once and the lineage is cut.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     # Emissions of the rows themselves.
     if da:
