@@ -30,9 +30,9 @@ def _digit_map() -> tuple[str, str]:
 
 
 def ascii_digits(c: Column) -> Column:
-    """Replace decimal digits of any script by ASCII digits."""
+    """Replace decimal digits of any script by ASCII digits (ASCII text passes untouched)."""
     src, dst = _digit_map()
-    return F.translate(c, src, dst)
+    return F.when(c.rlike("^[\\x00-\\x7F]*$"), c).otherwise(F.translate(c, src, dst))
 
 
 def is_signed_digits(c: Column) -> Column:

@@ -25,7 +25,7 @@ REASON_EVENT_TIME_RANGE = "event_time out of 64-bit range"
 def split_line(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``parsed``: order_id, event_type, tx_id, event_time (or NULL), and ``reason``."""
     fields = F.split(F.regexp_replace(F.col(value), ",+$", ""), ",", -1)
-    f1, f4 = fields.getItem(0), fields.getItem(3)
+    f1, f4 = F.get(fields, 0), F.get(fields, 3)
     id_ok, time_ok = is_signed_digits(f1), is_signed_digits(f4)
     order_id = ascii_digits(f1).try_cast("bigint")
     event_time = ascii_digits(f4).try_cast("bigint")
@@ -39,8 +39,8 @@ def split_line(lines: DataFrame, value: str = "value") -> DataFrame:
         "*",
         reason.alias("reason"),
         order_id.alias("_order_id"),
-        fields.getItem(1).alias("_event_type"),
-        fields.getItem(2).alias("_tx_id"),
+        F.get(fields, 1).alias("_event_type"),
+        F.get(fields, 2).alias("_tx_id"),
         event_time.alias("_event_time"))
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.functions.arith import wrap_affine
-from tillwatch.session import checkpoint_root
+from tillwatch.session import scratch_path
 
 # Step functions of the emission chain.
 _KEEP, _RESET, _FLIP = 0, 1, 2
@@ -45,32 +45,38 @@ def lifecycle_rows(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type").isin("create", "pay"))
 
 
-def _chunk_column(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None) -> Column:
+def seq_stats(rows: DataFrame, seq: str = "seq") -> tuple:
+    """(min, max, count) of the seq column: one small aggregate to the driver."""
+    st = rows.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return (st["lo"], st["hi"], st["n"]) if st is not None else (None, None, 0)
+
+
+def _chunk_column(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None, stats=None) -> Column:
     """Assign each row a seq-range chunk so that no (order, chunk) is large (None: one chunk).
 
     The range is cut into ``ceil(rows / chunk_rows)`` equal-width pieces from one
     small statistics pass (min, max and count of seq); the chunk count can be
     forced with ``n_chunks``.
     """
-    st = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                  F.count(F.lit(1)).alias("n")).first()
-    if st is None or st["n"] == 0 or st["lo"] is None:
+    lo, hi, n = stats if stats is not None else seq_stats(rows)
+    if not n or lo is None:
         return None
     if n_chunks is None:
-        n_chunks = max(1, math.ceil(st["n"] / (chunk_rows or DEFAULT_CHUNK_ROWS)))
-    width = max(1, -(-(st["hi"] - st["lo"] + 1) // n_chunks))
+        n_chunks = max(1, math.ceil(n / (chunk_rows or DEFAULT_CHUNK_ROWS)))
+    width = max(1, -(-(hi - lo + 1) // n_chunks))
     if n_chunks == 1:
         return None
-    return F.floor((F.col("seq") - F.lit(st["lo"])) / F.lit(width)).cast("bigint")
+    return F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
 def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMENT_TIMEOUT_S,
-                   chunk_rows: int | None = None, n_chunks: int | None = None) -> DataFrame:
+                   chunk_rows: int | None = None, n_chunks: int | None = None, stats=None) -> DataFrame:
     """Outcome statuses of a finished order log: ``(order_id, status)``, one row per emission.
 
     ``events`` needs ``order_id, seq, event_type, event_time`` (epoch seconds).
     Rows sharing a seq are copies and count once. Only exact ``create`` and
-    ``pay`` rows act.
+    ``pay`` rows act. ``stats`` may pass (min seq, max seq, rows) from a cheaper
+    source, such as the raw table, instead of a pass over ``events``.
     """
     prof = S.get_profile(profile)
     da = prof.delay_aware
@@ -85,7 +91,7 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         "order_id", "seq",
         (F.col("event_type") == "pay").alias("is_pay"),
         F.col("event_time").alias("t"))
-    chunk = _chunk_column(acting, chunk_rows, n_chunks)
+    chunk = _chunk_column(acting, chunk_rows, n_chunks, stats)
     single_chunk = chunk is None
     acting = acting.withColumn("chunk", F.lit(0).cast("bigint") if single_chunk else chunk)
 
@@ -183,10 +189,12 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         "order_id", "seq", "is_pay", "t_ms", "v", "p_v",
         (h & ~F.col("in_neg_run")).alias("e"),
         (F.col("in_neg_run") & ~h).alias("noop"))
-    # Three outputs read the per-row result; write it once to the checkpoint folder so
-    # the windows run once and the lineage is cut.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    # Three outputs read the per-row result; write it once as a table in the shared
+    # checkpoint folder, so the windows run once and the lineage is cut.
+    spark = rows.sparkSession
+    path = scratch_path(spark, "reconcile-rows")
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
 
     # Emissions of the rows themselves.
     if da:
@@ -236,6 +244,6 @@ def with_messages(outcomes: DataFrame, profile="basic") -> DataFrame:
 
 
 def reconcile_orders(events: DataFrame, profile="basic", timeout_s: int = S.PAYMENT_TIMEOUT_S,
-                     chunk_rows: int | None = None, n_chunks: int | None = None) -> DataFrame:
+                     chunk_rows: int | None = None, n_chunks: int | None = None, stats=None) -> DataFrame:
     """Every monitor outcome of a finished log: ``order_id, status, result_msg, channel``."""
-    return with_messages(order_outcomes(events, profile, timeout_s, chunk_rows, n_chunks), profile)
+    return with_messages(order_outcomes(events, profile, timeout_s, chunk_rows, n_chunks, stats), profile)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import feedparse as FP
-from tillwatch.operators.reconcile import reconcile_orders
+from tillwatch.operators.reconcile import reconcile_orders, seq_stats
 from tillwatch.schemas import get_profile
 from tillwatch.session import configure, scratch_path
 from tillwatch.sources import sinks
@@ -42,16 +42,19 @@ def land_order_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 def monitor_feed_batch(spark: SparkSession, lines: DataFrame, out_dir: str, profile="basic") -> DataFrame:
     """Whole batch monitor over a finished text feed.
 
-    Lands parsed events and the quarantine, reconciles the valid rows with
-    ``line_no`` as the arrival order, and writes main and side outcomes
-    (``label=payed`` / ``label=timeoutorder`` for the basic profile, two
-    folders ``main`` / ``side`` for the delay-aware one). Returns the outcomes
-    as written.
+    Writes the quarantined lines (one per line_no), reconciles the valid rows
+    with ``line_no`` as the arrival order, and writes main and side outcomes
+    (``label=payed`` / ``label=timeoutorder`` for the basic profile, two folders
+    ``main`` / ``side`` for the delay-aware one). Returns the outcomes as written.
+    Replayed lines need no separate pass: the reconciliation drops copies of a
+    line_no as it scans each order, and the quarantine drops them among the
+    malformed lines only.
     """
     prof = get_profile(profile)
-    events_path, _ = land_order_lines(lines, out_dir)
-    events = spark.read.parquet(events_path).withColumnRenamed("line_no", "seq")
-    outcomes = reconcile_orders(events, prof)
+    stats = seq_stats(lines, "line_no")
+    good, bad = FP.split_parsed(lines)
+    sinks.write_table(bad.dropDuplicates(["line_no"]), sinks.sub(out_dir, "quarantine"))
+    outcomes = reconcile_orders(good.withColumnRenamed("line_no", "seq"), prof, stats=stats)
     if prof.delay_aware:
         main, side = sinks.sub(out_dir, "main"), sinks.sub(out_dir, "side")
         sinks.write_split(outcomes, main, side, mode="overwrite")
