@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^[+-]?\p{Nd}+$"
+SIGNED_DIGITS = r"^[+-]?\p{Nd}+\z"
 
 
 @lru_cache(maxsize=1)

@@ -101,9 +101,9 @@ def format_order_datetimes(ot: DataFrame, col: str = "local_ts") -> DataFrame:
         F.date_format(t, "yyyy年MM月dd日").alias("chinese_date"))
 
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _strict_date(s: Column) -> Column:
@@ -165,8 +165,8 @@ def canonical_zone(spark: SparkSession, zone: Column) -> Column:
     Valid: an exact region id, 'UTC', 'GMT', 'Z', '+HH:MM' / '-HH:MM', or 'UTC'/'GMT'
     followed by a sign and a one- or two-digit hour with optional ':MM'.
     """
-    offset = r"^[+-][0-9]{2}:[0-9]{2}$"
-    prefixed = r"^(UTC|GMT)([+-])([0-9]{1,2})(:([0-9]{2}))?$"
+    offset = r"^[+-][0-9]{2}:[0-9]{2}\z"
+    prefixed = r"^(UTC|GMT)([+-])([0-9]{1,2})(:([0-9]{2}))?\z"
     sign = F.regexp_extract(zone, prefixed, 2)
     hh = F.lpad(F.regexp_extract(zone, prefixed, 3), 2, "0")
     mm = F.regexp_extract(zone, prefixed, 5)
