@@ -44,6 +44,27 @@ def split_line(lines: DataFrame, value: str = "value") -> DataFrame:
         event_time.alias("_event_time"))
 
 
+def parse_order_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed events ``order_id, event_type, tx_id, event_time`` of raw lines (any other
+    columns, such as an arrival offset, are kept in front).
+
+    ``on_error``: ``"drop"`` leaves malformed lines out (see :func:`quarantine_order_lines`
+    to keep them), ``"fail"`` stops the job at the first malformed line, naming it.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    df = split_line(lines)
+    keep = [c for c in lines.columns if c != "value"]
+    if on_error == "fail":
+        df = df.withColumn("_order_id", F.when(F.col("reason").isNull(), F.col("_order_id")).otherwise(
+            F.raise_error(F.concat(F.lit("malformed order line ("), F.col("reason"), F.lit("): "),
+                                   F.coalesce(F.col("value"), F.lit("NULL"))))))
+    else:
+        df = df.where(F.col("reason").isNull())
+    return df.select(*keep, F.col("_order_id").alias("order_id"), F.col("_event_type").alias("event_type"),
+                     F.col("_tx_id").alias("tx_id"), F.col("_event_time").alias("event_time"))
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Valid lines, one per line_no: ``line_no, order_id, event_type, tx_id, event_time``."""
     df = split_line(lines.dropDuplicates(["line_no"]))

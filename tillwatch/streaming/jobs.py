@@ -45,6 +45,18 @@ def ingest_watermarks(events: DataFrame, lag_ms: int) -> DataFrame:
                       (F.col("m") * 1000 - F.lit(lag_ms)).alias("w_after"))
 
 
+def with_bounded_disorder(events: DataFrame, delay_ms: int) -> DataFrame:
+    """Track event-time progress with ``delay_ms`` of allowed disorder and keep late rows.
+
+    The watermark is declared on a derived event-time column that is dropped right
+    away: Spark still advances the watermark (and fires event-time timers) from it,
+    but no later operator filters rows against it.
+    """
+    return (events.withColumn("_event_ts", F.timestamp_seconds("event_time"))
+                  .withWatermark("_event_ts", f"{delay_ms} milliseconds")
+                  .drop("_event_ts"))
+
+
 def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | None = None) -> DataFrame:
     """The live monitor over a stream of typed events (``seq, order_id, event_type, event_time, batch_no``).
 
@@ -55,9 +67,7 @@ def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | N
     ev = events.select("seq", "order_id", "event_type", "event_time", "batch_no")
     if watermarks is not None:
         ev = ev.join(bounded_broadcast(watermarks), "batch_no", "left")
-    ev = (ev.withColumn("_event_ts", F.timestamp_seconds("event_time"))
-            .withWatermark("_event_ts", f"{prof.watermark_lag_ms} milliseconds")
-            .drop("_event_ts"))
+    ev = with_bounded_disorder(ev, prof.watermark_lag_ms)
     return ev.groupBy("order_id").transformWithStateInPandas(
         OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime")
 
@@ -160,3 +170,25 @@ def late_against_watermark(events: DataFrame, watermarks: DataFrame) -> DataFram
         "seq", "order_id", "batch_no", "event_time",
         F.col("w_before").alias("watermark_ms"),
         (F.col("w_before") - F.col("event_time") * 1000).alias("behind_ms"))
+
+
+def route_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split monitor outcomes into the main channel (successes) and the side channel."""
+    return outcomes.where(F.col("channel") == "main"), outcomes.where(F.col("channel") != "main")
+
+
+def routed_writer(main_path: str, side_path: str):
+    """foreachBatch writer that computes a micro-batch once and writes both channels.
+
+    Each batch goes to ``batch_id=<n>`` under both paths with overwrite, so a
+    replayed micro-batch rewrites its own folder instead of adding a second copy.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            main, side = route_outcomes(df)
+            main.write.mode("overwrite").parquet(f"{main_path}/batch_id={batch_id}")
+            side.write.mode("overwrite").parquet(f"{side_path}/batch_id={batch_id}")
+        finally:
+            df.unpersist()
+    return write
