@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,13 +8,11 @@ from tillwatch.session import configure
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="tillwatch-test-ckpt-")
     session = (SparkSession.builder.master("local[*]")
                .appName("tillwatch-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "4g")
-               .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     configure(session)

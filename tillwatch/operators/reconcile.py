@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +70,15 @@ def _chunk_column(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None,
     return F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
+def _keep(df: DataFrame, cached: list) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) and fill the cache now, before two
+    branches read it."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    cached.append(df)
+    return df
+
+
 def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMENT_TIMEOUT_S,
                    chunk_rows: int | None = None, n_chunks: int | None = None, stats=None) -> DataFrame:
     """Outcome statuses of a finished order log: ``(order_id, status)``, one row per emission.
@@ -87,6 +97,7 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     w_chunk = Window.partitionBy("order_id").orderBy("chunk")
     w_chunk_before = w_chunk.rowsBetween(unb, -1)
 
+    cached = []
     acting = lifecycle_rows(events).select(
         "order_id", "seq",
         (F.col("event_type") == "pay").alias("is_pay"),
@@ -121,6 +132,11 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         # The whole log is one chunk: nothing is carried between chunks.
         rows = rows.select("*", F.lit(None).alias("prev_last"), F.lit(None).cast("boolean").alias("c_last_pay_pos"))
     else:
+        # The windowed rows feed both the chunk table and the join back: keep them
+        # (memory, spilling to disk) so the log is scanned and shuffled once. Lost
+        # blocks are recomputed from lineage; the cache is dropped once the per-row
+        # result below is written.
+        rows = _keep(rows, cached)
         # Per chunk: its last row and last pay, carried to the next chunk of the order.
         c1 = (rows.groupBy("order_id", "chunk")
                   .agg(F.max(F.struct("seq", "is_pay", "pos", "v")).alias("last"),
@@ -173,6 +189,7 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     if single_chunk:
         rows = rows.select("*", F.lit(0).cast("long").alias("nc_off"), F.lit(None).cast("long").alias("z_off"))
     else:
+        rows = _keep(rows, cached)
         c2 = (rows.groupBy("order_id", "chunk")
                   .agg(F.sum(flips.cast("long")).alias("cnt"),
                        F.max(F.when(resets, F.col("nc_local"))).alias("zl")))
@@ -194,6 +211,8 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     spark = rows.sparkSession
     path = scratch_path(spark, "reconcile-rows")
     rows.write.parquet(path)
+    for df in cached:
+        df.unpersist()
     rows = spark.read.parquet(path)
 
     # Emissions of the rows themselves.
