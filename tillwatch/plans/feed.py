@@ -19,7 +19,9 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FP.parse_order_lines(_lines(spark, base_dir))
+    """Lands the typed order events and the quarantine as tables; returns the events as written."""
+    events_path, _ = land_order_lines(_lines(spark, base_dir), scratch_path(spark, "order-lines"))
+    return spark.read.parquet(events_path)
 
 
 def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +33,8 @@ def feed_health_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_order_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse a finished feed once and land typed events and quarantined lines as tables."""
+    """Parse a finished feed and land typed events and quarantined lines as two tables,
+    one row per line_no."""
     good, bad = FP.split_parsed(lines.dropDuplicates(["line_no"]))
     events_path, quarantine_path = sinks.sub(out_dir, "events"), sinks.sub(out_dir, "quarantine")
     sinks.write_table(good, events_path)

@@ -78,19 +78,24 @@ def stamp_processing_time(spark, base_dir):
 
 
 def write_normalized_order_times(spark: SparkSession, order_times: DataFrame, stores: DataFrame,
-                                 out_path: str) -> int:
-    """Write the cleaned order time table partitioned by the date of order_local and return
-    the number of records with no usable order time."""
+                                 out_path: str, report_path: str | None = None) -> int:
+    """Write the cleaned order time table partitioned by the date of order_local, and a
+    one-row report of the records with no usable order time; return that count."""
     clean = OT.normalize_order_times(order_times, stores)
     sinks.write_table(clean.withColumn("order_date", F.to_date("order_local")), out_path,
                       partition_by="order_date")
     written = spark.read.parquet(out_path)
-    return written.where(F.col("time_source").isNull()).count()
+    report = written.agg(F.count(F.lit(1)).alias("records"),
+                         F.count(F.when(F.col("time_source").isNull(), 1)).alias("no_usable_time"))
+    if report_path:
+        sinks.write_table(report, report_path)
+        report = spark.read.parquet(report_path)
+    return report.first()["no_usable_time"]
 
 
 def order_times_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     ot = _ot(spark, base_dir)
-    out = scratch_path(spark, "order-times-clean")
-    unusable = write_normalized_order_times(spark, ot, read_table(spark, base_dir, "stores"), out)
-    print(f"order_times_normalize: {unusable} records without a usable order time")
+    run = scratch_path(spark, "order-times-clean")
+    out, report = f"{run}/table", f"{run}/report"
+    write_normalized_order_times(spark, ot, read_table(spark, base_dir, "stores"), out, report)
     return spark.read.parquet(out).drop("order_date")
