@@ -118,26 +118,49 @@ def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: Data
     return out.withColumn("unpaid_rate", F.col("unpaid") / F.col("created"))
 
 
-def profile_diff(events: DataFrame, **kw) -> DataFrame:
-    """Orders whose outcome multisets differ between the basic and delay-aware profiles.
+def outcome_diff(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
+    """Orders whose outcome multisets differ between two ``(order_id, status)`` frames.
 
     Outcomes are compared as (order, status) counts; only differing orders are
-    expanded into sorted status arrays, built from the counts.
+    expanded into status arrays sorted by code point, built from the counts.
     """
-    def counts(profile, name):
-        return (order_outcomes(events, profile, **kw).groupBy("order_id", "status")
-                .agg(F.count(F.lit(1)).alias(name)))
-    both = counts("basic", "nb").join(counts("delay_aware", "nd"), ["order_id", "status"], "full_outer")
-    both = both.select("order_id", "status", F.coalesce("nb", F.lit(0)).alias("nb"),
-                       F.coalesce("nd", F.lit(0)).alias("nd"))
+    def counts(df, col):
+        return df.groupBy("order_id", "status").agg(F.count(F.lit(1)).alias(col))
+    both = counts(a, "na").join(counts(b, "nb"), ["order_id", "status"], "full_outer")
+    both = both.select("order_id", "status", F.coalesce("na", F.lit(0)).alias("na"),
+                       F.coalesce("nb", F.lit(0)).alias("nb"))
     per = both.groupBy("order_id").agg(
-        F.max((F.col("nb") != F.col("nd")).cast("int")).alias("differs"),
-        F.collect_list(F.struct("status", "nb", "nd")).alias("sc"))
+        F.max((F.col("na") != F.col("nb")).cast("int")).alias("differs"),
+        F.collect_list(F.struct("status", "na", "nb")).alias("sc"))
     per = per.where(F.col("differs") == 1)
     sc = F.array_sort(F.col("sc"))
-    expand = lambda n: F.flatten(F.transform(sc, lambda s: F.array_repeat(s["status"], s[n].cast("int"))))
-    return per.select("order_id", expand("nb").alias("basic_statuses"), expand("nd").alias("delay_aware_statuses"))
+
+    def expand(n):
+        return F.flatten(F.transform(sc, lambda x: F.array_repeat(x["status"], x[n].cast("int"))))
+    return per.select("order_id", expand("na").alias(name_a), expand("nb").alias(name_b))
 
 
-def reconcile_profile_diff(events: DataFrame, **kw) -> DataFrame:
-    return profile_diff(events, **kw)
+def profile_diff(events: DataFrame, **kw) -> DataFrame:
+    """Orders whose outcomes differ between the basic and delay-aware profiles."""
+    return outcome_diff(order_outcomes(events, "basic", **kw), order_outcomes(events, "delay_aware", **kw),
+                        "basic_statuses", "delay_aware_statuses")
+
+
+# Candidate payment deadlines, in seconds, for the sensitivity report.
+CANDIDATE_DEADLINES_S = (300, 600, 900, 1200, 1800, 3600)
+
+
+def payment_deadline_sensitivity(events: DataFrame, deadlines=CANDIDATE_DEADLINES_S) -> DataFrame:
+    """For candidate payment deadlines: of the orders whose first pay followed their first
+    create, how many paid strictly within each deadline, to choose the deadline."""
+    firsts = M.first_create_and_pay(events)
+    paid = firsts.where(F.col("c").isNotNull() & F.col("p").isNotNull() & (F.col("c.seq") < F.col("p.seq")))
+    lat = F.col("p.event_time").cast("decimal(20,0)") - F.col("c.event_time").cast("decimal(20,0)")
+    row = paid.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.count(F.when(lat < F.lit(d), 1)).alias(f"d{d}") for d in deadlines])
+    pairs = F.array(*[F.struct(F.lit(d).cast("int").alias("deadline_s"), F.col(f"d{d}").alias("on_time"))
+                      for d in deadlines])
+    out = row.select("n", F.inline(pairs))
+    return out.select("deadline_s", F.col("n").alias("paid_orders"), "on_time",
+                      (F.col("n") - F.col("on_time")).alias("late"),
+                      (F.col("on_time") / F.col("n")).alias("on_time_share"))

@@ -138,3 +138,7 @@ def disorder_delay_recommendation(spark: SparkSession, base_dir: str) -> DataFra
 
 def shared_tx_id_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.shared_tx_id_groups(_events(spark, base_dir))
+
+
+def payment_deadline_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.payment_deadline_sensitivity(_events(spark, base_dir))

@@ -19,7 +19,10 @@ from tillwatch.sources.tables import read_table
 from tillwatch.streaming import jobs as J
 from tillwatch.streaming.replay import FAR_FUTURE_S, append_rows, stage_ranges
 
-FILES_PER_LEG = 4
+# Rows per landed file when a finished table is replayed; each file is one micro-batch,
+# which bounds what a stateful operator holds for one key in one batch.
+ROWS_PER_FILE = 2_000_000
+MIN_FILES_PER_LEG = 4
 
 
 def _split_point(df: DataFrame, order) -> int:
@@ -44,11 +47,12 @@ def _run_legs(spark: SparkSession, table: DataFrame, landing: str, seq_col: str,
     a closing row) and run again from the same checkpoint."""
     order = F.col("batch_no") if order is None else order
     mid = _split_point(table, order)
-    stage_ranges(table.where(order <= mid), order, landing, FILES_PER_LEG)
+    files = max(MIN_FILES_PER_LEG, -(-table.count() // (2 * ROWS_PER_FILE)))
+    stage_ranges(table.where(order <= mid), order, landing, files)
     J.run_to_end(start())
     if after_leg:
         after_leg()
-    stage_ranges(table.where(order > mid), order, landing, FILES_PER_LEG)
+    stage_ranges(table.where(order > mid), order, landing, files)
     if close:
         append_rows(spark, [_closing_row(table, seq_col, schema)], schema, landing)
     J.run_to_end(start())
@@ -245,3 +249,13 @@ def order_monitor_periodic_watermark(spark: SparkSession, base_dir: str, period:
     finally:
         q.stop()
     return J.read_monitor_output(spark, out)
+
+
+def live_vs_finished_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose basic live-monitor outcomes differ from the finished-log reconciliation:
+    where the watermark fired a timer before a later row of the order arrived."""
+    from tillwatch.operators.outcomes import outcome_diff
+    from tillwatch.operators.reconcile import order_outcomes
+    live = _monitor(spark, base_dir, "basic", feed=False).select("order_id", "status")
+    finished = order_outcomes(read_table(spark, base_dir, "order_events"), "basic")
+    return outcome_diff(finished, live, "finished_statuses", "live_statuses")
