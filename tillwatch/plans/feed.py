@@ -21,7 +21,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the typed order events and the quarantine as tables; returns the events as written."""
     events_path, _ = land_order_lines(_lines(spark, base_dir), scratch_path(spark, "order-lines"))
-    return spark.read.parquet(events_path)
+    return read_landed_events(spark, events_path)
 
 
 def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,13 +33,25 @@ def feed_health_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_order_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse a finished feed and land typed events and quarantined lines as two tables,
-    one row per line_no."""
-    good, bad = FP.split_parsed(lines.dropDuplicates(["line_no"]))
-    events_path, quarantine_path = sinks.sub(out_dir, "events"), sinks.sub(out_dir, "quarantine")
-    sinks.write_table(good, events_path)
-    sinks.write_table(bad, quarantine_path)
-    return events_path, quarantine_path
+    """Parse a finished feed and land typed events and quarantined lines, one row per
+    line_no, in one pass: a single write splits them into ``valid=true`` and
+    ``valid=false`` folders. Returns the two folders."""
+    df = FP.split_line(lines.dropDuplicates(["line_no"]))
+    df.select(
+        "line_no", "value", "reason",
+        F.col("_order_id").alias("order_id"), F.col("_event_type").alias("event_type"),
+        F.col("_tx_id").alias("tx_id"), F.col("_event_time").alias("event_time"),
+        F.col("reason").isNull().alias("valid"),
+    ).write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    return sinks.sub(out_dir, "valid=true"), sinks.sub(out_dir, "valid=false")
+
+
+def read_landed_events(spark: SparkSession, events_path: str) -> DataFrame:
+    return spark.read.parquet(events_path).select("line_no", "order_id", "event_type", "tx_id", "event_time")
+
+
+def read_landed_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    return spark.read.parquet(quarantine_path).select("line_no", "value", "reason")
 
 
 def monitor_feed_batch(spark: SparkSession, lines: DataFrame, out_dir: str, profile="basic") -> DataFrame:
