@@ -16,8 +16,8 @@ from tillwatch.sources.tables import bounded_broadcast
 def order_first_day(events: DataFrame) -> DataFrame:
     """Per order: UTC date of the event time of its first create-or-pay row by seq."""
     return (lifecycle_rows(events).groupBy("order_id")
-            .agg(F.min(F.struct("seq", "event_time")).alias("f"))
-            .select("order_id", epoch_day(F.col("f.event_time")).alias("day")))
+            .agg(F.min_by("event_time", "seq").alias("t"))
+            .select("order_id", epoch_day(F.col("t")).alias("day")))
 
 
 def outcome_counts_daily(events: DataFrame, profile="basic", **kw) -> DataFrame:
@@ -106,8 +106,7 @@ def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: Data
                          timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
     """Per store: created orders and the share that ended unpaid."""
     order_store = (order_times.groupBy("order_id")
-                   .agg(F.min(F.struct("rec_id", "store_id")).alias("r"))
-                   .select("order_id", F.col("r.store_id").alias("store_id"))
+                   .agg(F.min_by("store_id", "rec_id").alias("store_id"))
                    .where(F.col("store_id").isNotNull()))
     created = M.classified_orders(events, timeout_s).where(F.col("c").isNotNull()).select("order_id", "grp")
     dim = bounded_broadcast(stores.select("store_id", "store_name"))

@@ -138,13 +138,17 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         # result below is written.
         rows = _keep(rows, cached)
         # Per chunk: its last row and last pay, carried to the next chunk of the order.
+        # max_by over primitive columns keeps this a hash aggregation.
         c1 = (rows.groupBy("order_id", "chunk")
-                  .agg(F.max(F.struct("seq", "is_pay", "pos", "v")).alias("last"),
-                       F.max(F.when(F.col("is_pay"), F.struct("seq", "pos"))).alias("last_pay")))
+                  .agg(F.max_by("is_pay", "seq").alias("last_is_pay"),
+                       F.max_by("pos", "seq").alias("last_pos"),
+                       F.max_by("v", "seq").alias("last_v"),
+                       F.max_by("pos", F.when(F.col("is_pay"), F.col("seq"))).alias("last_pay_pos")))
         c1 = c1.select(
             "order_id", "chunk",
-            F.lag("last").over(w_chunk).alias("prev_last"),
-            F.last(F.col("last_pay.pos"), ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"))
+            F.lag(F.struct(F.col("last_is_pay").alias("is_pay"), F.col("last_pos").alias("pos"),
+                           F.col("last_v").alias("v"))).over(w_chunk).alias("prev_last"),
+            F.last("last_pay_pos", ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"))
         rows = rows.join(c1, ["order_id", "chunk"])
 
     fic = F.col("first_in_chunk")
@@ -235,10 +239,9 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
                   .where("is_add").select("order_id", "val"))
 
     # paid flag after the last row of each order.
+    last_row_paid = ~F.col("e") & (F.col("is_pay") | F.col("noop"))
     final = (rows.groupBy("order_id")
-                 .agg(F.max(F.struct("seq", "e", "is_pay", "noop")).alias("l"))
-                 .select("order_id",
-                         (~F.col("l.e") & (F.col("l.is_pay") | F.col("l.noop"))).alias("paid")))
+                 .agg(F.max_by(last_row_paid, F.col("seq")).alias("paid")))
     if da:
         fire = pending.join(final, "order_id").select(
             "order_id",
