@@ -259,3 +259,17 @@ def live_vs_finished_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     live = _monitor(spark, base_dir, "basic", feed=False).select("order_id", "status")
     finished = order_outcomes(read_table(spark, base_dir, "order_events"), "basic")
     return outcome_diff(finished, live, "finished_statuses", "live_statuses")
+
+
+def stream_order_lines(spark: SparkSession, landing: str, out_dir: str, checkpoint: str):
+    """Restartable parse of a landing folder of feed lines: one exactly-once file sink
+    writes typed events under ``valid=true`` and malformed lines under ``valid=false``.
+    Replayed lines are dropped under an arrival-time watermark. Returns the started query."""
+    from tillwatch.operators.feedparse import split_line
+    lines = J.drop_replays(J.read_landing(spark, landing, S.ORDER_FEED_LINES), "line_no", "arrived_at")
+    df = split_line(lines).select(
+        "line_no", "value", "reason",
+        F.col("_order_id").alias("order_id"), F.col("_event_type").alias("event_type"),
+        F.col("_tx_id").alias("tx_id"), F.col("_event_time").alias("event_time"),
+        F.col("reason").isNull().alias("valid"))
+    return J.start_append(df, out_dir, checkpoint, partition_by="valid")
