@@ -207,7 +207,7 @@ def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     def start():
         rows = J.read_landing(spark, landing, S.ORDER_EVENTS).where(F.col("event_type").isin("create", "pay"))
         matched = rows.select("seq", "order_id", "event_type", "event_time", "tx_id").groupBy("order_id") \
-            .transformWithStateInPandas(PaidOnTimeProcessor(), PAID_ON_TIME_SCHEMA, "Append", "None")
+            .transformWithState(PaidOnTimeProcessor(), PAID_ON_TIME_SCHEMA, "Append", "None")
         return J.start_append(matched, out, ckpt)
 
     _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)

@@ -68,7 +68,7 @@ def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | N
     if watermarks is not None:
         ev = ev.join(bounded_broadcast(watermarks), "batch_no", "left")
     ev = with_bounded_disorder(ev, prof.watermark_lag_ms)
-    return ev.groupBy("order_id").transformWithStateInPandas(
+    return ev.groupBy("order_id").transformWithState(
         OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime")
 
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                        StatefulProcessorHandle, TimerValues)
@@ -125,8 +125,13 @@ class OrderState:
 
 
 class OrderMonitorProcessor(StatefulProcessor):
-    """transformWithStateInPandas processor: rows ``seq, order_id, event_type, event_time``
-    and optionally ``batch_no, w_before, w_after``; output ``order_id, status, result_msg, channel``."""
+    """Row-based ``transformWithState`` processor: rows ``seq, order_id, event_type,
+    event_time`` and optionally ``batch_no, w_before, w_after``; output rows
+    ``order_id, status, result_msg, channel``.
+
+    Per order and micro-batch it reads the state once, writes it once and registers
+    only wake-up times that are new, keeping calls to the state store to a minimum.
+    """
 
     def __init__(self, profile="basic"):
         self.profile = S.get_profile(profile)
@@ -136,7 +141,7 @@ class OrderMonitorProcessor(StatefulProcessor):
         self.state = handle.getValueState("order", STATE_SCHEMA)
 
     def _load(self) -> OrderState:
-        return OrderState(self.profile.delay_aware, self.state.get() if self.state.exists() else None)
+        return OrderState(self.profile.delay_aware, self.state.get())
 
     def _save(self, st: OrderState, before: set[int]) -> None:
         if st.is_initial() and st.max_seq is None:
@@ -146,49 +151,48 @@ class OrderMonitorProcessor(StatefulProcessor):
         for ts in st.wake_times() - before:
             self.handle.registerTimer(ts)
 
-    def _emit(self, key, statuses: list[str]) -> Iterator[pd.DataFrame]:
-        if statuses:
-            p = self.profile
-            yield pd.DataFrame({
-                "order_id": [key[0]] * len(statuses),
-                "status": statuses,
-                "result_msg": [p.messages[s] for s in statuses],
-                "channel": [p.channel(s) for s in statuses],
-            })
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
+    def _emit(self, key, statuses: list[str]) -> Iterator[Row]:
+        p = self.profile
+        for s in statuses:
+            yield Row(order_id=key[0], status=s, result_msg=p.messages[s], channel=p.channel(s))
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
+        spark_wm = timerValues.getCurrentWatermarkInMs()
+        live_wm = spark_wm if spark_wm > 0 else NO_WATERMARK
+        batch = {}
+        for r in rows:
+            d = r.asDict()
+            b = d.get("batch_no") or 0
+            wb = d["w_before"] if "w_before" in d else live_wm
+            wa = d.get("w_after")
+            batch[d["seq"]] = (b, d["seq"], d["event_type"], d["event_time"],
+                               NO_WATERMARK if wb is None else wb, wa)
         st = self._load()
         before = st.wake_times()
-        spark_wm = timerValues.getCurrentWatermarkInMs()
-        if "batch_no" not in pdf.columns:
-            pdf["batch_no"] = 0
-        if "w_before" not in pdf.columns:
-            pdf["w_before"] = spark_wm if spark_wm > 0 else NO_WATERMARK
-            pdf["w_after"] = pd.NA
-        pdf = pdf.sort_values(["batch_no", "seq"], kind="stable").drop_duplicates("seq")
-        if st.max_seq is not None:
-            pdf = pdf[pdf["seq"] > st.max_seq]
+        todo = sorted(v for v in batch.values() if st.max_seq is None or v[1] > st.max_seq)
         out: list[str] = []
-        for _, grp in pdf.groupby("batch_no", sort=True):
-            wb = grp["w_before"].iloc[0]
-            wb = NO_WATERMARK if pd.isna(wb) else int(wb)
+        i = 0
+        while i < len(todo):
+            b, _, _, _, wb, wa = todo[i]
             out += st.fire(wb)
-            for typ, t in zip(grp["event_type"], grp["event_time"]):
+            while i < len(todo) and todo[i][0] == b:
+                _, _, typ, t, _, _ = todo[i]
                 out += st.apply(typ, int(t), wb)
-            wa = grp["w_after"].iloc[0]
-            if not pd.isna(wa) and int(wa) > wb:
-                out += st.fire(int(wa))
-        if len(pdf):
-            st.max_seq = int(pdf["seq"].max())
+                i += 1
+            if wa is not None and wa > wb:
+                out += st.fire(wa)
+        if todo:
+            top = max(v[1] for v in todo)
+            st.max_seq = top if st.max_seq is None else max(st.max_seq, top)
         self._save(st, before)
         yield from self._emit(key, out)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        row = self.state.get()
+        if row is None:
             return
-        st = self._load()
+        st = OrderState(self.profile.delay_aware, row)
         before = st.wake_times()
         out = st.fire(timerValues.getCurrentWatermarkInMs())
         self._save(st, before - {expiredTimerInfo.getExpiryTimeInMs()})
@@ -226,16 +230,17 @@ class PaidOnTimeProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("firsts", FIRSTS_SCHEMA)
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq").drop_duplicates("seq")
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         c_seq = c_time = p_seq = max_seq = None
         decided = False
-        if self.state.exists():
-            c_seq, c_time, p_seq, decided, max_seq = self.state.get()
+        row = self.state.get()
+        if row is not None:
+            c_seq, c_time, p_seq, decided, max_seq = row
+        fresh = sorted({r.seq: (r.seq, r.event_type, r.event_time, r.tx_id) for r in rows}.values(),
+                       key=lambda v: v[0])
         if max_seq is not None:
-            pdf = pdf[pdf["seq"] > max_seq]
-        out = []
-        for seq, typ, t, tx in zip(pdf["seq"], pdf["event_type"], pdf["event_time"], pdf["tx_id"]):
+            fresh = [v for v in fresh if v[0] > max_seq]
+        for seq, typ, t, tx in fresh:
             if decided:
                 break
             if typ == "create" and c_seq is None:
@@ -247,12 +252,12 @@ class PaidOnTimeProcessor(StatefulProcessor):
                 if c_seq is not None:
                     decided = True
                     if int(t) < c_time + self.timeout_s:
-                        out.append((key[0], c_time, int(t), int(t) - c_time, None if pd.isna(tx) else tx))
-        if len(pdf):
-            max_seq = int(pdf["seq"].max()) if max_seq is None else max(max_seq, int(pdf["seq"].max()))
+                        yield Row(order_id=key[0], create_time=c_time, pay_time=int(t),
+                                  latency_s=int(t) - c_time, tx_id=tx)
+        if fresh:
+            top = fresh[-1][0]
+            max_seq = top if max_seq is None else max(max_seq, top)
         self.state.update((c_seq, c_time, p_seq, decided, max_seq))
-        if out:
-            yield pd.DataFrame(out, columns=PAID_ON_TIME_SCHEMA.fieldNames())
 
     def close(self) -> None:
         pass
