@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +19,6 @@ from pyspark.sql import types as T
 FAR_FUTURE_S = 9_000_000_000_000
 
 
-def order_value(order) -> Column:
-    """A numeric ordering expression: a numeric column name or column, or a timestamp as microseconds."""
-    c = F.col(order) if isinstance(order, str) else order
-    return c
-
-
 def stage_ranges(df: DataFrame, order, out_dir: str, n_files: int = 8) -> list[tuple]:
     """Append ``df`` to ``out_dir`` as ``n_files`` files of consecutive ranges of ``order``
     (a numeric column or expression).
@@ -33,7 +27,7 @@ def stage_ranges(df: DataFrame, order, out_dir: str, n_files: int = 8) -> list[t
     each range is its own append, so the file source sees them in order.
     """
     probs = [i / n_files for i in range(1, n_files)]
-    key = order_value(order)
+    key = F.col(order) if isinstance(order, str) else order
     qs = df.select(key.alias("_o")).approxQuantile("_o", probs, 0.001) if probs else []
     cuts = sorted(set(int(math.floor(x)) for x in qs))
     bounds, lo = [], None
