@@ -9,7 +9,7 @@ from tillwatch import schemas as S
 from tillwatch.functions.temporal import epoch_day
 from tillwatch.operators import matching as M
 from tillwatch.operators.matching import distinct_seq
-from tillwatch.operators.reconcile import lifecycle_rows, order_outcomes
+from tillwatch.operators.reconcile import lifecycle_rows, order_outcomes, order_outcomes_by_profile
 from tillwatch.sources.tables import bounded_broadcast
 
 
@@ -141,8 +141,8 @@ def outcome_diff(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFr
 
 def profile_diff(events: DataFrame, **kw) -> DataFrame:
     """Orders whose outcomes differ between the basic and delay-aware profiles."""
-    return outcome_diff(order_outcomes(events, "basic", **kw), order_outcomes(events, "delay_aware", **kw),
-                        "basic_statuses", "delay_aware_statuses")
+    both = order_outcomes_by_profile(events, ("basic", "delay_aware"), **kw)
+    return outcome_diff(both["basic"], both["delay_aware"], "basic_statuses", "delay_aware_statuses")
 
 
 # Candidate payment deadlines, in seconds, for the sensitivity report.

@@ -89,7 +89,15 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     source, such as the raw table, instead of a pass over ``events``.
     """
     prof = S.get_profile(profile)
-    da = prof.delay_aware
+    return order_outcomes_by_profile(events, [prof], timeout_s, chunk_rows, n_chunks, stats)[prof.name]
+
+
+def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware"),
+                              timeout_s: int = S.PAYMENT_TIMEOUT_S, chunk_rows: int | None = None,
+                              n_chunks: int | None = None, stats=None) -> dict[str, DataFrame]:
+    """:func:`order_outcomes` for several profiles from one scan, one shuffle and one
+    per-row table: the profiles differ only in each row's step function."""
+    profs = [S.get_profile(p) for p in profiles]
     unb = Window.unboundedPreceding
     w_row = Window.partitionBy("order_id", "chunk").orderBy("seq")
     w_run = w_row.rowsBetween(unb, Window.currentRow)
@@ -130,7 +138,7 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
 
     if single_chunk:
         # The whole log is one chunk: nothing is carried between chunks.
-        rows = rows.select("*", F.lit(None).alias("prev_last"), F.lit(None).cast("boolean").alias("c_last_pay_pos"))
+        rows = rows.select("*", F.lit(None).cast("boolean").alias("c_last_pay_pos"))
     else:
         # The windowed rows feed both the chunk table and the join back: keep them
         # (memory, spilling to disk) so the log is scanned and shuffled once. Lost
@@ -166,51 +174,59 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
         p_is_pay.alias("p_is_pay"), p_pos.alias("p_pos"), p_v.alias("p_v"),
         has_prev.alias("has_prev"), last_pay_neg.alias("last_pay_neg"))
 
+    # Each profile's step function, then its flip count and last reset, as running aggregates.
     standard = (F.when(~F.col("has_prev"), _RESET)
                  .when(F.col("is_pay"), F.when(F.col("p_pos"), _FLIP).otherwise(_RESET))
                  .otherwise(F.when(F.col("p_is_pay"), _FLIP).otherwise(_RESET)))
-    if da:
-        # A create after a lone pay with a non-positive timer is swallowed (state
-        # unchanged) or merely sets a timer; either way it never emits and hands
-        # the chain value through. The pay that ends such a run emits iff the run
-        # was live and its last create's deadline is positive.
-        in_neg_run = ~F.col("is_pay") & F.col("last_pay_neg")
-        ends_neg_run = (F.col("is_pay") & F.col("has_prev") & ~F.col("p_is_pay")
-                        & F.col("last_pay_neg"))
-        step = (F.when(in_neg_run, _KEEP)
-                 .when(ends_neg_run, F.when(F.col("p_pos"), _KEEP).otherwise(_RESET))
-                 .otherwise(standard))
-    else:
-        in_neg_run = F.lit(False)
-        step = standard
-    rows = rows.select("*", step.alias("step"), in_neg_run.alias("in_neg_run"))
-
-    flips = F.col("step") == _FLIP
-    resets = F.col("step") == _RESET
-    rows = rows.withColumn("nc_local", F.sum(flips.cast("int")).over(w_run))
-    rows = rows.withColumn("z_local", F.max(F.when(resets, F.col("nc_local"))).over(w_run))
+    steps = []
+    for prof in profs:
+        n = prof.name
+        if prof.delay_aware:
+            # A create after a lone pay with a non-positive timer is swallowed (state
+            # unchanged) or merely sets a timer; either way it never emits and hands
+            # the chain value through. The pay that ends such a run emits iff the run
+            # was live and its last create's deadline is positive.
+            in_neg_run = ~F.col("is_pay") & F.col("last_pay_neg")
+            ends_neg_run = (F.col("is_pay") & F.col("has_prev") & ~F.col("p_is_pay")
+                            & F.col("last_pay_neg"))
+            step = (F.when(in_neg_run, _KEEP)
+                     .when(ends_neg_run, F.when(F.col("p_pos"), _KEEP).otherwise(_RESET))
+                     .otherwise(standard))
+        else:
+            in_neg_run = F.lit(False)
+            step = standard
+        steps += [step.alias(f"step_{n}"), in_neg_run.alias(f"neg_{n}")]
+    rows = rows.select("*", *steps)
+    rows = rows.select("*", *[F.sum((F.col(f"step_{p.name}") == _FLIP).cast("int")).over(w_run)
+                               .alias(f"nc_{p.name}") for p in profs])
+    rows = rows.select("*", *[F.max(F.when(F.col(f"step_{p.name}") == _RESET, F.col(f"nc_{p.name}")))
+                               .over(w_run).alias(f"z_{p.name}") for p in profs])
 
     if single_chunk:
-        rows = rows.select("*", F.lit(0).cast("long").alias("nc_off"), F.lit(None).cast("long").alias("z_off"))
+        rows = rows.select("*", *[x for p in profs for x in (
+            F.lit(0).cast("long").alias(f"nc_off_{p.name}"), F.lit(None).cast("long").alias(f"z_off_{p.name}"))])
     else:
         rows = _keep(rows, cached)
-        c2 = (rows.groupBy("order_id", "chunk")
-                  .agg(F.sum(flips.cast("long")).alias("cnt"),
-                       F.max(F.when(resets, F.col("nc_local"))).alias("zl")))
-        c2 = c2.withColumn("nc_off", F.coalesce(F.sum("cnt").over(w_chunk_before), F.lit(0)))
-        c2 = c2.select(
-            "order_id", "chunk", "nc_off",
-            F.max(F.col("nc_off") + F.col("zl")).over(w_chunk_before).alias("z_off"))
+        c2 = rows.groupBy("order_id", "chunk").agg(*[x for p in profs for x in (
+            F.sum((F.col(f"step_{p.name}") == _FLIP).cast("long")).alias(f"cnt_{p.name}"),
+            F.max(F.when(F.col(f"step_{p.name}") == _RESET, F.col(f"nc_{p.name}"))).alias(f"zl_{p.name}"))])
+        c2 = c2.select("order_id", "chunk", *[f"zl_{p.name}" for p in profs],
+                       *[F.coalesce(F.sum(f"cnt_{p.name}").over(w_chunk_before), F.lit(0)).alias(f"nc_off_{p.name}")
+                         for p in profs])
+        c2 = c2.select("order_id", "chunk", *[f"nc_off_{p.name}" for p in profs],
+                       *[F.max(F.col(f"nc_off_{p.name}") + F.col(f"zl_{p.name}")).over(w_chunk_before)
+                         .alias(f"z_off_{p.name}") for p in profs])
         rows = rows.join(c2, ["order_id", "chunk"])
 
-    nc = F.col("nc_off") + F.col("nc_local")
-    z = F.greatest(F.col("nc_off") + F.col("z_local"), F.col("z_off"))
-    h = F.pmod(nc - z, F.lit(2)) == 1
-    rows = rows.select(
-        "order_id", "seq", "is_pay", "t_ms", "v", "p_v",
-        (h & ~F.col("in_neg_run")).alias("e"),
-        (F.col("in_neg_run") & ~h).alias("noop"))
-    # Three outputs read the per-row result; write it once as a table in the shared
+    flags = []
+    for p in profs:
+        n = p.name
+        nc = F.col(f"nc_off_{n}") + F.col(f"nc_{n}")
+        z = F.greatest(F.col(f"nc_off_{n}") + F.col(f"z_{n}"), F.col(f"z_off_{n}"))
+        h = F.pmod(nc - z, F.lit(2)) == 1
+        flags += [(h & ~F.col(f"neg_{n}")).alias(f"e_{n}"), (F.col(f"neg_{n}") & ~h).alias(f"noop_{n}")]
+    rows = rows.select("order_id", "seq", "is_pay", "t_ms", "v", "p_v", *flags)
+    # Every output reads the per-row result; write it once as a table in the shared
     # checkpoint folder, so the windows run once and the lineage is cut.
     spark = rows.sparkSession
     path = scratch_path(spark, "reconcile-rows")
@@ -218,31 +234,33 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     for df in cached:
         df.unpersist()
     rows = spark.read.parquet(path)
+    return {p.name: _outcomes_from_rows(rows, p) for p in profs}
+
 
-    # Emissions of the rows themselves.
-    if da:
+def _outcomes_from_rows(rows: DataFrame, prof: S.Profile) -> DataFrame:
+    """Row emissions plus the end-of-log timer firings of one profile."""
+    e, noop = F.col(f"e_{prof.name}"), F.col(f"noop_{prof.name}")
+    if prof.delay_aware:
         create_status = F.when(F.col("p_v") < F.col("t_ms"), S.PAID_CREATE_DELAYED).otherwise(S.PAID)
     else:
         create_status = F.lit(S.PAID)
-    row_out = rows.where("e").select(
+    row_out = rows.where(e).select(
         "order_id",
         F.when(F.col("is_pay"),
                F.when(F.col("p_v") > F.col("t_ms"), S.PAID).otherwise(S.PAID_LATE))
          .otherwise(create_status).alias("status"))
 
     # Pending timers at the end: values whose last operation is an add.
-    ops = rows.where(~F.col("noop")).select(
+    ops = rows.where(~noop).select(
         "order_id", "seq",
-        F.when(F.col("e"), F.col("p_v")).otherwise(F.col("v")).alias("val"),
-        (~F.col("e")).alias("is_add"))
+        F.when(e, F.col("p_v")).otherwise(F.col("v")).alias("val"),
+        (~e).alias("is_add"))
     pending = (ops.groupBy("order_id", "val").agg(F.max_by("is_add", "seq").alias("is_add"))
                   .where("is_add").select("order_id", "val"))
 
     # paid flag after the last row of each order.
-    last_row_paid = ~F.col("e") & (F.col("is_pay") | F.col("noop"))
-    final = (rows.groupBy("order_id")
-                 .agg(F.max_by(last_row_paid, F.col("seq")).alias("paid")))
-    if da:
+    final = rows.groupBy("order_id").agg(F.max_by(~e & (F.col("is_pay") | noop), F.col("seq")).alias("paid"))
+    if prof.delay_aware:
         fire = pending.join(final, "order_id").select(
             "order_id",
             F.when(F.col("paid"), S.PAY_WITHOUT_CREATE).otherwise(S.UNPAID).alias("status"))
