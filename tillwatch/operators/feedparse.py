@@ -6,6 +6,9 @@ remain and any after the fourth are ignored. order_id and event_time must be
 strictly signed integers (see :mod:`tillwatch.functions.numbers`); event_type
 and tx_id are kept exactly as sent, '' included. Lines failing a rule go to
 quarantine with the first rule they fail.
+
+A line delivered twice arrives as an identical row (same line_no, text, gateway
+and arrival), so ``distinct()`` keeps one per line_no as a hash aggregation.
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ def parse_order_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Valid lines, one per line_no: ``line_no, order_id, event_type, tx_id, event_time``."""
-    df = split_line(lines.dropDuplicates(["line_no"]))
+    df = split_line(lines.distinct())
     return df.where(F.col("reason").isNull()).select(
         "line_no",
         F.col("_order_id").alias("order_id"),
@@ -78,7 +81,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_order_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines, one per line_no, exactly as received, with the first failed rule."""
-    df = split_line(lines.dropDuplicates(["line_no"]))
+    df = split_line(lines.distinct())
     return df.where(F.col("reason").isNotNull()).select("line_no", "value", "reason")
 
 
@@ -98,7 +101,7 @@ def feed_health_by_source(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"))
-    distinct = split_line(lines.dropDuplicates(["line_no"])).groupBy("source").agg(
+    distinct = split_line(lines.distinct()).groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed"))
     return raw.join(distinct, "source").select(

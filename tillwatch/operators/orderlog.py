@@ -26,13 +26,13 @@ def _is(t: str) -> Column:
 
 def filter_lifecycle_events(events: DataFrame) -> DataFrame:
     """Exact ``create`` and ``pay`` events, one row per seq, for batch matching."""
-    return (distinct_seq(events.where(F.col("event_type").isin(*ACTING_TYPES)))
-            .select("seq", "order_id", "event_type", "tx_id", "event_time"))
+    return distinct_seq(events.where(F.col("event_type").isin(*ACTING_TYPES))
+                        .select("seq", "order_id", "event_type", "tx_id", "event_time"))
 
 
 def with_deadline(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
     """Each event's expiry in ms: ``timeout_s`` after a create, the pay's own time for a pay."""
-    return distinct_seq(events).select(
+    return distinct_seq(events.select("seq", "order_id", "event_type", "event_time")).select(
         "seq", "order_id", "event_type", "event_time",
         F.when(_is("create"), wrap_affine(F.col("event_time"), timeout_s, 1000))
          .when(_is("pay"), wrap_affine(F.col("event_time"), 0, 1000)).alias("deadline_ms"))
@@ -40,14 +40,14 @@ def with_deadline(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> Da
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Adds ``event_ts``, the instant of the epoch-second ``event_time``."""
-    return distinct_seq(events).select(
+    return distinct_seq(events.select("seq", "order_id", "event_type", "event_time")).select(
         "seq", "order_id", "event_type", "event_time",
         F.timestamp_seconds("event_time").alias("event_ts"))
 
 
 def top_orders_by_events(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` orders with the most distinct events, ties by order_id."""
-    per_order = distinct_seq(events).groupBy("order_id").agg(
+    per_order = distinct_seq(events.select("seq", "order_id", "event_time")).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"))
@@ -130,7 +130,8 @@ def order_log_quality_daily(events: DataFrame) -> DataFrame:
     raw = events.groupBy(utc_date(F.col("arrived_at")).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     us = F.unix_micros("arrived_at")
     stamped_us = wrap_affine(F.col("event_time"), 0, 1_000_000)
-    dedup = distinct_seq(events).select(day, F.col("event_type"), us.alias("us"), stamped_us.alias("st"))
+    dedup = distinct_seq(events.select("seq", "event_type", "event_time", "arrived_at")).select(
+        day, F.col("event_type"), us.alias("us"), stamped_us.alias("st"))
     good = F.coalesce(F.col("event_type").isin(*KNOWN_TYPES), F.lit(False))
     clean = dedup.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
@@ -163,7 +164,7 @@ def batch_watermarks(events: DataFrame, lag_ms: int = 1001) -> DataFrame:
 def late_rows(events: DataFrame, lag_ms: int = 1001) -> DataFrame:
     """Distinct rows that arrive at or behind the watermark left by the previous present batch."""
     marks = batch_watermarks(events, lag_ms).select("batch_no", "prev_m")
-    rows = distinct_seq(events)
+    rows = distinct_seq(events.select(*[c for c in events.columns]))
     rows = rows.join(bounded_broadcast(marks), "batch_no")
     wm_prev = wrap_affine(F.col("prev_m"), 0, 1000) - F.lit(lag_ms)
     return rows.where(F.col("prev_m").isNotNull()

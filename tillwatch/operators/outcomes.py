@@ -72,9 +72,9 @@ def payment_latency_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99),
 
 def conversion_rate_daily(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
     """Per day of the first create: created orders and the share in each matching group."""
-    df = M.classified_orders(events, timeout_s).where(F.col("c").isNotNull())
+    df = M.classified_orders(events, timeout_s).where(F.col("c_seq").isNotNull())
     g = F.col("grp")
-    out = df.groupBy(epoch_day(F.col("c.event_time")).alias("day")).agg(
+    out = df.groupBy(epoch_day(F.col("c_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("created"),
         F.count(F.when(g == M.PAID_ON_TIME, 1)).alias("on_time"),
         F.count(F.when(g == M.PAID_LATE, 1)).alias("late"),
@@ -85,21 +85,22 @@ def conversion_rate_daily(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_
 
 def order_lifecycle_summary(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
     """One line per order: event counts by type, first and last event time, matching group."""
-    rows = distinct_seq(events.select("seq", "order_id", "event_type", "event_time", "tx_id"))
+    rows = distinct_seq(events.select("seq", "order_id", "event_type", "event_time"))
     is_c = F.coalesce(F.col("event_type") == "create", F.lit(False))
     is_p = F.coalesce(F.col("event_type") == "pay", F.lit(False))
+    c_key, p_key = F.when(is_c, F.col("seq")), F.when(is_p, F.col("seq"))
     per = rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(is_c, 1)).alias("creates"),
         F.count(F.when(is_p, 1)).alias("pays"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
-        F.min(F.when(is_c, F.struct("seq", "event_time"))).alias("c"),
-        F.min(F.when(is_p, F.struct("seq", "event_time", "tx_id"))).alias("p"))
+        F.min(c_key).alias("c_seq"), F.min_by("event_time", c_key).alias("c_time"),
+        F.min(p_key).alias("p_seq"), F.min_by("event_time", p_key).alias("p_time"))
     return per.select(
         "order_id", "events", "creates", "pays",
         (F.col("events") - F.col("creates") - F.col("pays")).alias("others"),
-        "first_event", "last_event", M.match_group(per, timeout_s).alias("grp"))
+        "first_event", "last_event", M.match_group(timeout_s).alias("grp"))
 
 
 def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: DataFrame,
@@ -108,7 +109,7 @@ def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: Data
     order_store = (order_times.groupBy("order_id")
                    .agg(F.min_by("store_id", "rec_id").alias("store_id"))
                    .where(F.col("store_id").isNotNull()))
-    created = M.classified_orders(events, timeout_s).where(F.col("c").isNotNull()).select("order_id", "grp")
+    created = M.classified_orders(events, timeout_s).where(F.col("c_seq").isNotNull()).select("order_id", "grp")
     dim = bounded_broadcast(stores.select("store_id", "store_name"))
     df = created.join(order_store, "order_id").join(dim, "store_id")
     out = df.groupBy("store_id", "store_name").agg(
@@ -153,8 +154,8 @@ def payment_deadline_sensitivity(events: DataFrame, deadlines=CANDIDATE_DEADLINE
     """For candidate payment deadlines: of the orders whose first pay followed their first
     create, how many paid strictly within each deadline, to choose the deadline."""
     firsts = M.first_create_and_pay(events)
-    paid = firsts.where(F.col("c").isNotNull() & F.col("p").isNotNull() & (F.col("c.seq") < F.col("p.seq")))
-    lat = F.col("p.event_time").cast("decimal(20,0)") - F.col("c.event_time").cast("decimal(20,0)")
+    paid = firsts.where(F.col("c_seq").isNotNull() & F.col("p_seq").isNotNull() & (F.col("c_seq") < F.col("p_seq")))
+    lat = F.col("p_time").cast("decimal(20,0)") - F.col("c_time").cast("decimal(20,0)")
     row = paid.agg(F.count(F.lit(1)).alias("n"),
                    *[F.count(F.when(lat < F.lit(d), 1)).alias(f"d{d}") for d in deadlines])
     pairs = F.array(*[F.struct(F.lit(d).cast("int").alias("deadline_s"), F.col(f"d{d}").alias("on_time"))

@@ -36,7 +36,7 @@ def land_order_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse a finished feed and land typed events and quarantined lines, one row per
     line_no, in one pass: a single write splits them into ``valid=true`` and
     ``valid=false`` folders. Returns the two folders."""
-    df = FP.split_line(lines.dropDuplicates(["line_no"]))
+    df = FP.split_line(lines.distinct())
     df.select(
         "line_no", "value", "reason",
         F.col("_order_id").alias("order_id"), F.col("_event_type").alias("event_type"),
@@ -68,7 +68,7 @@ def monitor_feed_batch(spark: SparkSession, lines: DataFrame, out_dir: str, prof
     prof = get_profile(profile)
     stats = seq_stats(lines, "line_no")
     good, bad = FP.split_parsed(lines)
-    sinks.write_table(bad.dropDuplicates(["line_no"]), sinks.sub(out_dir, "quarantine"))
+    sinks.write_table(bad.distinct(), sinks.sub(out_dir, "quarantine"))
     outcomes = reconcile_orders(good.withColumnRenamed("line_no", "seq"), prof, stats=stats)
     if prof.delay_aware:
         main, side = sinks.sub(out_dir, "main"), sinks.sub(out_dir, "side")
