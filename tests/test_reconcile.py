@@ -123,3 +123,19 @@ def test_messages_and_channels(spark):
             for r in reconcile_orders(spark.createDataFrame(lines_to_rows(
                 "1,pay,,1558430842\n1,create,,1558430843"), SCHEMA), "delay_aware").collect()}
     assert rows == {("paid_create_delayed", " 支付成功 ,但是订单事件延迟 。。。", "main")}
+
+
+def test_hot_order_is_split_across_chunks(spark):
+    # A made-up log where one order holds a third of all rows.
+    n = 30_000
+    rows = [((0 if i % 3 == 0 else i), i, "create" if i % 2 else "pay", 1_700_000_000 + i) for i in range(n)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    from pyspark.sql import functions as F
+    from tillwatch.operators.reconcile import _chunk_column
+    chunked = df.withColumn("chunk", _chunk_column(df, 1000, None))
+    biggest = chunked.groupBy("order_id", "chunk").count().agg(F.max("count")).first()[0]
+    assert biggest <= 1000 // 3 + 2
+    # The same outcomes whichever way the log is cut.
+    one = sorted(map(tuple, order_outcomes(df, "basic").collect()))
+    assert sorted(map(tuple, order_outcomes(df, "basic", chunk_rows=1000).collect())) == one
+    assert one == brute(rows, "basic")
