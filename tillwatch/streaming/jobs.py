@@ -8,8 +8,6 @@ restart from the checkpoint neither loses nor repeats output.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,10 +106,6 @@ def read_monitor_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return df.select(*cols)
 
 
-def checkpoint_dirs(root: str, *names: str) -> list[str]:
-    return [os.path.join(root, n) for n in names]
-
-
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Malformed feed lines with line_no, text and the failed rule."""
     df = split_line(lines)
