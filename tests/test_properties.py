@@ -134,3 +134,13 @@ def test_user_stream_load_equals_batch(spark, sf0001):
     a = Counter(tuple(r) for r in job("user_load_jdbc_stream")(spark, sf0001).collect())
     b = Counter(tuple(r) for r in job("user_load_jdbc")(spark, sf0001).collect())
     assert a == b and sum(a.values()) > 0
+
+
+def test_feed_stream_quarantine_equals_batch(spark, sf0001):
+    from tillwatch.plans import streams
+    from tillwatch.session import scratch_path
+    run = scratch_path(spark, "feed-stream-quarantine")
+    streams._monitor(spark, sf0001, "basic", feed=True, run=run)
+    got = spark.read.parquet(os.path.join(run, "quarantine")).select("line_no", "value")
+    expected = job("quarantine_order_lines")(spark, sf0001).select("line_no", "value")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

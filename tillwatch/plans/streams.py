@@ -92,7 +92,7 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
     _run_legs(spark, table, landing, seq_col, schema, start, close=max_batch is None,
               after_leg=after_leg)
     if feed:
-        bad = J.quarantine_lines(J.read_landing(spark, landing, schema))
+        bad = J.quarantine_lines(J.drop_replays(J.read_landing(spark, landing, schema), "line_no", "arrived_at"))
         J.run_to_end(J.start_append(bad, qout, qckpt))
     return J.read_monitor_output(spark, out)
 
