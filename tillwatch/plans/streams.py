@@ -133,12 +133,16 @@ STATE_AFTER_BATCH = 10000
 
 def monitor_state_after_batch(spark: SparkSession, base_dir: str, last_batch: int = STATE_AFTER_BATCH) -> DataFrame:
     """Per-order state of the basic live monitor after ``last_batch``, read from its checkpoint."""
+    empty = spark.createDataFrame([], "order_id bigint, paid boolean, timer_ms bigint, pending array<bigint>")
+    configure(spark)
+    if read_table(spark, base_dir, "order_events").where(F.col("batch_no") <= last_batch).limit(1).count() == 0:
+        return empty
     run = scratch_path(spark, "monitor-state")
     monitor = os.path.join(run, "monitor")
     _monitor(spark, base_dir, "basic", feed=False, max_batch=last_batch, run=monitor)
     ckpt = os.path.join(monitor, "ckpt")
     if not os.path.exists(os.path.join(ckpt, "state")):
-        return spark.createDataFrame([], "order_id bigint, paid boolean, timer_ms bigint, pending array<bigint>")
+        return empty
     state = spark.read.format("statestore").option("stateVarName", "order").load(ckpt)
     v = F.col("value")
     return state.select(
