@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import checkpoint_root
+from tillwatch.session import scratch_path
 
 
 def tx_links(events: DataFrame) -> DataFrame:
@@ -19,21 +19,26 @@ def tx_links(events: DataFrame) -> DataFrame:
 def connected_orders(links: DataFrame, max_iter: int = 200) -> DataFrame:
     """Min-label propagation over the order-tx graph: ``(order_id, group_id)``.
 
-    Each round moves labels one tx hop (order -> tx -> order) and is written to
-    the checkpoint folder, so lineage stays one round long; it stops when no
-    label changes.
+    Each round moves labels one tx hop (order -> tx -> order) and is written as a
+    table in the checkpoint folder, so lineage stays one round long and each
+    round is computed once; it stops when no label changes.
     """
     spark = links.sparkSession
-    checkpoint_root(spark)
-    links = links.checkpoint()
-    labels = links.select("order_id").distinct().withColumn("group_id", F.col("order_id")).checkpoint()
-    for _ in range(max_iter):
+    run = scratch_path(spark, "tx-groups")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        path = f"{run}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    links = materialise(links, "links")
+    labels = materialise(links.select("order_id").distinct().withColumn("group_id", F.col("order_id")), "labels-0")
+    for i in range(max_iter):
         tx_min = links.join(labels, "order_id").groupBy("tx_id").agg(F.min("group_id").alias("m"))
         via = links.join(tx_min, "tx_id").groupBy("order_id").agg(F.min("m").alias("m"))
-        new = (labels.join(via, "order_id", "left")
-                     .select("order_id", F.least("group_id", F.coalesce("m", "group_id")).alias("group_id"),
-                             (F.col("m") < F.col("group_id")).alias("moved"))
-                     .checkpoint())
+        new = materialise(labels.join(via, "order_id", "left")
+                          .select("order_id", F.least("group_id", F.coalesce("m", "group_id")).alias("group_id"),
+                                  (F.col("m") < F.col("group_id")).alias("moved")), f"labels-{i + 1}")
         moved = new.where(F.coalesce(F.col("moved"), F.lit(False))).limit(1).count()
         labels = new.drop("moved")
         if moved == 0:
