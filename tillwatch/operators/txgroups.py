@@ -5,49 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import scratch_path
+from tillwatch.operators.components import connected_components
 
 
 def tx_links(events: DataFrame) -> DataFrame:
-    """Distinct (order_id, tx_id) pairs of pays whose tx_id is seen on two or more orders."""
+    """Per order and tx_id seen on several orders' pays: the order and the smallest such order."""
     pays = (events.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
                   .select("order_id", "tx_id").distinct())
-    shared = pays.groupBy("tx_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("tx_id")
-    return pays.join(shared, "tx_id", "left_semi")
+    shared = (pays.groupBy("tx_id").agg(F.count(F.lit(1)).alias("n"), F.min("order_id").alias("first_order"))
+                  .where(F.col("n") >= 2).select("tx_id", "first_order"))
+    return pays.join(shared, "tx_id").select("order_id", "first_order")
 
 
-def connected_orders(links: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Min-label propagation over the order-tx graph: ``(order_id, group_id)``.
+def shared_tx_id_groups(events: DataFrame) -> DataFrame:
+    """Orders in groups of two or more linked by shared tx_ids: ``order_id, group_id, group_size``.
 
-    Each round moves labels one tx hop (order -> tx -> order) and is written as a
-    table in the checkpoint folder, so lineage stays one round long and each
-    round is computed once; it stops when no label changes.
+    Links chain through any number of orders; a group is named by its smallest order.
     """
-    spark = links.sparkSession
-    run = scratch_path(spark, "tx-groups")
-
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        path = f"{run}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    links = materialise(links, "links")
-    labels = materialise(links.select("order_id").distinct().withColumn("group_id", F.col("order_id")), "labels-0")
-    for i in range(max_iter):
-        tx_min = links.join(labels, "order_id").groupBy("tx_id").agg(F.min("group_id").alias("m"))
-        via = links.join(tx_min, "tx_id").groupBy("order_id").agg(F.min("m").alias("m"))
-        new = materialise(labels.join(via, "order_id", "left")
-                          .select("order_id", F.least("group_id", F.coalesce("m", "group_id")).alias("group_id"),
-                                  (F.col("m") < F.col("group_id")).alias("moved")), f"labels-{i + 1}")
-        moved = new.where(F.coalesce(F.col("moved"), F.lit(False))).limit(1).count()
-        labels = new.drop("moved")
-        if moved == 0:
-            break
-    return labels
-
-
-def shared_tx_id_groups(events: DataFrame) -> DataFrame:
-    """Orders in groups of two or more linked by shared tx_ids: ``order_id, group_id, group_size``."""
-    labels = connected_orders(tx_links(events))
+    labels = (connected_components(tx_links(events), "order_id", "first_order")
+              .select(F.col("node").alias("order_id"), F.col("component").alias("group_id")))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").where(F.col("group_size") >= 2).select("order_id", "group_id", "group_size")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; they can be changed on a running session.
 RUNTIME_CONF = {
@@ -29,15 +30,20 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` as the cluster names it. Only when the
-    setting is absent (a local session, as in tests) is a private folder made
-    under the system temporary directory and recorded in the session.
+    Read from ``spark.checkpoint.dir`` as the cluster names it, or else the
+    checkpoint folder already set on the context. Only a session that runs inside
+    one process, as in tests, gets a private temporary folder; on a cluster the
+    executors could not share it, so a missing setting is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillwatch-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if current is None:
+        context.setCheckpointDir(root)
     return root
 
 
@@ -47,6 +53,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table under the checkpoint root and read back.
+
+    Cuts the lineage: what follows neither recomputes ``df`` nor depends on the
+    executors that made it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package's classes and functions travel to Python workers by value.
 
