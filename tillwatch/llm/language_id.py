@@ -138,10 +138,12 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
 
 def language_column(spark: SparkSession, model: LanguageModel, text_col: str = "text") -> Column:
     """A struct column ``lang_pred, score`` of the text column."""
-    shared = spark.sparkContext.broadcast(model)
+    # Plain values: executors may lack this package, which broadcasts do not carry along.
+    shared = spark.sparkContext.broadcast((model.languages, model.context, model.bits))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = LanguageModel(*shared.value)
         for texts in batches:
-            yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
     return predict(F.col(text_col))
