@@ -122,10 +122,24 @@ def _may_differ(n: Column, percent: int) -> Column:
     return n - F.floor((n * percent + 99) / 100)
 
 
+def _reaches(most: Column, a: str, b: str, percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` are similar if they share ``most`` shingles."""
+    return most * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - most) * percent
+
+
 def _could_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes allow the similarity: a pair shares at most the shingles that others have too."""
-    most = F.least(f"{a}.common", f"{b}.common")
-    return most * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - most) * percent
+    return _reaches(F.least(f"{a}.common", f"{b}.common"), a, b, percent)
+
+
+def _could_link_beside_centre(a: str, b: str, percent: int) -> Column:
+    """The same, where both were compared with a third set: what they share lies within what each shares
+    with it (``core``) or within what each shares with others only."""
+    outside = F.least(F.col(f"{a}.common") - F.col(f"{a}.core"), F.col(f"{b}.common") - F.col(f"{b}.core"))
+    most = F.least(f"{a}.core", f"{b}.core") + outside
+    # least() passes over nulls, so an unknown core has to be told apart.
+    known = F.col(f"{a}.core").isNotNull() & F.col(f"{b}.core").isNotNull()
+    return F.when(known, _reaches(most, a, b, percent)).otherwise(_could_link(a, b, percent))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -150,13 +164,13 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                   .select("shingle", "set", "n", "common", "k"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar, by their full sets."""
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` with the number of shingles they share and whether that makes them similar."""
     full = (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b"))
     both = F.size(F.array_intersect("x", "y"))
     return (full.select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
-                .where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * percent).select("a", "b"))
+                .select("a", "b", "both", (F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * percent).alias("similar")))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -164,13 +178,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = saved(_prefixes(sets, percent), "shingle-prefixes")
     centre = F.min(F.struct((F.col("n") - F.col("common")).alias("own"), "set", "n", "common")).alias("c")
     centres = prefixes.groupBy("shingle").agg(centre).select("shingle", "c.*")
-    to_centre = (prefixes.alias("p").join(centres.alias("c"), "shingle")
-                         .where((F.col("p.set") != F.col("c.set")) & _could_link("p", "c", percent))
-                         .select(F.col("p.set").alias("a"), F.col("c.set").alias("b")).distinct())
-    first = saved(_similar(to_centre, sets, percent), "links")
+    by_centre = saved(prefixes.alias("p").join(centres.alias("c"), "shingle")
+                              .select("p.*", F.col("c.set").alias("centre"), _could_link("p", "c", percent).alias("near")),
+                      "shingle-prefixes")
+    to_centre = by_centre.where("near and set != centre").select(F.col("set").alias("a"), F.col("centre").alias("b")).distinct()
+    compared = saved(_compare(to_centre, sets, percent), "compared-sets")
+    first = compared.where("similar").select("a", "b")
 
     groups = connected_components(first, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("grp"))
-    grouped = saved(prefixes.join(groups, "set", "left").withColumn("grp", F.coalesce("grp", "set")), "shingle-prefixes")
+    core = compared.select(F.col("a").alias("set"), F.col("b").alias("centre"), "both")
+    grouped = saved(by_centre.join(groups, "set", "left").join(core, ["set", "centre"], "left").select(
+        "shingle", "set", "n", "common", "k", F.coalesce("grp", "set").alias("grp"),
+        F.when(F.col("set") == F.col("centre"), F.col("common")).otherwise(F.col("both")).alias("core")), "shingle-prefixes")
     # Of two groups that meet at a shingle, one at least is not its largest.
     sizes = grouped.groupBy("shingle", "grp").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("grp", F.struct("size", "grp")).alias("main"),
@@ -178,11 +197,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     mixed = grouped.join(main, "shingle")
     others = mixed.where("grp != main")
     apart = (F.col("o.grp") != F.col("m.grp")) & ((F.col("m.grp") == F.col("m.main")) | (F.col("o.set") < F.col("m.set")))
-    candidates = (others.alias("o").join(mixed.alias("m"), "shingle").where(apart & _could_link("o", "m", percent))
+    candidates = (others.alias("o").join(mixed.alias("m"), "shingle")
+                        .where(apart & _could_link_beside_centre("o", "m", percent))
                         .groupBy(F.least("o.set", "m.set").alias("a"), F.greatest("o.set", "m.set").alias("b"))
                         .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("o.k", "m.k")).alias("k"))
                         .where("shared >= k").select("a", "b"))
-    return first.union(_similar(candidates, sets, percent))
+    return first.union(_compare(candidates, sets, percent).where("similar").select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
