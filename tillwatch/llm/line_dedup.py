@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import saved
+
 WHITE = b" \t\n\x0b\x0c\r"
 # The filter has about eight bits for each line of the corpus that can be long enough, within these bounds.
 # Beyond the upper one (128 MB per copy) it raises more false alarms; results stay the same.
@@ -146,9 +148,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     bits, slice_bits = repeated_line_filter(texts.select("text"), min_chars)
     shared_filter = spark.sparkContext.broadcast(bits)
     id_type = texts.schema["id"].dataType.simpleString()
-    suspects = texts.mapInPandas(_suspects(shared_filter, slice_bits, min_chars), f"id {id_type}, key binary")
+    suspects = saved(texts.mapInPandas(_suspects(shared_filter, slice_bits, min_chars), f"id {id_type}, key binary"),
+                     "suspected-lines")
+    # Written first: a join of two plain tables can split a line that a large share of the documents holds.
     common = (suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
                       .where(F.col("n") >= min_docs).select("key", "keeper"))
+    common = saved(common, "common-lines")
     lost = (suspects.join(common, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
                     .groupBy("id").agg(F.collect_set("key").alias("lost")))
     carried = [F.col(carry)] if carry else []
