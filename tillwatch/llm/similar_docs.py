@@ -177,7 +177,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect the same sets as all similar pairs do."""
     prefixes = saved(_prefixes(sets, percent), "shingle-prefixes")
     centre = F.min(F.struct((F.col("n") - F.col("common")).alias("own"), "set", "n", "common")).alias("c")
-    centres = prefixes.groupBy("shingle").agg(centre).select("shingle", "c.*")
+    # Written first, as is ``main``: a join of two plain tables can split a shingle that many sets have.
+    centres = saved(prefixes.groupBy("shingle").agg(centre).select("shingle", "c.*"), "centres")
     by_centre = saved(prefixes.alias("p").join(centres.alias("c"), "shingle")
                               .select("p.*", F.col("c.set").alias("centre"), _could_link("p", "c", percent).alias("near")),
                       "shingle-prefixes")
@@ -192,8 +193,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         F.when(F.col("set") == F.col("centre"), F.col("common")).otherwise(F.col("both")).alias("core")), "shingle-prefixes")
     # Of two groups that meet at a shingle, one at least is not its largest.
     sizes = grouped.groupBy("shingle", "grp").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("shingle").agg(F.max_by("grp", F.struct("size", "grp")).alias("main"),
-                                        F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    main = saved(sizes.groupBy("shingle").agg(F.max_by("grp", F.struct("size", "grp")).alias("main"),
+                                        F.count(F.lit(1)).alias("groups"))
+                      .where("groups > 1"), "main-groups")
     mixed = grouped.join(main, "shingle")
     others = mixed.where("grp != main")
     apart = (F.col("o.grp") != F.col("m.grp")) & ((F.col("m.grp") == F.col("m.main")) | (F.col("o.set") < F.col("m.set")))
