@@ -35,6 +35,8 @@ from tillwatch.session import saved
 MAX_MATCHES = 8
 # One of so many shingles, chosen by hash, is used to find sets that are similar to none.
 SCREEN_ONE_IN = 4
+# 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 8
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -107,13 +109,21 @@ def _screened_shingles(words: int):
     return run
 
 
+def _parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per remainder of the hashes: whether an odd number of shingles has it."""
+    counts = np.bincount((shingles >> np.uint64(7)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view("int64")
+
+
 def _full_sets(words: int):
     def run(batches):
         hasher = ShingleHasher(words)
         for batch in batches:
             sets = [hasher.shingles(t) for t in batch["text"]]
             own = [_set_key(s) == key for s, key in zip(sets, batch["set"])]
-            yield pd.DataFrame({"set": batch["set"][own], "shingles": [s.view("int64") for s, o in zip(sets, own) if o]})
+            sets = [s for s, o in zip(sets, own) if o]
+            yield pd.DataFrame({"set": batch["set"][own], "shingles": [s.view("int64") for s in sets],
+                                "sketch": [_parity_sketch(s) for s in sets]})
     return run
 
 
@@ -142,6 +152,15 @@ def _could_link_beside_centre(a: str, b: str, percent: int) -> Column:
     return F.when(known, _reaches(most, a, b, percent)).otherwise(_could_link(a, b, percent))
 
 
+def _sketches_allow(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches leave room for the similarity: each bit that differs is a shingle, at least,
+    that one of the sets lacks."""
+    differ = sum((F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i))))
+                  for i in range(SKETCH_WORDS)), F.lit(0))
+    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (sizes - differ) * 100 >= (sizes + differ) * percent
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """``shingle, set, n, common, k``: the shingles of each set's prefix that other sets have too."""
     each = sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
@@ -188,8 +207,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     groups = connected_components(first, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("grp"))
     core = compared.select(F.col("a").alias("set"), F.col("b").alias("centre"), "both")
-    grouped = saved(by_centre.join(groups, "set", "left").join(core, ["set", "centre"], "left").select(
-        "shingle", "set", "n", "common", "k", F.coalesce("grp", "set").alias("grp"),
+    grouped = saved(by_centre.join(groups, "set", "left").join(core, ["set", "centre"], "left")
+                             .join(sets.select("set", "sketch"), "set").select(
+        "shingle", "set", "sketch", "n", "common", "k", F.coalesce("grp", "set").alias("grp"),
         F.when(F.col("set") == F.col("centre"), F.col("common")).otherwise(F.col("both")).alias("core")), "shingle-prefixes")
     # Of two groups that meet at a shingle, one at least is not its largest.
     sizes = grouped.groupBy("shingle", "grp").agg(F.count(F.lit(1)).alias("size"))
@@ -200,7 +220,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     others = mixed.where("grp != main")
     apart = (F.col("o.grp") != F.col("m.grp")) & ((F.col("m.grp") == F.col("m.main")) | (F.col("o.set") < F.col("m.set")))
     candidates = (others.alias("o").join(mixed.alias("m"), "shingle")
-                        .where(apart & _could_link_beside_centre("o", "m", percent))
+                        .where(apart & _could_link_beside_centre("o", "m", percent) & _sketches_allow("o", "m", percent))
                         .groupBy(F.least("o.set", "m.set").alias("a"), F.greatest("o.set", "m.set").alias("b"))
                         .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("o.k", "m.k")).alias("k"))
                         .where("shared >= k").select("a", "b"))
@@ -225,7 +245,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     possible = (distinct_sets.join(alone, "set", "left")
                              .where(F.coalesce("alone", F.lit(0)) <= _may_differ(F.col("n"), percent)).select("id", "set"))
     wanted = texts.alias("t").join(possible.alias("p"), F.col("t.id").eqNullSafe(F.col("p.id"))).select("t.text", "p.set")
-    sets = saved(wanted.mapInPandas(_full_sets(words), "set long, shingles array<long>").dropDuplicates(["set"]),
+    sets = saved(wanted.mapInPandas(_full_sets(words), "set long, shingles array<long>, sketch array<long>").dropDuplicates(["set"]),
                  "shingle-sets")
 
     groups = connected_components(_links(sets, percent), "a", "b")
