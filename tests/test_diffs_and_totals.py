@@ -57,13 +57,8 @@ def test_totals_and_live_vs_finished(spark, sf0001):
     assert got == expected
 
 
-def test_stub_load_and_periodic_monitor(spark, sf0001):
+def test_stub_load(spark, sf0001):
     feed = spark.read.parquet(os.path.join(sf0001, "user_feed.parquet"))
     stub = job("user_stub_load")(spark, sf0001).collect()
     assert len(stub) == feed.select("msg_id").distinct().count()
     assert {tuple(r) for r in stub} == {("abc", 22, "中国")}
-    out = job("order_monitor_periodic_watermark")(spark, sf0001).collect()
-    allowed = {"paid", "paid_late", "unpaid", "pay_without_create"}
-    assert out and {r.status for r in out} <= allowed
-    parsed = {r.order_id for r in job("parse_order_lines")(spark, sf0001).select("order_id").collect()}
-    assert {r.order_id for r in out} <= parsed

@@ -1,5 +1,6 @@
 from pyspark.sql import types as T
 
+from tillwatch.operators.feedparse import split_line
 from tillwatch.operators.feedparse import parse_order_lines, quarantine_order_lines
 
 SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType())])
@@ -45,3 +46,9 @@ def test_every_line_in_exactly_one_output(spark):
     assert sorted(good + bad) == sorted(LINES)
     q = {r.line_no: r.value for r in quarantine_order_lines(df).collect()}
     assert q[13] == "﻿3,pay,x,5" and q[14] == "3,pay,x,5\r"
+
+
+def test_only_commas_at_the_very_end_are_trailing_fields(spark):
+    lines = spark.createDataFrame([(1, "1,pay,x,5,\r"), (2, "1,pay,x,5\r"), (3, "1,pay,x,5,,")], "line_no long, value string")
+    good = {r.line_no for r in split_line(lines).where("reason is null").collect()}
+    assert good == {1, 3}

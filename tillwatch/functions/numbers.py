@@ -37,8 +37,3 @@ def ascii_digits(c: Column) -> Column:
 
 def is_signed_digits(c: Column) -> Column:
     return F.coalesce(c.rlike(SIGNED_DIGITS), F.lit(False))
-
-
-def parse_long_strict(c: Column) -> Column:
-    """The field's value as BIGINT, or NULL when it is not strictly a signed integer in range."""
-    return F.when(is_signed_digits(c), ascii_digits(c).try_cast("bigint"))

@@ -31,12 +31,6 @@ def epoch_hour_start(epoch_s: Column) -> Column:
     return F.timestamp_seconds(epoch_s - F.pmod(epoch_s, F.lit(3600)))
 
 
-def utc_hour_start(instant: Column) -> Column:
-    """An instant truncated to its UTC hour."""
-    us = F.unix_micros(instant)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(US_PER_HOUR)))
-
-
 # --- building dates and times from parts -------------------------------------------------
 
 def make_date_or_null(y: Column, mo: Column, dd: Column) -> Column:
@@ -107,7 +101,3 @@ def wall_clock_to_instant(local: Column, zone) -> Column:
 def instant_to_wall_clock(instant: Column, zone: str) -> Column:
     """Wall-clock date-time of an instant in a zone, microseconds kept."""
     return F.from_utc_timestamp(instant, zone).cast("timestamp_ntz")
-
-
-def floor_div(x: Column, d: int) -> Column:
-    return F.floor(x / F.lit(d)).cast("long")

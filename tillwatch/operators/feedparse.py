@@ -27,7 +27,7 @@ REASON_EVENT_TIME_RANGE = "event_time out of 64-bit range"
 
 def split_line(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``parsed``: order_id, event_type, tx_id, event_time (or NULL), and ``reason``."""
-    fields = F.split(F.regexp_replace(F.col(value), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col(value), r",+\z", ""), ",", -1)
     f1, f4 = F.get(fields, 0), F.get(fields, 3)
     id_ok, time_ok = is_signed_digits(f1), is_signed_digits(f4)
     order_id = ascii_digits(f1).try_cast("bigint")

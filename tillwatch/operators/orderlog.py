@@ -14,7 +14,6 @@ from tillwatch import schemas as S
 from tillwatch.functions.arith import wrap_affine
 from tillwatch.functions.temporal import epoch_hour_start, utc_date
 from tillwatch.operators.matching import distinct_seq
-from tillwatch.sources.tables import bounded_broadcast
 
 ACTING_TYPES = ("create", "pay")
 KNOWN_TYPES = ("create", "pay", "modify", "cancel", "refund")
@@ -98,7 +97,8 @@ def arrival_lag_hourly(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("lag_us") > 60_000_000, 1)).alias("behind_60s"),
         F.count(F.when(F.col("lag_us") < 0, 1)).alias("ahead"),
         F.max("lag_us").alias("max_lag_us"),
-        F.avg(F.col("lag_us") / F.lit(1_000_000.0)).alias("mean_lag_s"))
+        (F.sum(F.col("lag_us").cast("decimal(38,0)")).cast("double")
+         / (F.count(F.lit(1)) * F.lit(1_000_000.0))).alias("mean_lag_s"))
 
 
 def hourly_activity(events: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
@@ -165,7 +165,7 @@ def late_rows(events: DataFrame, lag_ms: int = 1001) -> DataFrame:
     """Distinct rows that arrive at or behind the watermark left by the previous present batch."""
     marks = batch_watermarks(events, lag_ms).select("batch_no", "prev_m")
     rows = distinct_seq(events.select(*[c for c in events.columns]))
-    rows = rows.join(bounded_broadcast(marks), "batch_no")
+    rows = rows.join(marks, "batch_no")
     wm_prev = wrap_affine(F.col("prev_m"), 0, 1000) - F.lit(lag_ms)
     return rows.where(F.col("prev_m").isNotNull()
                       & (wrap_affine(F.col("event_time"), 0, 1000) <= wm_prev)) \
@@ -194,7 +194,7 @@ def disorder_delay_recommendation(events: DataFrame, max_rate: float = 0.001,
     most ``max_delay_s + 2`` buckets.
     """
     marks = batch_watermarks(events).select("batch_no", "prev_m")
-    rows = distinct_seq(events.select("seq", "batch_no", "event_time")).join(bounded_broadcast(marks), "batch_no")
+    rows = distinct_seq(events.select("seq", "batch_no", "event_time")).join(marks, "batch_no")
     lateness = F.when(F.col("prev_m").isNull(), F.lit(-1)).otherwise(
         F.least(F.greatest(F.col("prev_m") - F.col("event_time") - 1, F.lit(-1)), F.lit(max_delay_s)))
     hist = rows.groupBy(lateness.alias("L")).agg(F.count(F.lit(1)).alias("n"))

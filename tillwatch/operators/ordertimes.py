@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import temporal as TM
-from tillwatch.sources.tables import bounded_broadcast
 
 HOME_ZONE = "Asia/Shanghai"
 HOME_OFFSET = "+08:00"
@@ -142,7 +141,7 @@ def local_to_epoch(ot: DataFrame, col: str = "local_ts", zone: str = HOME_ZONE,
 
 def order_instant_by_store(ot: DataFrame, stores: DataFrame) -> DataFrame:
     """Each order's wall clock read in the time zone of the store that took it."""
-    dim = bounded_broadcast(stores.select("store_id", F.col("zone").alias("store_zone")))
+    dim = stores.select("store_id", F.col("zone").alias("store_zone"))
     df = ot.select("rec_id", "store_id", "local_ts").join(dim, "store_id", "left")
     return df.select(
         "rec_id", "store_id", "store_zone",
@@ -225,7 +224,7 @@ def normalize_order_times(ot: DataFrame, stores: DataFrame) -> DataFrame:
     """One trusted wall clock and instant per record: typed text, else fields, else the device clock."""
     # The three candidate times come from the same record, so one projection computes them.
     df = _normalized_projection(ot)
-    dim = bounded_broadcast(stores.select("store_id", F.col("zone").alias("_zone")))
+    dim = stores.select("store_id", F.col("zone").alias("_zone"))
     df = df.join(dim, "store_id", "left")
     return df.select(
         "rec_id", "order_id", "store_id", "order_local", "time_source",

@@ -10,7 +10,6 @@ from tillwatch.functions.temporal import epoch_day
 from tillwatch.operators import matching as M
 from tillwatch.operators.matching import distinct_seq
 from tillwatch.operators.reconcile import lifecycle_rows, order_outcomes, order_outcomes_by_profile
-from tillwatch.sources.tables import bounded_broadcast
 
 
 def order_first_day(events: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: Data
                    .agg(F.min_by("store_id", "rec_id").alias("store_id"))
                    .where(F.col("store_id").isNotNull()))
     created = M.classified_orders(events, timeout_s).where(F.col("c_seq").isNotNull()).select("order_id", "grp")
-    dim = bounded_broadcast(stores.select("store_id", "store_name"))
+    dim = stores.select("store_id", "store_name")
     df = created.join(order_store, "order_id").join(dim, "store_id")
     out = df.groupBy("store_id", "store_name").agg(
         F.count(F.lit(1)).alias("created"),

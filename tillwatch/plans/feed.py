@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import feedparse as FP
 from tillwatch.operators.reconcile import reconcile_orders, seq_stats
-from tillwatch.schemas import get_profile
+from tillwatch.schemas import ORDER_RESULT, get_profile
 from tillwatch.session import configure, scratch_path
 from tillwatch.sources import sinks
 from tillwatch.sources.tables import read_table
@@ -20,8 +20,9 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the typed order events and the quarantine as tables; returns the events as written."""
-    events_path, _ = land_order_lines(_lines(spark, base_dir), scratch_path(spark, "order-lines"))
-    return read_landed_events(spark, events_path)
+    landed = scratch_path(spark, "order-lines")
+    land_order_lines(_lines(spark, base_dir), landed)
+    return read_landed_events(spark, landed)
 
 
 def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,10 +33,10 @@ def feed_health_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return FP.feed_health_by_source(_lines(spark, base_dir))
 
 
-def land_order_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+def land_order_lines(lines: DataFrame, out_dir: str) -> None:
     """Parse a finished feed and land typed events and quarantined lines, one row per
     line_no, in one pass: a single write splits them into ``valid=true`` and
-    ``valid=false`` folders. Returns the two folders."""
+    ``valid=false`` folders."""
     df = FP.split_line(lines.distinct())
     df.select(
         "line_no", "value", "reason",
@@ -43,15 +44,12 @@ def land_order_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
         F.col("_tx_id").alias("tx_id"), F.col("_event_time").alias("event_time"),
         F.col("reason").isNull().alias("valid"),
     ).write.mode("overwrite").partitionBy("valid").parquet(out_dir)
-    return sinks.sub(out_dir, "valid=true"), sinks.sub(out_dir, "valid=false")
 
 
-def read_landed_events(spark: SparkSession, events_path: str) -> DataFrame:
-    return spark.read.parquet(events_path).select("line_no", "order_id", "event_type", "tx_id", "event_time")
-
-
-def read_landed_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("line_no", "value", "reason")
+def read_landed_events(spark: SparkSession, landed: str) -> DataFrame:
+    """The valid lines that :func:`land_order_lines` wrote, none included."""
+    schema = "line_no long, order_id long, event_type string, tx_id string, event_time long, valid boolean"
+    return spark.read.schema(schema).parquet(landed).where("valid").select("line_no", "order_id", "event_type", "tx_id", "event_time")
 
 
 def monitor_feed_batch(spark: SparkSession, lines: DataFrame, out_dir: str, profile="basic") -> DataFrame:
@@ -73,7 +71,7 @@ def monitor_feed_batch(spark: SparkSession, lines: DataFrame, out_dir: str, prof
     if prof.delay_aware:
         main, side = sinks.sub(out_dir, "main"), sinks.sub(out_dir, "side")
         sinks.write_split(outcomes, main, side, mode="overwrite")
-        return spark.read.parquet(main).unionByName(spark.read.parquet(side))
+        return spark.read.schema(ORDER_RESULT).parquet(main, side)
     path = sinks.sub(out_dir, "outcomes")
     sinks.write_labelled(outcomes, path, mode="overwrite")
     return sinks.read_labelled(spark, path)

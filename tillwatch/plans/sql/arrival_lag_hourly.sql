@@ -5,5 +5,5 @@ SELECT to_timestamp((us // 3600000000) * 3600) AS hour, count(*) AS events,
        count(*) FILTER (WHERE lag_us > 1000000) AS behind_1s,
        count(*) FILTER (WHERE lag_us > 60000000) AS behind_60s,
        count(*) FILTER (WHERE lag_us < 0) AS ahead,
-       max(lag_us) AS max_lag_us, avg(lag_us / 1000000.0) AS mean_lag_s
+       max(lag_us) AS max_lag_us, sum(lag_us)::DOUBLE / (count(*) * 1000000.0::DOUBLE) AS mean_lag_s
 FROM l GROUP BY 1

@@ -92,7 +92,7 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
     _run_legs(spark, table, landing, seq_col, schema, start, close=max_batch is None,
               after_leg=after_leg)
     if feed:
-        bad = J.quarantine_lines(J.drop_replays(J.read_landing(spark, landing, schema), "line_no", "arrived_at"))
+        bad = J.quarantine_lines(J.drop_replays(J.read_landing(spark, landing, schema), "line_no"))
         J.run_to_end(J.start_append(bad, qout, qckpt))
     return J.read_monitor_output(spark, out)
 
@@ -119,7 +119,7 @@ def monitor_outcome_totals_stream(spark: SparkSession, base_dir: str) -> DataFra
     out_dir, totals, ckpt = (os.path.join(run, n) for n in ("monitor/out", "totals", "totals-ckpt"))
 
     def count_leg():
-        outcomes = spark.readStream.schema(S.ORDER_RESULT).parquet(os.path.join(out_dir, "label=*"))
+        outcomes = spark.readStream.schema(S.ORDER_RESULT).parquet(out_dir)
         agg = outcomes.groupBy("status", "channel").agg(F.count(F.lit(1)).alias("outcomes"))
         J.run_to_end(J.start_complete(agg, totals, ckpt))
 
@@ -141,8 +141,6 @@ def monitor_state_after_batch(spark: SparkSession, base_dir: str, last_batch: in
     monitor = os.path.join(run, "monitor")
     _monitor(spark, base_dir, "basic", feed=False, max_batch=last_batch, run=monitor)
     ckpt = os.path.join(monitor, "ckpt")
-    if not os.path.exists(os.path.join(ckpt, "state")):
-        return empty
     state = spark.read.format("statestore").option("stateVarName", "order").load(ckpt)
     v = F.col("value")
     return state.select(
@@ -166,7 +164,7 @@ def order_log_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
 
     def start():
-        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq", "arrived_at")
+        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
         rows = rows.withColumn("arrival_date", utc_date(F.col("arrived_at")))
         return J.start_append(rows, out, ckpt, partition_by="arrival_date")
 
@@ -180,7 +178,7 @@ def event_counts_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFram
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
 
     def start():
-        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq", "arrived_at")
+        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
         return J.start_complete(J.tumbling_counts(rows), out, ckpt)
 
     _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
@@ -193,7 +191,7 @@ def late_rows_quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
 
     def start():
-        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq", "arrived_at")
+        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
         marks = J.ingest_watermarks(spark.read.schema(S.ORDER_EVENTS).parquet(landing),
                                     S.BASIC.watermark_lag_ms).checkpoint()
         return J.start_append(J.late_against_watermark(rows, marks), out, ckpt)
@@ -218,43 +216,6 @@ def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def order_monitor_periodic_watermark(spark: SparkSession, base_dir: str, period: str = "200 milliseconds",
-                                     files: int = 16) -> DataFrame:
-    """The basic monitor as a plain live job over the text feed: a processing-time trigger
-    emits the watermark once per period (per micro-batch), with no per-ingest-batch columns.
-
-    Which late pays come out as ``paid_late`` or as ``unpaid`` then
-    ``pay_without_create`` depends on how the feed falls into micro-batches, as it
-    does for any monitor whose watermark advances on a wall-clock period.
-    """
-    import time
-
-    configure(spark)
-    ship_library(spark)
-    J.use_rocksdb(spark)
-    schema = S.ORDER_FEED_LINES
-    table = read_table(spark, base_dir, "order_feed_lines")
-    run = scratch_path(spark, "monitor-periodic")
-    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
-    stage_ranges(table, "batch_no", landing, files)
-    append_rows(spark, [_closing_row(table, "line_no", schema)], schema, landing)
-    outcomes = J.monitor_events(J.parsed_feed_events(J.read_landing(spark, landing, schema)), "basic")
-    q = (outcomes.withColumn("label", J.label_column()).writeStream.format("parquet").partitionBy("label")
-         .option("checkpointLocation", ckpt).trigger(processingTime=period).start(out))
-    try:
-        q.processAllAvailable()
-        # The closing row moves the watermark; a following data-free micro-batch fires the timers.
-        last_data = max((p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0), default=-1)
-        deadline = time.time() + 120
-        while time.time() < deadline and not any(
-                p["batchId"] > last_data and p.get("numInputRows", 0) == 0 for p in q.recentProgress):
-            time.sleep(0.2)
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    return J.read_monitor_output(spark, out)
-
-
 def live_vs_finished_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose basic live-monitor outcomes differ from the finished-log reconciliation:
     where the watermark fired a timer before a later row of the order arrived."""
@@ -268,9 +229,9 @@ def live_vs_finished_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_order_lines(spark: SparkSession, landing: str, out_dir: str, checkpoint: str):
     """Restartable parse of a landing folder of feed lines: one exactly-once file sink
     writes typed events under ``valid=true`` and malformed lines under ``valid=false``.
-    Replayed lines are dropped under an arrival-time watermark. Returns the started query."""
+    Replayed lines are dropped. Returns the started query."""
     from tillwatch.operators.feedparse import split_line
-    lines = J.drop_replays(J.read_landing(spark, landing, S.ORDER_FEED_LINES), "line_no", "arrived_at")
+    lines = J.drop_replays(J.read_landing(spark, landing, S.ORDER_FEED_LINES), "line_no")
     df = split_line(lines).select(
         "line_no", "value", "reason",
         F.col("_order_id").alias("order_id"), F.col("_event_type").alias("event_type"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.schemas import CHANNEL_LABELS
+from tillwatch.schemas import CHANNEL_LABELS, ORDER_RESULT
 
 
 def label_column():
@@ -36,7 +36,7 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
 
 def read_labelled(spark, path: str) -> DataFrame:
     """Read back outcomes written by :func:`write_labelled` (the label column dropped)."""
-    return spark.read.parquet(path).drop("label")
+    return spark.read.schema(ORDER_RESULT).parquet(path).drop("label")
 
 
 def sub(path: str, name: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
+from tillwatch.functions.arith import wrap_affine
 from tillwatch.operators.feedparse import split_line
 from tillwatch.session import ROCKSDB_PROVIDER
 from tillwatch.sources.sinks import label_column
@@ -19,6 +20,10 @@ from tillwatch.sources.tables import bounded_broadcast
 from tillwatch.streaming.monitor import OUTPUT_SCHEMA, OrderMonitorProcessor
 
 
+# The latest and, negated, the earliest event time that a timestamp column is given.
+MAX_SECONDS = 9_200_000_000_000
+
+
 def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB, so large per-order state spills to local disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -39,8 +44,8 @@ def ingest_watermarks(events: DataFrame, lag_ms: int) -> DataFrame:
     per = per.withColumn("m", F.max("bm").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     per = per.withColumn("pm", F.lag("m").over(w))
     return per.select("batch_no",
-                      (F.col("pm") * 1000 - F.lit(lag_ms)).alias("w_before"),
-                      (F.col("m") * 1000 - F.lit(lag_ms)).alias("w_after"))
+                      (wrap_affine(F.col("pm"), 0, 1000) - F.lit(lag_ms)).alias("w_before"),
+                      (wrap_affine(F.col("m"), 0, 1000) - F.lit(lag_ms)).alias("w_after"))
 
 
 def with_bounded_disorder(events: DataFrame, delay_ms: int) -> DataFrame:
@@ -50,7 +55,9 @@ def with_bounded_disorder(events: DataFrame, delay_ms: int) -> DataFrame:
     away: Spark still advances the watermark (and fires event-time timers) from it,
     but no later operator filters rows against it.
     """
-    return (events.withColumn("_event_ts", F.timestamp_seconds("event_time"))
+    # Timestamps end near 9.2e12 seconds; event times can be any 64-bit number.
+    seconds = F.least(F.greatest("event_time", F.lit(-MAX_SECONDS)), F.lit(MAX_SECONDS))
+    return (events.withColumn("_event_ts", F.timestamp_seconds(seconds))
                   .withWatermark("_event_ts", f"{delay_ms} milliseconds")
                   .drop("_event_ts"))
 
@@ -120,16 +127,13 @@ def start_append(df: DataFrame, out_dir: str, checkpoint: str, partition_by=None
     return w.trigger(availableNow=True).start(out_dir)
 
 
-def drop_replays(stream: DataFrame, key: str, arrival: str, delay: str = "1 second") -> DataFrame:
-    """Drop replayed copies of a delivered row from an arrival-ordered stream.
+def drop_replays(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one copy of each delivered row, however late another copy or a new row arrives.
 
-    Copies are identical rows, arrival time included. The arrival-time watermark
-    keeps only a short window of keys in state: a copy inside the window is a
-    duplicate key, and a copy behind it is older than the watermark and is
-    dropped as late. New rows always arrive at or after everything before them,
-    so none is lost. State stays bounded by the rows of about ``delay``.
+    The state holds every key seen, in RocksDB on local disk; a time limit on it would
+    lose new rows from a producer whose clock is behind.
     """
-    return stream.withWatermark(arrival, delay).dropDuplicates([key, arrival])
+    return stream.dropDuplicates([key])
 
 
 def tumbling_counts(events: DataFrame, width: str = "5 minutes") -> DataFrame:
@@ -159,30 +163,13 @@ def start_complete(df: DataFrame, out_dir: str, checkpoint: str):
 def late_against_watermark(events: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Rows at or behind the watermark left by the previous ingest batch."""
     df = events.join(bounded_broadcast(watermarks), "batch_no", "left")
-    late = F.col("w_before").isNotNull() & (F.col("event_time") * 1000 <= F.col("w_before"))
+    late = F.col("w_before").isNotNull() & (wrap_affine(F.col("event_time"), 0, 1000) <= F.col("w_before"))
     return df.where(late).select(
         "seq", "order_id", "batch_no", "event_time",
         F.col("w_before").alias("watermark_ms"),
-        (F.col("w_before") - F.col("event_time") * 1000).alias("behind_ms"))
+        (F.col("w_before") - wrap_affine(F.col("event_time"), 0, 1000)).alias("behind_ms"))
 
 
 def route_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split monitor outcomes into the main channel (successes) and the side channel."""
     return outcomes.where(F.col("channel") == "main"), outcomes.where(F.col("channel") != "main")
-
-
-def routed_writer(main_path: str, side_path: str):
-    """foreachBatch writer that computes a micro-batch once and writes both channels.
-
-    Each batch goes to ``batch_id=<n>`` under both paths with overwrite, so a
-    replayed micro-batch rewrites its own folder instead of adding a second copy.
-    """
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            main, side = route_outcomes(df)
-            main.write.mode("overwrite").parquet(f"{main_path}/batch_id={batch_id}")
-            side.write.mode("overwrite").parquet(f"{side_path}/batch_id={batch_id}")
-        finally:
-            df.unpersist()
-    return write
