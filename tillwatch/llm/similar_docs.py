@@ -245,8 +245,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     possible = (distinct_sets.join(alone, "set", "left")
                              .where(F.coalesce("alone", F.lit(0)) <= _may_differ(F.col("n"), percent)).select("id", "set"))
     wanted = texts.alias("t").join(possible.alias("p"), F.col("t.id").eqNullSafe(F.col("p.id"))).select("t.text", "p.set")
-    sets = saved(wanted.mapInPandas(_full_sets(words), "set long, shingles array<long>, sketch array<long>").dropDuplicates(["set"]),
-                 "shingle-sets")
+    full = wanted.mapInPandas(_full_sets(words), "set long, shingles array<long>, sketch array<long>")
+    # A set comes from the rows of one id, so only repeated ids can give it twice.
+    if described.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").limit(1).count():
+        full = full.dropDuplicates(["set"])
+    sets = saved(full, "shingle-sets")
 
     groups = connected_components(_links(sets, percent), "a", "b")
     member = (described.join(groups.withColumnRenamed("node", "set"), "set", "left")
