@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from statemachine import monitor as per_batch
+from test_sources import SAMPLE
 from tillwatch import schemas as S
 from tillwatch.plans import streams
 from tillwatch.session import scratch_path, ship_library
 from tillwatch.streaming import jobs as J
-from tillwatch.streaming.replay import stage_ranges
+from tillwatch.streaming.textfeed import monitor_text_lines
 
 BASE = 1558430000
 
@@ -25,11 +26,11 @@ def run_stream(spark, rows, profile):
     last_b = max(r[4] for r in rows)
     rows = rows + [(-1, 10**9, "tick", 9_000_000_000_000, last_b + 1)]
     df = spark.createDataFrame([(s, o, t, "", e, None, b) for o, s, t, e, b in rows], S.ORDER_EVENTS)
-    n_batches = len({r[4] for r in rows})
-    stage_ranges(df, "batch_no", landing, n_batches)
+    for batch in sorted({r[4] for r in rows}):
+        df.where(F.col("batch_no") == batch).coalesce(1).write.mode("append").parquet(landing)
     static = spark.read.schema(S.ORDER_EVENTS).parquet(landing)
     marks = J.ingest_watermarks(static, prof.watermark_lag_ms)
-    q = J.start_monitor(J.monitor_events(J.read_landing(spark, landing, S.ORDER_EVENTS), prof, marks), out, ckpt, prof)
+    q = J.start_monitor(J.monitor_events(J.read_landing(spark, landing, S.ORDER_EVENTS, 1), prof, marks), out, ckpt, prof)
     J.run_to_end(q)
     return sorted((r.order_id, r.status) for r in J.read_monitor_output(spark, out).collect())
 
@@ -80,3 +81,28 @@ def test_state_after_batch(spark, sf0001):
     got = {r.order_id: (r.paid, r.timer_ms, list(r.pending))
            for r in streams.monitor_state_after_batch(spark, sf0001, int(last)).collect()}
     assert got == expected
+
+
+def test_text_files_to_live_outcomes(spark):
+    """The sample log as a text file; a later file moves the watermark past every timer."""
+    run = scratch_path(spark, "text-monitor")
+    folder = os.path.join(run, "lines")
+    os.makedirs(folder)
+
+    def outcomes(name, text):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        return sorted((r.order_id, r.status) for r in monitor_text_lines(spark, folder, os.path.join(run, "out")).collect())
+
+    paid = [(34729, "paid"), (34731, "paid"), (34732, "paid_late"), (34733, "paid")]
+    assert set(paid) <= set(outcomes("a.txt", SAMPLE))
+    unpaid = [(34730, "unpaid"), (34734, "unpaid"), (34734, "unpaid")]
+    assert outcomes("b.txt", "-1,tick,,9000000000000\n") == sorted(paid + unpaid)
+
+
+def test_text_without_outcomes(spark):
+    run = scratch_path(spark, "text-monitor")
+    os.makedirs(os.path.join(run, "lines"))
+    with open(os.path.join(run, "lines", "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("1,modify,,1558430842\nnot a feed line\n")
+    assert monitor_text_lines(spark, os.path.join(run, "lines"), os.path.join(run, "out")).collect() == []

@@ -63,15 +63,14 @@ def test_order_lines_stream_restarts_and_matches_batch(spark, sf0001):
     from tillwatch.operators.feedparse import parse_order_lines
     from tillwatch.plans.streams import stream_order_lines
     from tillwatch.streaming.jobs import run_to_end
-    from tillwatch.streaming.replay import stage_ranges
 
     lines = spark.read.parquet(os.path.join(sf0001, "order_feed_lines.parquet"))
     run = scratch_path(spark, "lines-stream")
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
     mid = lines.approxQuantile("batch_no", [0.5], 0.0)[0]
-    stage_ranges(lines.where(F.col("batch_no") <= mid), "batch_no", landing, 2)
+    lines.where(F.col("batch_no") <= mid).write.mode("append").parquet(landing)
     run_to_end(stream_order_lines(spark, landing, out, ckpt))
-    stage_ranges(lines.where(F.col("batch_no") > mid), "batch_no", landing, 2)
+    lines.where(F.col("batch_no") > mid).write.mode("append").parquet(landing)
     run_to_end(stream_order_lines(spark, landing, out, ckpt))
     got = spark.read.parquet(out).where(F.col("valid").cast("string") == "true").select("line_no", "order_id", "event_type", "tx_id", "event_time")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, parse_order_lines(lines).collect()))

@@ -29,20 +29,24 @@ def distinct_seq(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def first_create_and_pay(events: DataFrame, with_tx: bool = False) -> DataFrame:
+def first_create_and_pay(events: DataFrame, with_tx: bool = False, with_counts: bool = False) -> DataFrame:
     """Per order: seq and event_time of its first create (``c_seq``, ``c_time``) and first
-    pay (``p_seq``, ``p_time``) by seq, and the counts of distinct create and pay rows.
+    pay (``p_seq``, ``p_time``) by seq.
 
     With ``with_tx`` it also carries ``p_tx``, the first pay's tx_id; a string value
-    makes Spark aggregate by sorting, so it is only taken when asked for.
+    makes Spark aggregate by sorting, so it is only taken when asked for. With
+    ``with_counts`` it carries ``creates`` and ``pays``, which count copies of a row once
+    and so cost a shuffle of all rows; the firsts are the same with copies as without.
     """
     cols = ["seq", "order_id", "event_type", "event_time"] + (["tx_id"] if with_tx else [])
-    rows = distinct_seq(lifecycle_rows(events).select(*cols))
+    rows = lifecycle_rows(events).select(*cols)
     is_c = F.col("event_type") == "create"
     c_key, p_key = F.when(is_c, F.col("seq")), F.when(~is_c, F.col("seq"))
     aggs = [F.min(c_key).alias("c_seq"), F.min_by("event_time", c_key).alias("c_time"),
-            F.min(p_key).alias("p_seq"), F.min_by("event_time", p_key).alias("p_time"),
-            F.sum(is_c.cast("long")).alias("creates"), F.sum((~is_c).cast("long")).alias("pays")]
+            F.min(p_key).alias("p_seq"), F.min_by("event_time", p_key).alias("p_time")]
+    if with_counts:
+        rows = distinct_seq(rows)
+        aggs += [F.sum(is_c.cast("long")).alias("creates"), F.sum((~is_c).cast("long")).alias("pays")]
     if with_tx:
         aggs.append(F.min_by("tx_id", p_key).alias("p_tx"))
     return rows.groupBy("order_id").agg(*aggs)
@@ -65,8 +69,9 @@ def match_group(timeout_s: int = S.PAYMENT_TIMEOUT_S) -> Column:
              .when(has_p, PAY_WITHOUT_ORDER))
 
 
-def classified_orders(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S, with_tx: bool = False) -> DataFrame:
-    return first_create_and_pay(events, with_tx).withColumn("grp", match_group(timeout_s))
+def classified_orders(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S, with_tx: bool = False,
+                      with_counts: bool = False) -> DataFrame:
+    return first_create_and_pay(events, with_tx, with_counts).withColumn("grp", match_group(timeout_s))
 
 
 def _paid_columns(df: DataFrame, extra=()) -> DataFrame:
@@ -100,7 +105,7 @@ def paid_orders(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> Data
 
 def orders_unpaid(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
     """Created and never paid, with the payment deadline (epoch seconds)."""
-    return classified_orders(events, timeout_s).where(F.col("grp") == UNPAID).select(
+    return classified_orders(events, timeout_s, with_counts=True).where(F.col("grp") == UNPAID).select(
         "order_id",
         F.col("c_time").alias("create_time"),
         (F.col("c_time") + F.lit(timeout_s)).alias("deadline"),
@@ -109,7 +114,7 @@ def orders_unpaid(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> Da
 
 def payments_without_order(events: DataFrame) -> DataFrame:
     """Paid and never created."""
-    return classified_orders(events, with_tx=True).where(F.col("grp") == PAY_WITHOUT_ORDER).select(
+    return classified_orders(events, with_tx=True, with_counts=True).where(F.col("grp") == PAY_WITHOUT_ORDER).select(
         "order_id",
         F.col("p_time").alias("pay_time"),
         F.col("p_tx").alias("tx_id"),
@@ -130,7 +135,8 @@ def orders_overdue_as_of(events: DataFrame, as_of_epoch_s: int,
                          timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
     """Orders that, from the rows arrived by ``as_of``, are created, unpaid and past their deadline."""
     known = events.where(F.col("arrived_at") <= F.timestamp_seconds(F.lit(as_of_epoch_s)))
-    unpaid = orders_unpaid(known, timeout_s)
-    return unpaid.where(F.col("deadline") <= F.lit(as_of_epoch_s)).select(
+    unpaid = classified_orders(known, timeout_s).where(F.col("grp") == UNPAID)
+    due = unpaid.select("order_id", F.col("c_time").alias("create_time"), (F.col("c_time") + timeout_s).alias("deadline"))
+    return due.where(F.col("deadline") <= F.lit(as_of_epoch_s)).select(
         "order_id", "create_time", "deadline",
         (F.lit(as_of_epoch_s) - F.col("deadline")).alias("overdue_s"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,23 +123,20 @@ def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: Data
 def outcome_diff(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
     """Orders whose outcome multisets differ between two ``(order_id, status)`` frames.
 
-    Outcomes are compared as (order, status) counts; only differing orders are
-    expanded into status arrays sorted by code point, built from the counts.
+    One aggregation counts each order's outcomes by status on both sides; only differing
+    orders are expanded into status arrays, sorted by code point.
     """
-    def counts(df, col):
-        return df.groupBy("order_id", "status").agg(F.count(F.lit(1)).alias(col))
-    both = counts(a, "na").join(counts(b, "nb"), ["order_id", "status"], "full_outer")
-    both = both.select("order_id", "status", F.coalesce("na", F.lit(0)).alias("na"),
-                       F.coalesce("nb", F.lit(0)).alias("nb"))
-    per = both.groupBy("order_id").agg(
-        F.max((F.col("na") != F.col("nb")).cast("int")).alias("differs"),
-        F.collect_list(F.struct("status", "na", "nb")).alias("sc"))
-    per = per.where(F.col("differs") == 1)
-    sc = F.array_sort(F.col("sc"))
-
-    def expand(n):
-        return F.flatten(F.transform(sc, lambda x: F.array_repeat(x["status"], x[n].cast("int"))))
-    return per.select("order_id", expand("na").alias(name_a), expand("nb").alias(name_b))
+    statuses = sorted([S.PAID, S.PAID_LATE, S.PAID_CREATE_DELAYED, S.UNPAID, S.PAY_WITHOUT_CREATE])
+    both = (a.select("order_id", "status", F.lit("a").alias("side"))
+             .union(b.select("order_id", "status", F.lit("b").alias("side"))))
+    per = both.groupBy("order_id").agg(*[
+        F.count(F.when((F.col("side") == side) & (F.col("status") == status), 1)).alias(f"{side}_{status}")
+        for side in "ab" for status in statuses])
+
+    def expand(side):
+        return F.concat(*[F.array_repeat(F.lit(status), F.col(f"{side}_{status}").cast("int")) for status in statuses])
+    differs = reduce(or_, [F.col(f"a_{status}") != F.col(f"b_{status}") for status in statuses])
+    return per.where(differs).select("order_id", expand("a").alias(name_a), expand("b").alias(name_b))
 
 
 def profile_diff(events: DataFrame, **kw) -> DataFrame:

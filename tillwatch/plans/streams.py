@@ -1,9 +1,9 @@
 """Streaming jobs run over the finished tables.
 
 Each job serves its table as a landing folder of parquet files in ingest-batch
-order and runs the streaming query in two legs with one checkpoint: the first
-half of the batches, a stop, then the rest. The result is what the job's sink
-holds afterwards, so every run also exercises a restart from the checkpoint.
+order and runs the streaming query in two legs or more with one checkpoint, with a
+stop after each. The result is what the job's sink holds afterwards, so every run
+also exercises a restart from the checkpoint.
 """
 
 from __future__ import annotations
@@ -14,23 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
-from tillwatch.session import configure, scratch_path, ship_library
+from tillwatch.session import configure, saved, scratch_path, ship_library
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming import jobs as J
-from tillwatch.streaming.replay import FAR_FUTURE_S, append_rows, stage_ranges
+from tillwatch.streaming.replay import FAR_FUTURE_S, replay
 
-# Rows per landed file when a finished table is replayed; each file is one micro-batch,
-# which bounds what a stateful operator holds for one key in one batch.
-ROWS_PER_FILE = 2_000_000
-MIN_FILES_PER_LEG = 4
-
-
-def _split_point(df: DataFrame, order) -> int:
-    q = df.select(order.alias("_o")).approxQuantile("_o", [0.5], 0.001)
-    return int(q[0]) if q else 0
-
-
-def _closing_row(df: DataFrame, seq_col: str, schema) -> tuple:
+def _closing_row(spark: SparkSession, df: DataFrame, seq_col: str, schema) -> DataFrame:
     """A row of an ignored type far in the future: its watermark fires every pending timer."""
     st = df.agg(F.max(seq_col).alias("s"), F.max("batch_no").alias("b"), F.max("arrived_at").alias("a")).first()
     values = {seq_col: (st["s"] or 0) + 1, "batch_no": (st["b"] or 0) + 1, "arrived_at": st["a"]}
@@ -38,26 +27,16 @@ def _closing_row(df: DataFrame, seq_col: str, schema) -> tuple:
         values.update(order_id=-1, event_type="tick", tx_id="", event_time=FAR_FUTURE_S)
     else:
         values.update(value=f"-1,tick,,{FAR_FUTURE_S}", source="end-of-input")
-    return tuple(values.get(f.name) for f in schema.fields)
-
-
-def _run_legs(spark: SparkSession, table: DataFrame, landing: str, seq_col: str, schema, start,
-              close: bool = True, after_leg=None, order=None) -> None:
-    """Stage the first half of the batches, run, then stage the rest (and, with ``close``,
-    a closing row) and run again from the same checkpoint."""
-    order = F.col("batch_no") if order is None else order
-    mid = _split_point(table, order)
-    files = max(MIN_FILES_PER_LEG, -(-table.count() // (2 * ROWS_PER_FILE)))
-    stage_ranges(table.where(order <= mid), order, landing, files)
-    J.run_to_end(start())
-    if after_leg:
-        after_leg()
-    stage_ranges(table.where(order > mid), order, landing, files)
-    if close:
-        append_rows(spark, [_closing_row(table, seq_col, schema)], schema, landing)
-    J.run_to_end(start())
-    if after_leg:
-        after_leg()
+    return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+
+
+def _run_legs(table: DataFrame, landing: str, start, closing: DataFrame | None = None, after_leg=None) -> None:
+    """Replay ``table`` by ingest batch; ``start`` starts the stream, each time from the same checkpoint."""
+    def run_leg():
+        J.run_to_end(start())
+        if after_leg:
+            after_leg()
+    replay(table, F.col("batch_no"), landing, run_leg, closing)
 
 
 def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_batch: int | None = None,
@@ -68,29 +47,21 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
     prof = S.get_profile(profile)
     name = "order_feed_lines" if feed else "order_events"
     schema = S.ORDER_FEED_LINES if feed else S.ORDER_EVENTS
-    seq_col = "line_no" if feed else "seq"
     table = read_table(spark, base_dir, name)
     if max_batch is not None:
         table = table.where(F.col("batch_no") <= max_batch)
     run = run or scratch_path(spark, f"monitor-{name}-{prof.name}")
     landing, out, ckpt, qckpt, qout = (os.path.join(run, n) for n in
                                        ("landing", "out", "ckpt", "quarantine-ckpt", "quarantine"))
+    closing = _closing_row(spark, table, "line_no" if feed else "seq", schema) if max_batch is None else None
+    typed = J.parsed_feed_events if feed else lambda rows: rows
+    marks = saved(J.ingest_watermarks(typed(table), prof.watermark_lag_ms), "watermarks")
 
     def start():
-        src = J.read_landing(spark, landing, schema)
-        if feed:
-            events = J.parsed_feed_events(src)
-            static_events = J.parsed_feed_events(spark.read.schema(schema).parquet(landing))
-        else:
-            events = src
-            static_events = spark.read.schema(schema).parquet(landing)
-        # Watermark before and after every ingest batch, from the rows landed so far;
-        # one row per batch, materialised once per leg.
-        marks = J.ingest_watermarks(static_events, prof.watermark_lag_ms).checkpoint()
+        events = typed(J.read_landing(spark, landing, schema))
         return J.start_monitor(J.monitor_events(events, prof, marks), out, ckpt, prof)
 
-    _run_legs(spark, table, landing, seq_col, schema, start, close=max_batch is None,
-              after_leg=after_leg)
+    _run_legs(table, landing, start, closing, after_leg)
     if feed:
         bad = J.quarantine_lines(J.drop_replays(J.read_landing(spark, landing, schema), "line_no"))
         J.run_to_end(J.start_append(bad, qout, qckpt))
@@ -168,7 +139,7 @@ def order_log_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         rows = rows.withColumn("arrival_date", utc_date(F.col("arrived_at")))
         return J.start_append(rows, out, ckpt, partition_by="arrival_date")
 
-    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    _run_legs(table, landing, start)
     return spark.read.parquet(out).select(*S.ORDER_EVENTS.fieldNames())
 
 
@@ -181,7 +152,7 @@ def event_counts_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFram
         rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
         return J.start_complete(J.tumbling_counts(rows), out, ckpt)
 
-    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    _run_legs(table, landing, start)
     return spark.read.parquet(out)
 
 
@@ -189,14 +160,13 @@ def late_rows_quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame
     """Rows arriving behind the basic monitor's watermark, diverted to a late-data table."""
     run, table = _replay(spark, base_dir, "late-rows")
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+    marks = saved(J.ingest_watermarks(table, S.BASIC.watermark_lag_ms), "watermarks")
 
     def start():
         rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
-        marks = J.ingest_watermarks(spark.read.schema(S.ORDER_EVENTS).parquet(landing),
-                                    S.BASIC.watermark_lag_ms).checkpoint()
         return J.start_append(J.late_against_watermark(rows, marks), out, ckpt)
 
-    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    _run_legs(table, landing, start)
     return spark.read.parquet(out)
 
 
@@ -212,7 +182,7 @@ def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
             .transformWithState(PaidOnTimeProcessor(), PAID_ON_TIME_SCHEMA, "Append", "None")
         return J.start_append(matched, out, ckpt)
 
-    _run_legs(spark, table, landing, "seq", S.ORDER_EVENTS, start, close=False)
+    _run_legs(table, landing, start)
     return spark.read.parquet(out)
 
 

@@ -1,11 +1,10 @@
-"""Reading the input tables and joining small dimension tables safely."""
+"""Reading the input tables."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 
@@ -27,13 +26,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in FIXED_SCHEMAS:
         reader = reader.schema(FIXED_SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unchanged and the join shuffles.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-

@@ -16,7 +16,6 @@ from tillwatch.functions.arith import wrap_affine
 from tillwatch.operators.feedparse import split_line
 from tillwatch.session import ROCKSDB_PROVIDER
 from tillwatch.sources.sinks import label_column
-from tillwatch.sources.tables import bounded_broadcast
 from tillwatch.streaming.monitor import OUTPUT_SCHEMA, OrderMonitorProcessor
 
 
@@ -29,8 +28,11 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def read_landing(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
+def read_landing(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def ingest_watermarks(events: DataFrame, lag_ms: int) -> DataFrame:
@@ -71,7 +73,7 @@ def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | N
     prof = S.get_profile(profile)
     ev = events.select("seq", "order_id", "event_type", "event_time", "batch_no")
     if watermarks is not None:
-        ev = ev.join(bounded_broadcast(watermarks), "batch_no", "left")
+        ev = ev.join(watermarks, "batch_no", "left")
     ev = with_bounded_disorder(ev, prof.watermark_lag_ms)
     return ev.groupBy("order_id").transformWithState(
         OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime")
@@ -106,11 +108,7 @@ def start_monitor(outcomes: DataFrame, out_dir: str, checkpoint: str, profile="b
 
 
 def read_monitor_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(out_dir)
-    cols = S.RESULT_COLUMNS
-    if "channel" not in df.columns or "label" in df.columns:
-        df = df.drop("label")
-    return df.select(*cols)
+    return spark.read.schema(S.ORDER_RESULT).parquet(out_dir).select(*S.RESULT_COLUMNS)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -162,7 +160,7 @@ def start_complete(df: DataFrame, out_dir: str, checkpoint: str):
 
 def late_against_watermark(events: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Rows at or behind the watermark left by the previous ingest batch."""
-    df = events.join(bounded_broadcast(watermarks), "batch_no", "left")
+    df = events.join(watermarks, "batch_no", "left")
     late = F.col("w_before").isNotNull() & (wrap_affine(F.col("event_time"), 0, 1000) <= F.col("w_before"))
     return df.where(late).select(
         "seq", "order_id", "batch_no", "event_time",

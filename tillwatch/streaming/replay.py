@@ -1,49 +1,47 @@
 """Serving a finished table as a file stream, in ingest-batch order.
 
-A landing folder of parquet files is the stream source: Spark's file source
-takes files in modification-time order, ``maxFilesPerTrigger`` at a time. To
-replay a finished table through a streaming job, it is written to such a
-folder as consecutive ranges of its ordering column, one append per range, so
-each file holds whole ingest batches and files appear in batch order.
+The table lands in legs: consecutive ranges of its ordering column, each appended to the
+folder that the stream reads, by as many tasks as the range needs. The stream takes in a leg
+as one micro-batch, in which the order of files does not matter, and stops. The next leg
+resumes it from its checkpoint.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Event time of the closing row that moves the watermark past every timer.
 FAR_FUTURE_S = 9_000_000_000_000
+# Rows of a leg, which bounds what a stateful operator is handed for one key at a time.
+ROWS_PER_LEG = 20_000_000
+# At least one restart from the checkpoint is part of every replay.
+MIN_LEGS = 2
 
 
-def stage_ranges(df: DataFrame, order, out_dir: str, n_files: int = 8) -> list[tuple]:
-    """Append ``df`` to ``out_dir`` as ``n_files`` files of consecutive ranges of ``order``
-    (a numeric column or expression).
+def consecutive_ranges(df: DataFrame, order: Column, n: int) -> list[Column]:
+    """Conditions that cut ``df`` into up to ``n`` ranges of about equal size; rows without a place come first."""
+    quantiles = df.select(order.alias("o")).approxQuantile("o", [i / n for i in range(1, n)], 0.001)
+    cuts = sorted({math.floor(q) for q in quantiles})
+    if not cuts:
+        return [F.lit(True)]
+    return [order.isNull() | (order <= cuts[0]),
+            *[(order > low) & (order <= high) for low, high in zip(cuts, cuts[1:])],
+            order > cuts[-1]]
 
-    Range bounds come from ``approxQuantile`` (a handful of values to the driver);
-    each range is its own append, so the file source sees them in order.
+
+def replay(table: DataFrame, order: Column, landing: str, run_leg: Callable[[], None],
+           closing: DataFrame | None = None) -> None:
+    """Land ``table`` leg by leg and call ``run_leg`` after each; ``closing`` rows join the last leg.
+
+    The range conditions reach the Parquet scan, so a leg of a table in arrival order reads only its own row groups.
     """
-    probs = [i / n_files for i in range(1, n_files)]
-    key = F.col(order) if isinstance(order, str) else order
-    qs = df.select(key.alias("_o")).approxQuantile("_o", probs, 0.001) if probs else []
-    cuts = sorted(set(int(math.floor(x)) for x in qs))
-    bounds, lo = [], None
-    for c in cuts + [None]:
-        bounds.append((lo, c))
-        lo = c
-    for lo, hi in bounds:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (key > F.lit(lo))
-        if hi is not None:
-            cond = cond & (key <= F.lit(hi))
-        df.where(cond).coalesce(1).write.mode("append").parquet(out_dir)
-    return bounds
-
-
-def append_rows(spark, rows: list[tuple], schema: T.StructType, out_dir: str) -> None:
-    """Append a few rows (such as a closing row) to a landing folder as one more file."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(out_dir)
+    legs = consecutive_ranges(table, order, max(MIN_LEGS, -(-table.count() // ROWS_PER_LEG)))
+    for leg in legs:
+        table.where(leg).write.mode("append").parquet(landing)
+        if closing is not None and leg is legs[-1]:
+            closing.write.mode("append").parquet(landing)
+        run_leg()
