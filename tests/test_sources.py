@@ -74,3 +74,11 @@ def test_order_lines_stream_restarts_and_matches_batch(spark, sf0001):
     run_to_end(stream_order_lines(spark, landing, out, ckpt))
     got = spark.read.parquet(out).where(F.col("valid").cast("string") == "true").select("line_no", "order_id", "event_type", "tx_id", "event_time")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, parse_order_lines(lines).collect()))
+
+
+def test_only_a_line_feed_ends_a_line(spark):
+    # Text made up for this test.
+    path = write_lines(spark, "")
+    with open(os.path.join(path, "part-0.txt"), "wb") as fh:
+        fh.write(b"a\rb\nc\r\nd\r\r\n\n")
+    assert sorted(r.value for r in ingest_lines(spark, path).collect()) == ["", "a\rb", "c", "d\r"]

@@ -120,6 +120,56 @@ def unpaid_rate_by_store(events: DataFrame, order_times: DataFrame, stores: Data
     return out.withColumn("unpaid_rate", F.col("unpaid") / F.col("created"))
 
 
+def unpaid_orders_by_zone_hour(events: DataFrame, order_times: DataFrame, stores: DataFrame,
+                               timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
+    """Unpaid orders by their store's time zone and the local hour of the first create. Orders
+    without a known store are counted together under NULL."""
+    order_store = order_times.groupBy("order_id").agg(F.min_by("store_id", "rec_id").alias("store_id"))
+    unpaid = M.classified_orders(events, timeout_s).where(F.col("grp") == M.UNPAID).select("order_id", "c_time")
+    df = (unpaid.join(order_store, "order_id", "left")
+                .join(stores.select("store_id", "zone"), "store_id", "left"))
+    hour = F.hour(F.convert_timezone(F.lit("UTC"), "zone", F.timestamp_seconds("c_time").cast("timestamp_ntz")))
+    return df.groupBy("zone", hour.alias("hour")).agg(F.count(F.lit(1)).alias("unpaid"))
+
+
+def refunds_due(events: DataFrame, timeout_s: int = S.PAYMENT_TIMEOUT_S) -> DataFrame:
+    """Orders with more payments than refunds and the one payment that the shop may keep.
+
+    Pays of an order that share a transaction id are one payment; a pay without an id is one of
+    its own. A payment may be kept if the order exists and was not paid late.
+    """
+    rows = distinct_seq(events.where(F.col("event_type").isin("create", "pay", "refund"))
+                              .select("seq", "order_id", "event_type", "event_time", "tx_id"))
+    is_p, is_c = F.col("event_type") == "pay", F.col("event_type") == "create"
+    c_key, p_key = F.when(is_c, F.col("seq")), F.when(is_p, F.col("seq"))
+    tx = F.when(is_p & (F.col("tx_id") != ""), F.col("tx_id"))
+    # First by transaction, so that an order's payments are never gathered in one row.
+    per_tx = rows.groupBy("order_id", tx.alias("tx")).agg(
+        F.count(F.when(is_p, 1)).alias("pays"), F.count(F.when(F.col("event_type") == "refund", 1)).alias("refunds"),
+        F.min(c_key).alias("c_seq"), F.min_by("event_time", c_key).alias("c_time"),
+        F.min(p_key).alias("p_seq"), F.min_by("event_time", p_key).alias("p_time"))
+    per = per_tx.groupBy("order_id").agg(
+        F.sum(F.when(F.col("tx").isNull(), F.col("pays")).otherwise(1)).alias("payments"),
+        F.sum("refunds").alias("refunds"),
+        F.min_by("c_time", "c_seq").alias("c_time"), F.min("c_seq").alias("c_seq"),
+        F.min_by("p_time", "p_seq").alias("p_time"), F.min("p_seq").alias("p_seq"))
+    per = per.withColumn("grp", M.match_group(timeout_s))
+    kept = F.when(F.col("grp").isin(M.PAID_ON_TIME, M.PAY_BEFORE_ORDER), 1).otherwise(0)
+    return per.select("order_id", "grp", "payments", "refunds",
+                      (F.col("payments") - F.col("refunds") - kept).alias("due")).where("due > 0")
+
+
+def outcomes_by_source(outcomes: DataFrame, carried: DataFrame) -> DataFrame:
+    """Per source and status: the orders the source carried, those that received the status, and
+    how often. ``carried`` holds each pair ``source, order_id`` once; an order counts in full at
+    every source that carried it."""
+    per_order = outcomes.groupBy("order_id", "status").agg(F.count(F.lit(1)).alias("n"))
+    found = carried.join(per_order, "order_id").groupBy("source", "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("n").alias("outcomes"))
+    totals = carried.groupBy("source").agg(F.count(F.lit(1)).alias("carried"))
+    return found.join(totals, "source").select("source", "status", "carried", "orders", "outcomes")
+
+
 def outcome_diff(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
     """Orders whose outcome multisets differ between two ``(order_id, status)`` frames.
 

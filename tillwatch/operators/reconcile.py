@@ -52,7 +52,7 @@ def seq_stats(rows: DataFrame, seq: str = "seq") -> tuple:
     return (st["lo"], st["hi"], st["n"]) if st is not None else (None, None, 0)
 
 
-def _chunk_column(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None, stats=None) -> Column:
+def seq_chunk(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None, stats=None) -> Column:
     """Assign each row a seq-range chunk so that no (order, chunk) is large (None: one chunk).
 
     The range is cut into ``ceil(rows / chunk_rows)`` equal-width pieces from one
@@ -110,7 +110,7 @@ def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware
         "order_id", "seq",
         (F.col("event_type") == "pay").alias("is_pay"),
         F.col("event_time").alias("t"))
-    chunk = _chunk_column(acting, chunk_rows, n_chunks, stats)
+    chunk = seq_chunk(acting, chunk_rows, n_chunks, stats)
     single_chunk = chunk is None
     acting = acting.withColumn("chunk", F.lit(0).cast("bigint") if single_chunk else chunk)
 

@@ -12,6 +12,7 @@ from tillwatch.operators import orderlog as L
 from tillwatch.operators import outcomes as O
 from tillwatch.operators import txgroups as G
 from tillwatch.operators.reconcile import reconcile_orders
+from tillwatch.operators.transitions import event_transitions
 from tillwatch.session import configure
 from tillwatch.sources.tables import read_table
 
@@ -142,3 +143,17 @@ def shared_tx_id_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_deadline_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.payment_deadline_sensitivity(_events(spark, base_dir))
+
+
+def order_event_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return event_transitions(_events(spark, base_dir))
+
+
+def refunds_due(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.refunds_due(_events(spark, base_dir))
+
+
+def unpaid_orders_by_store_zone_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = _events(spark, base_dir)
+    return O.unpaid_orders_by_zone_hour(ev, read_table(spark, base_dir, "order_times"),
+                                        read_table(spark, base_dir, "stores"))

@@ -196,6 +196,16 @@ def live_vs_finished_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return outcome_diff(finished, live, "finished_statuses", "live_statuses")
 
 
+def order_outcomes_by_gateway(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live outcomes of the orders whose lines each gateway relayed, to find one that delays pays."""
+    from tillwatch.operators.feedparse import split_line
+    from tillwatch.operators.outcomes import outcomes_by_source
+    live = _monitor(spark, base_dir, "basic", feed=True)
+    lines = split_line(read_table(spark, base_dir, "order_feed_lines"))
+    carried = lines.where(F.col("reason").isNull()).select("source", F.col("_order_id").alias("order_id")).distinct()
+    return outcomes_by_source(live, carried)
+
+
 def stream_order_lines(spark: SparkSession, landing: str, out_dir: str, checkpoint: str):
     """Restartable parse of a landing folder of feed lines: one exactly-once file sink
     writes typed events under ``valid=true`` and malformed lines under ``valid=false``.
