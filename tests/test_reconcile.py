@@ -131,8 +131,8 @@ def test_hot_order_is_split_across_chunks(spark):
     rows = [((0 if i % 3 == 0 else i), i, "create" if i % 2 else "pay", 1_700_000_000 + i) for i in range(n)]
     df = spark.createDataFrame(rows, SCHEMA)
     from pyspark.sql import functions as F
-    from tillwatch.operators.reconcile import _chunk_column
-    chunked = df.withColumn("chunk", _chunk_column(df, 1000, None))
+    from tillwatch.operators.reconcile import seq_chunk
+    chunked = df.withColumn("chunk", seq_chunk(df, 1000, None))
     biggest = chunked.groupBy("order_id", "chunk").count().agg(F.max("count")).first()[0]
     assert biggest <= 1000 // 3 + 2
     # The same outcomes whichever way the log is cut.
