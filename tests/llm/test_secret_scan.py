@@ -38,6 +38,14 @@ def test_spans_equal_a_direct_search(spark, odd_docs):
         assert [r.n_assign, r.n_access, r.n_hex] == [r.spans.count(k) for k in ("assign", "access", "hex")]
 
 
+def test_repeated_rows_keep_their_places(spark):
+    # Made-up credentials.
+    text = "token=abcdef1 and password: qwerty12"
+    docs = spark.createDataFrame([("a", text), ("a", text), ("b", text)], "path string, text string")
+    got = secret_scan.span_digests(secret_scan.scan_versions(docs, scratch_path(spark, "ledger")), "path").collect()
+    assert [r.spans for r in got] == [",".join(_spans(text))] * 3
+
+
 def test_only_unseen_contents_and_rule_versions_are_scanned(spark):
     ledger = scratch_path(spark, "ledger")
     first = spark.createDataFrame([("a", "token=abcdef1"), ("b", "token=abcdef1")], "path string, text string")

@@ -82,6 +82,8 @@ def find_secrets(blobs: DataFrame, rules=RULES) -> DataFrame:
         F.length("col.before").cast("long").alias("gap"),
         _any_rule(rules, lambda r: F.length(F.regexp_extract(F.col("col.found"), r.pattern, r.value_group))
                   >= r.min_chars).alias("long_enough"))
+    # A content given by several rows has each match once; dropped here, since matches are much smaller than texts.
+    each = each.dropDuplicates(["blob", "kind", "pos"])
     upto = Window.partitionBy("blob", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("width")).over(upto)
     return (each.withColumn("end", end).where("long_enough")
