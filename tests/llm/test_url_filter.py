@@ -48,3 +48,11 @@ def test_trees_tell_unseen_urls_apart(spark):
     unseen = U.with_url_parts(spark.createDataFrame(rows[400:], "url string, blocked boolean"))
     got = U.with_blocked_probability(unseen, model).collect()
     assert sum((r.blocked_probability > 0.5) == r.blocked for r in got) >= 0.95 * len(got)
+
+
+def test_every_labelled_suffix_counts(spark):
+    # Made-up hosts: only the suffix tells which are blocked.
+    urls = spark.range(36_000).selectExpr("format_string('http://s%05d.com/%d', id div 3, id % 3) AS url",
+                                          "xxhash64(id div 3) % 2 = 0 AS blocked")
+    got = U.with_blocked_probability(U.with_url_parts(urls), U.train(urls))
+    assert got.where("(blocked_probability > 0.5) != blocked").count() == 0

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import saved
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -39,8 +41,6 @@ class UrlRule:
 RULES = (UrlRule("allow", "org"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "example.org", "/en/1"),
          UrlRule("allow", "com", "/fr/"), UrlRule("block", "com", "/de/"))
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked"]
-# Labelled suffixes that get statistics of their own: the most frequent ones. Others count as unseen.
-MAX_SUFFIXES = 10_000
 
 
 def _lower(text: Column) -> Column:
@@ -95,7 +95,8 @@ class UrlModel:
 
 
 def _vectors(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
-    known = urls.join(F.broadcast(suffixes), "suffix", "left")  # MAX_SUFFIXES rows at most
+    # No broadcast is forced: there can be as many suffixes as URLs, and a plain join can split a frequent one.
+    known = urls.join(suffixes, "suffix", "left")
     known = known.withColumn("suffix_blocked", F.coalesce("suffix_blocked", F.lit(blocked_share)))
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
@@ -111,9 +112,8 @@ def train(labelled: DataFrame, url_col: str = "url", blocked_col: str = "blocked
     total, share = urls.agg(F.count(F.lit(1)), F.avg("label")).first()
     share = share or 0.0
     suffixes = (urls.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked"))
-                    .orderBy(F.desc("n"), "suffix").limit(MAX_SUFFIXES)
                     .select("suffix", ((F.col("blocked") + 10 * share) / (F.col("n") + 10)).alias("suffix_blocked")))
-    suffixes = labelled.sparkSession.createDataFrame(suffixes.collect(), suffixes.schema)
+    suffixes = saved(suffixes, "url-suffixes")
     if share in (0.0, 1.0):
         return UrlModel(None, suffixes, share)
     drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < min(1.0, max_rows / total) * (1 << 20)
