@@ -20,3 +20,11 @@ def test_stages_keep_clean_documents_and_columns(spark, sf0001):
     assert docs.where(F.col("n_chars") != F.length("text")).count() == 0
     packed = stages.pack(spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count() > 100
+
+
+def test_near_copies_with_a_longer_end_go(spark):
+    # Made-up words; 996 of the 1196 runs of five words are in both texts, 83 percent.
+    words = [f"w{i}" for i in range(1200)]
+    rows = [(1, " ".join(words[:1000])), (2, " ".join(words)), (3, " ".join(words[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in stages.keep_one_of_similar(spark, docs, "").collect()} == {1, 3}

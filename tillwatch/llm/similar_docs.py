@@ -8,7 +8,7 @@ smaller ``k`` of the two asks for. No link between different texts is lost.
 
 Three things keep the work in proportion to the corpus. Documents with equal sets are one
 node. A set with too many shingles that no other set has cannot be similar to any, which
-a quarter of the shingles suffices to show. And inside a large family of near copies,
+a sample of the shingles suffices to show. And inside a large family of near copies,
 each set is compared with the family's most central one first; then only pairs that are
 still in different groups are compared.
 
@@ -33,8 +33,6 @@ from tillwatch.session import saved
 
 # The longest prefix extension that is considered.
 MAX_MATCHES = 8
-# One of so many shingles, chosen by hash, is used to find sets that are similar to none.
-SCREEN_ONE_IN = 4
 # 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 8
 
@@ -93,14 +91,20 @@ def _describe(words: int):
     return run
 
 
-def _screened_shingles(words: int):
+def _screen_one_in(percent: int) -> int:
+    """One of so many shingles, chosen by hash, is used to find sets that are similar to none. The sample is
+    well above the share that a similar set can lack, or most sets without a similar one would pass."""
+    return max(1, min(4, 60 // max(1, 100 - percent)))
+
+
+def _screened_shingles(words: int, one_in: int):
     def run(batches):
         hasher = ShingleHasher(words)
         for batch in batches:
             keys, parts = [], []
             for text in batch["text"]:
                 shingles = hasher.shingles(text)
-                part = shingles[shingles % np.uint64(SCREEN_ONE_IN) == 0]
+                part = shingles[shingles % np.uint64(one_in) == 0]
                 if len(part):
                     parts.append(part)
                     keys.append(np.full(len(part), _set_key(shingles)))
@@ -238,7 +242,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_type = texts.schema["id"].dataType.simpleString()
     described = saved(texts.mapInPandas(_describe(words), f"id {id_type}, n long, set long"), "shingle-sets")
 
-    seen = texts.select("text").mapInPandas(_screened_shingles(words), "shingle long, set long")
+    seen = texts.select("text").mapInPandas(_screened_shingles(words, _screen_one_in(percent)), "shingle long, set long")
     alone = (seen.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last"))
                  .where("set = last").groupBy("set").agg(F.count(F.lit(1)).alias("alone")))
     distinct_sets = described.where("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.min("id").alias("id"))

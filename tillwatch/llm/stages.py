@@ -38,9 +38,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays."""
+    """Of each group of near copies, the document with the smallest id stays. Texts are near copies
+    if they share 80 percent of their runs of five words."""
     _prepare(spark)
-    groups = similar_docs.similar_groups(docs)
+    groups = similar_docs.similar_groups(docs, words=5, percent=80)
     others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
