@@ -28,3 +28,9 @@ def test_near_copies_with_a_longer_end_go(spark):
     rows = [(1, " ".join(words[:1000])), (2, " ".join(words)), (3, " ".join(words[::-1]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in stages.keep_one_of_similar(spark, docs, "").collect()} == {1, 3}
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "中文", None), (3, "12 34", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()} == {1, 2}

@@ -22,7 +22,10 @@ def _prepare(spark: SparkSession) -> None:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a recognisable language go: null texts and texts without a letter."""
     _prepare(spark)
-    found = language_id.language_column(spark, jobs.train_languages(docs))
+    model = jobs.train_languages(docs)
+    if not model.languages:  # Without usable labels, only the text can tell.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language_column(spark, model)
     return docs.where(found["lang_pred"] != language_id.UNKNOWN)
 
 
