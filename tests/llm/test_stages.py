@@ -34,3 +34,12 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "plain words", None), (2, "中文", None), (3, "12 34", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_repeated_ids_lose_only_copies(spark):
+    # Made-up words. Id 2 has a copy of the first text and one of its own, and both rows of id 3 are the same.
+    one, two, three = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, one), (2, one + " end"), (2, two), (3, three), (3, three), (None, three), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in stages.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (2, two), (3, three), (None, "no id")], key=str)

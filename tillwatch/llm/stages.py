@@ -42,11 +42,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays. Texts are near copies
-    if they share 80 percent of their runs of five words."""
+    if they share 80 percent of their runs of five words. Rows that repeat an id and text become one;
+    different texts of one id are judged each by itself."""
     _prepare(spark)
-    groups = similar_docs.similar_groups(docs, words=5, percent=80)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = ids.where("rows > 1 or doc_id is null").limit(1).count() > 0
+    key = F.col("doc_id")
+    if repeated:  # The text tells rows of one id apart; null ids come last.
+        key = F.struct(key.isNull().alias("no_id"), key.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    groups = similar_docs.similar_groups(rows.select("key", "row.text"), id_col="key", words=5, percent=80)
+    kept = rows.join(groups.where("component_id != key").select("key"), "key", "left_anti")
+    return (kept.dropDuplicates(["key"]) if repeated else kept).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
