@@ -33,7 +33,7 @@ def _bits(texts, text):
         for order in range(L.ORDER, -2, -1):
             seen = counts.get(tuple(s[i - order:i])) if order >= 0 else None
             if order < 0:
-                share /= L.SYMBOLS
+                share /= 256
             elif seen and s[i] in seen:
                 share *= seen[s[i]] / (seen.total() + len(seen))
                 break
@@ -44,9 +44,14 @@ def _bits(texts, text):
 
 
 def test_code_lengths_equal_a_direct_coder(spark):
-    rows = _rows(1, 6, 12)
+    # Words of random letters beside the syllables: many more contexts than a language of few syllables has.
+    rng = random.Random(7)
+    noise = [(100 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(150)), "aa")
+             for i in range(8)]
+    rows = _rows(1, 6, 12) + noise
     model = L.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    for text in ("kato ot!", "Né én xyz 中", "sol" * 9):
+    assert len(model.contexts[L.ORDER]) > 4000
+    for text in ("kato ot!", noise[0][1], "Né én xyz 中", "sol" * 9):
         got = model.code_lengths(text)
         for i, lang in enumerate(model.languages):
             assert abs(got[i] - _bits([t for _, t, own in rows if own == lang], text)) < 1e-3 * got[i]
@@ -54,7 +59,7 @@ def test_code_lengths_equal_a_direct_coder(spark):
 
 def test_languages_of_unseen_texts(spark, odd_docs):
     schema = "doc_id long, text string, lang string"
-    model = L.train(spark.createDataFrame(_rows(1, 50, 30) + [(1, None, "aa"), (2, "x", None)], schema), max_contexts=50)
+    model = L.train(spark.createDataFrame(_rows(1, 50, 30) + [(1, None, "aa"), (2, "x", None)], schema))
     unseen = spark.createDataFrame(_rows(2, 100, 6), schema)
     got = unseen.select("lang", L.language_column(spark, model).alias("p")).select("lang", "p.*").collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.97 * len(got)

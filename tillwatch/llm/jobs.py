@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import (decontaminate, language_id, line_dedup, packing, quality_rules, secret_scan, sharding,
                            similar_docs, token_counts, url_filter)
-from tillwatch.session import configure, scratch_path, ship_library
+from tillwatch.llm.runtime import prepare
+from tillwatch.session import scratch_path
 from tillwatch.sources.tables import read_table
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    configure(spark)
-    ship_library(spark)
+    prepare(spark)
     return read_table(spark, base_dir, name)
 
 

@@ -16,9 +16,11 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.runtime import id_and_text, map_texts
 from tillwatch.session import saved
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -98,14 +100,15 @@ def repeated_line_filter(texts: DataFrame, min_chars: int) -> tuple[dict[int, by
 
 
 def _suspects(shared_filter, slice_bits: int, min_chars: int):
-    def run(batches):
+    def start():
         twice = {k: np.frombuffer(v, np.uint8) for k, v in shared_filter.value.items()}
-        for batch in batches:
-            ids, digests = [], []
-            for key_id, text in zip(batch["id"], batch["text"]):
+
+        def find(batch):
+            rows, digests = [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 own = {_digest(k) for k in long_keys(text, min_chars) if k}
                 digests += own
-                ids += [key_id] * len(own)
+                rows += [row] * len(own)
             hashes = np.frombuffer(b"".join(d[:8] for d in digests), dtype="<u8")
             parts = hashes % np.uint64(SLICES)
             keep = np.zeros(len(hashes), dtype=bool)
@@ -114,9 +117,9 @@ def _suspects(shared_filter, slice_bits: int, min_chars: int):
                 if int(part) in twice:
                     keep[at] = _known(twice[int(part)], _positions(hashes[at], slice_bits))
             chosen = np.flatnonzero(keep)
-            yield pd.DataFrame({"id": pd.Series([ids[i] for i in chosen], dtype=batch["id"].dtype),
-                                "key": [digests[i] for i in chosen]})
-    return run
+            return [rows[i] for i in chosen], {"key": pa.array([digests[i] for i in chosen], pa.binary())}
+        return find
+    return start
 
 
 def _cut(min_chars: int):
@@ -144,12 +147,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     column to keep beside them.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = id_and_text(docs, id_col, text_col)
     bits, slice_bits = repeated_line_filter(texts.select("text"), min_chars)
     shared_filter = spark.sparkContext.broadcast(bits)
-    id_type = texts.schema["id"].dataType.simpleString()
-    suspects = saved(texts.mapInPandas(_suspects(shared_filter, slice_bits, min_chars), f"id {id_type}, key binary"),
-                     "suspected-lines")
+    suspects = saved(map_texts(texts, _suspects(shared_filter, slice_bits, min_chars), "key binary"), "suspected-lines")
     # Written first: a join of two plain tables can split a line that a large share of the documents holds.
     common = (suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
                       .where(F.col("n") >= min_docs).select("key", "keeper"))

@@ -22,11 +22,13 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillwatch.llm.runtime import id_and_text, map_texts
 from tillwatch.llm.token_counts import tokenizer_text
 from tillwatch.session import saved
 
@@ -53,6 +55,9 @@ def byte_level_encoder(tokenizer_json: str):
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
+PIECE = ("piece", "start", "length", "ids_crc32", "part", "rank")
+
+
 def cut_points(tokens: int, capacity: int) -> list[int]:
     """Where the pieces of a document of ``tokens`` tokens start, and its end."""
     return [0, *range((tokens - 1) % capacity + 1, tokens + 1, capacity)]
@@ -63,26 +68,29 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
     """``id, piece, start, length, ids_crc32`` of every piece, its ``part`` and its ``rank`` among the
     pieces of that length in the part; with ``with_ids`` also the token ids."""
     shared = tokenizer_text(docs.sparkSession, tokenizer_path)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def run(batches):
+    def start():
         encode, seen, part = byte_level_encoder(shared.value), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["id"], batch["text"]):
+
+        def cut(batch):
+            rows, pieces, cut_ids = [], [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.append(encode(text or ""), end_id).astype("<u4")
                 cuts = cut_points(len(ids), capacity)
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    row = (doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, seen[b - a])
-                    rows.append((*row, ids[a:b].astype("int32")) if with_ids else row)
+                    rows.append(row)
+                    pieces.append((piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, seen[b - a]))
                     seen[b - a] += 1
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"id": batch["id"].dtype})
-
-    schema = (f"id {source.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, "
-              "part int, rank long" + ", ids array<int>" * with_ids)
-    names = [field.split()[0] for field in schema.split(", ")]
-    return source.mapInPandas(run, schema)
+                    if with_ids:
+                        cut_ids.append(ids[a:b].astype("int32"))
+            columns = dict(zip(PIECE, np.array(pieces, dtype="int64").reshape(-1, len(PIECE)).T))
+            columns = {name: pa.array(values, pa.int32() if name in ("piece", "part") else pa.int64(), safe=False)
+                       for name, values in columns.items()}
+            return rows, columns | ({"ids": pa.array(cut_ids, pa.list_(pa.int32()))} if with_ids else {})
+        return cut
+
+    schema = ", ".join(f"{name} {'int' if name in ('piece', 'part') else 'long'}" for name in PIECE)
+    return map_texts(id_and_text(docs, id_col, text_col), start, schema + ", ids array<int>" * with_ids)
 
 
 class _Open:

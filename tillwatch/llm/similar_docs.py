@@ -24,10 +24,12 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillwatch.llm.runtime import id_and_text, map_texts
 from tillwatch.operators.components import connected_components
 from tillwatch.session import saved
 
@@ -82,13 +84,14 @@ def _set_key(shingles: np.ndarray) -> int | None:
 
 
 def _describe(words: int):
-    def run(batches):
+    def start():
         hasher = ShingleHasher(words)
-        for batch in batches:
-            sets = [hasher.shingles(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets],
-                                "set": pd.array([_set_key(s) for s in sets], dtype="Int64")})
-    return run
+
+        def describe(batch):
+            sets = [hasher.shingles(t) for t in batch.column("text").to_pylist()]
+            return None, {"n": pa.array(map(len, sets), pa.int64()), "set": pa.array(map(_set_key, sets), pa.int64())}
+        return describe
+    return start
 
 
 def _screen_one_in(percent: int) -> int:
@@ -238,9 +241,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Documents link when ``100 * shared shingles >= percent * shingles of either``; a component is
     named by the smallest id that links reach.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    described = saved(texts.mapInPandas(_describe(words), f"id {id_type}, n long, set long"), "shingle-sets")
+    texts = id_and_text(docs, id_col, text_col)
+    described = saved(map_texts(texts, _describe(words), "n long, set long"), "shingle-sets")
 
     seen = texts.select("text").mapInPandas(_screened_shingles(words, _screen_one_in(percent)), "shingle long, set long")
     alone = (seen.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last"))
