@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import (decontaminate, language_id, line_dedup, packing, quality_rules, secret_scan, sharding,
-                           similar_docs, token_counts, url_filter)
+from tillwatch.llm import (decontaminate, filter_audit, language_id, line_dedup, packing, phrases, quality_rules,
+                           secret_scan, sharding, similar_docs, source_mix, token_counts, url_filter)
 from tillwatch.llm.runtime import prepare
 from tillwatch.session import scratch_path
 from tillwatch.sources.tables import read_table
@@ -97,3 +97,18 @@ def pack_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_docs.similar_groups(_table(spark, base_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, per source."""
+    return filter_audit.audit_filters(_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix with weighted sources takes from every document."""
+    return source_mix.mix_sources(_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
