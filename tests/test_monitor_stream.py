@@ -32,7 +32,7 @@ def run_stream(spark, rows, profile):
     marks = J.ingest_watermarks(static, prof.watermark_lag_ms)
     q = J.start_monitor(J.monitor_events(J.read_landing(spark, landing, S.ORDER_EVENTS, 1), prof, marks), out, ckpt, prof)
     J.run_to_end(q)
-    return sorted((r.order_id, r.status) for r in J.read_monitor_output(spark, out).collect())
+    return sorted((r.order_id, r.status) for r in J.read_monitor_output(spark, out, prof).collect())
 
 
 # Watermark cases: one order, a row per batch; c create, p pay, x modify; seconds after BASE.
@@ -106,3 +106,22 @@ def test_text_without_outcomes(spark):
     with open(os.path.join(run, "lines", "a.txt"), "w", encoding="utf-8") as fh:
         fh.write("1,modify,,1558430842\nnot a feed line\n")
     assert monitor_text_lines(spark, os.path.join(run, "lines"), os.path.join(run, "out")).collect() == []
+
+
+def test_lines_keep_their_bytes_and_order(spark):
+    """Two files of one ingest batch; a byte-order mark makes its line unusable, and timers past all dates fire at the end."""
+    run = scratch_path(spark, "text-monitor")
+    folder = os.path.join(run, "lines", "batch_no=7")
+    os.makedirs(folder)
+    # Made-up lines: an order stamped in microseconds, a repeated pay, a carriage return before the line feed.
+    for name, text in (("b.txt", "2,pay,,1558430900\r\n2,pay,,1558430900\n3,create,,1558430842000000"),
+                       ("a.txt", "\ufeff1,create,,1558430842\n2,create,,1558430842\n\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    out = os.path.join(run, "out")
+    got = monitor_text_lines(spark, os.path.join(run, "lines"), out, end_of_input=True).collect()
+    assert sorted((r.order_id, r.status) for r in got) == [(2, "paid"), (2, "pay_without_create"), (3, "unpaid")]
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).orderBy("place").collect()
+    assert [r.value for r in bad] == ["\ufeff1,create,,1558430842", ""]
+    # A second call reads no old line again.
+    assert len(monitor_text_lines(spark, os.path.join(run, "lines"), out, end_of_input=True).collect()) == len(got)

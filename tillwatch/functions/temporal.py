@@ -14,11 +14,22 @@ US_PER_DAY = 86_400_000_000
 US_PER_HOUR = 3_600_000_000
 US_PER_MINUTE = 60_000_000
 US_PER_SECOND = 1_000_000
+# Epoch seconds that a timestamp can hold, on either side of 1970.
+MAX_EPOCH_S = 9_223_372_036_854
+
+
+def usable_epoch(epoch_s: Column) -> Column:
+    """The epoch-second value, or NULL where it is beyond all timestamps, as one stamped in microseconds is."""
+    return F.when((epoch_s > -MAX_EPOCH_S) & (epoch_s < MAX_EPOCH_S), epoch_s)
+
+
+def epoch_instant(epoch_s: Column) -> Column:
+    return F.timestamp_seconds(usable_epoch(epoch_s))
 
 
 def epoch_day(epoch_s: Column) -> Column:
     """UTC calendar date of an epoch-second value."""
-    return F.date_from_unix_date(F.floor(epoch_s / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(usable_epoch(epoch_s) / F.lit(86400)).cast("int"))
 
 
 def utc_date(instant: Column) -> Column:
@@ -28,7 +39,7 @@ def utc_date(instant: Column) -> Column:
 
 def epoch_hour_start(epoch_s: Column) -> Column:
     """The epoch-second value truncated to its UTC hour, as an instant."""
-    return F.timestamp_seconds(epoch_s - F.pmod(epoch_s, F.lit(3600)))
+    return epoch_instant(epoch_s - F.pmod(epoch_s, F.lit(3600)))
 
 
 # --- building dates and times from parts -------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.functions.arith import wrap_affine
-from tillwatch.functions.temporal import epoch_hour_start, utc_date
+from tillwatch.functions.temporal import epoch_hour_start, epoch_instant, utc_date
 from tillwatch.operators.matching import distinct_seq
 
 ACTING_TYPES = ("create", "pay")
@@ -41,7 +41,7 @@ def with_event_time(events: DataFrame) -> DataFrame:
     """Adds ``event_ts``, the instant of the epoch-second ``event_time``."""
     return distinct_seq(events.select("seq", "order_id", "event_type", "event_time")).select(
         "seq", "order_id", "event_type", "event_time",
-        F.timestamp_seconds("event_time").alias("event_ts"))
+        epoch_instant(F.col("event_time")).alias("event_ts"))
 
 
 def top_orders_by_events(events: DataFrame, k: int = 20) -> DataFrame:
@@ -104,7 +104,7 @@ def arrival_lag_hourly(events: DataFrame) -> DataFrame:
 def hourly_activity(events: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
     """Activity by hour of day (0-23) of the event time as wall clock in ``zone``."""
     rows = distinct_seq(events.select("seq", "order_id", "event_type", "event_time"))
-    local = F.from_utc_timestamp(F.timestamp_seconds("event_time"), zone)
+    local = F.from_utc_timestamp(epoch_instant(F.col("event_time")), zone)
     per = (rows.groupBy(F.hour(local).alias("hour"), "order_id")
                .agg(F.count(F.lit(1)).alias("events"),
                     F.count(F.when(_is("create"), 1)).alias("creates"),

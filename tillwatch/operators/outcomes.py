@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
-from tillwatch.functions.temporal import epoch_day
+from tillwatch.functions.temporal import epoch_day, epoch_instant
 from tillwatch.operators import matching as M
 from tillwatch.operators.matching import distinct_seq
 from tillwatch.operators.reconcile import lifecycle_rows, order_outcomes, order_outcomes_by_profile
@@ -128,7 +128,7 @@ def unpaid_orders_by_zone_hour(events: DataFrame, order_times: DataFrame, stores
     unpaid = M.classified_orders(events, timeout_s).where(F.col("grp") == M.UNPAID).select("order_id", "c_time")
     df = (unpaid.join(order_store, "order_id", "left")
                 .join(stores.select("store_id", "zone"), "store_id", "left"))
-    hour = F.hour(F.convert_timezone(F.lit("UTC"), "zone", F.timestamp_seconds("c_time").cast("timestamp_ntz")))
+    hour = F.hour(F.convert_timezone(F.lit("UTC"), "zone", epoch_instant(F.col("c_time")).cast("timestamp_ntz")))
     return df.groupBy("zone", hour.alias("hour")).agg(F.count(F.lit(1)).alias("unpaid"))
 
 

@@ -17,16 +17,17 @@ from tillwatch import schemas as S
 from tillwatch.session import configure, saved, scratch_path, ship_library
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming import jobs as J
-from tillwatch.streaming.replay import FAR_FUTURE_S, replay
+from tillwatch.streaming.history import state_after
+from tillwatch.streaming.replay import replay
+
 
 def _closing_row(spark: SparkSession, df: DataFrame, seq_col: str, schema) -> DataFrame:
-    """A row of an ignored type far in the future: its watermark fires every pending timer."""
-    st = df.agg(F.max(seq_col).alias("s"), F.max("batch_no").alias("b"), F.max("arrived_at").alias("a")).first()
-    values = {seq_col: (st["s"] or 0) + 1, "batch_no": (st["b"] or 0) + 1, "arrived_at": st["a"]}
+    """A row of an ignored type and no ingest batch, which ends the input: every pending timer fires."""
+    values = {seq_col: (df.agg(F.max(seq_col)).first()[0] or 0) + 1}
     if "event_type" in schema.fieldNames():
-        values.update(order_id=-1, event_type="tick", tx_id="", event_time=FAR_FUTURE_S)
+        values.update(order_id=-1, event_type="end", tx_id="", event_time=0)
     else:
-        values.update(value=f"-1,tick,,{FAR_FUTURE_S}", source="end-of-input")
+        values.update(value="-1,end,,0", source="end-of-input")
     return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
 
 
@@ -65,7 +66,7 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
     if feed:
         bad = J.quarantine_lines(J.drop_replays(J.read_landing(spark, landing, schema), "line_no"))
         J.run_to_end(J.start_append(bad, qout, qckpt))
-    return J.read_monitor_output(spark, out)
+    return J.read_monitor_output(spark, out, prof)
 
 
 def order_events_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,6 +121,23 @@ def monitor_state_after_batch(spark: SparkSession, base_dir: str, last_batch: in
         F.col("paid") | (F.col("timer_ms") != 0) | (F.size("pending") > 0))
 
 
+def order_monitor_from_history(spark: SparkSession, base_dir: str, last_batch: int = STATE_AFTER_BATCH) -> DataFrame:
+    """The basic monitor's outcomes of the ingest batches after ``last_batch``, started from the state that the
+    earlier ones leave, which is worked out without streaming them."""
+    run, table = _replay(spark, base_dir, "from-history")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+    marks = saved(J.ingest_watermarks(table, S.BASIC.watermark_lag_ms), "watermarks")
+    state = saved(state_after(table.where(F.col("batch_no") <= last_batch), marks), "history-state")
+    later = table.where(F.col("batch_no") > last_batch)
+
+    def start():
+        events = J.read_landing(spark, landing, S.ORDER_EVENTS)
+        return J.start_monitor(J.monitor_events(events, "basic", marks, state), out, ckpt)
+
+    _run_legs(later, landing, start, _closing_row(spark, table, "seq", S.ORDER_EVENTS))
+    return J.read_monitor_output(spark, out)
+
+
 def _replay(spark: SparkSession, base_dir: str, name: str):
     configure(spark)
     ship_library(spark)

@@ -8,19 +8,24 @@ restart from the checkpoint neither loses nor repeats output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.functions.arith import wrap_affine
+from tillwatch.functions.temporal import epoch_instant
 from tillwatch.operators.feedparse import split_line
 from tillwatch.session import ROCKSDB_PROVIDER
 from tillwatch.sources.sinks import label_column
 from tillwatch.streaming.monitor import OUTPUT_SCHEMA, OrderMonitorProcessor
 
 
-# The latest and, negated, the earliest event time that a timestamp column is given.
-MAX_SECONDS = 9_200_000_000_000
+# The latest and, negated, the earliest event time that moves Spark's watermark.
+MAX_SECONDS = 9_000_000_000_000
+# Event time of the row without an ingest batch that ends the input; see ``monitor.END_OF_INPUT_MS``.
+END_SECONDS = 9_200_000_000_000
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -50,33 +55,45 @@ def ingest_watermarks(events: DataFrame, lag_ms: int) -> DataFrame:
                       (wrap_affine(F.col("m"), 0, 1000) - F.lit(lag_ms)).alias("w_after"))
 
 
-def with_bounded_disorder(events: DataFrame, delay_ms: int) -> DataFrame:
+def with_bounded_disorder(events: DataFrame, delay_ms: int, only_types=None) -> DataFrame:
     """Track event-time progress with ``delay_ms`` of allowed disorder and keep late rows.
 
+    A row without ``batch_no`` ends the input. With ``only_types``, rows of other types move the watermark and go.
+
     The watermark is declared on a derived event-time column that is dropped right
     away: Spark still advances the watermark (and fires event-time timers) from it,
     but no later operator filters rows against it.
     """
     # Timestamps end near 9.2e12 seconds; event times can be any 64-bit number.
     seconds = F.least(F.greatest("event_time", F.lit(-MAX_SECONDS)), F.lit(MAX_SECONDS))
-    return (events.withColumn("_event_ts", F.timestamp_seconds(seconds))
-                  .withWatermark("_event_ts", f"{delay_ms} milliseconds")
-                  .drop("_event_ts"))
+    seconds = F.when(F.col("batch_no").isNull(), END_SECONDS).otherwise(seconds)
+    marked = (events.withColumn("_event_ts", F.timestamp_seconds(seconds))
+                    .withWatermark("_event_ts", f"{delay_ms} milliseconds"))
+    if only_types:
+        # Without a random part, which is never true, the condition would be applied before the watermark sees the rows.
+        marked = marked.where(F.col("event_type").isin(*only_types) | (F.rand() + 1 < 0))
+    return marked.drop("_event_ts")
 
 
-def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | None = None) -> DataFrame:
+def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | None = None,
+                   initial_state: DataFrame | None = None) -> DataFrame:
     """The live monitor over a stream of typed events (``seq, order_id, event_type, event_time, batch_no``).
 
+    The watermarks around each ingest batch come from the table ``watermarks`` or from columns ``w_before, w_after``
+    of the events. ``initial_state`` has a row per order: ``order_id`` and the monitor's state.
+
     Late rows are kept: the event-time column used for the watermark is dropped
     before the stateful operator, so Spark tracks progress but filters nothing.
     """
     prof = S.get_profile(profile)
-    ev = events.select("seq", "order_id", "event_type", "event_time", "batch_no")
+    known = [c for c in ("w_before", "w_after") if c in events.columns]
+    ev = events.select("seq", "order_id", "event_type", "event_time", "batch_no", *known)
     if watermarks is not None:
         ev = ev.join(watermarks, "batch_no", "left")
-    ev = with_bounded_disorder(ev, prof.watermark_lag_ms)
+    ev = with_bounded_disorder(ev, prof.watermark_lag_ms, only_types=("create", "pay"))
     return ev.groupBy("order_id").transformWithState(
-        OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime")
+        OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime",
+        initialState=initial_state.groupBy("order_id") if initial_state else None)
 
 
 def parsed_feed_events(lines: DataFrame) -> DataFrame:
@@ -95,19 +112,40 @@ def run_to_end(query) -> None:
 
 
 def start_monitor(outcomes: DataFrame, out_dir: str, checkpoint: str, profile="basic"):
-    """Write monitor outcomes with an exactly-once file sink: ``label=payed`` /
-    ``label=timeoutorder`` (basic) or ``channel=main`` / ``channel=side`` (delay-aware)."""
-    prof = S.get_profile(profile)
-    if prof.delay_aware:
-        df, part = outcomes, "channel"
-    else:
-        df, part = outcomes.withColumn("label", label_column()), "label"
+    """Write monitor outcomes exactly once: under ``label=payed`` and ``label=timeoutorder`` (basic), or to two
+    outputs ``main`` and ``side`` that are published together (delay-aware)."""
+    if S.get_profile(profile).delay_aware:
+        return (outcomes.writeStream.foreachBatch(write_two_outputs(out_dir)).option("checkpointLocation", checkpoint)
+                        .trigger(availableNow=True).start())
+    df, part = outcomes.withColumn("label", label_column()), "label"
     return (df.writeStream.format("parquet").partitionBy(part)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True).start(out_dir))
 
 
-def read_monitor_output(spark: SparkSession, out_dir: str) -> DataFrame:
+def write_two_outputs(out_dir: str):
+    """foreachBatch writer: both channels of a micro-batch, then the note that publishes them.
+
+    A micro-batch that is repeated after a stop replaces its own folders. What it had written before has no
+    note, so a reader never sees one output without the other.
+    """
+    def write(outcomes: DataFrame, batch_id: int) -> None:
+        outcomes = outcomes.persist()
+        for channel, rows in zip(("main", "side"), route_outcomes(outcomes)):
+            rows.write.mode("overwrite").parquet(os.path.join(out_dir, channel, f"micro_batch={batch_id}"))
+        note = outcomes.sparkSession.createDataFrame([(batch_id,)], "micro_batch long")
+        note.write.mode("overwrite").parquet(os.path.join(out_dir, "published", f"note-{batch_id}"))
+        outcomes.unpersist()
+    return write
+
+
+def read_monitor_output(spark: SparkSession, out_dir: str, profile="basic") -> DataFrame:
+    """All outcomes that :func:`start_monitor` has written."""
+    if S.get_profile(profile).delay_aware:
+        notes = spark.read.schema("micro_batch long").parquet(os.path.join(out_dir, "published", "*"))
+        both = [spark.read.schema(f"{S.ORDER_RESULT.toDDL()}, micro_batch long").parquet(os.path.join(out_dir, channel))
+                for channel in ("main", "side")]
+        return both[0].union(both[1]).join(notes, "micro_batch", "left_semi").select(*S.RESULT_COLUMNS)
     return spark.read.schema(S.ORDER_RESULT).parquet(out_dir).select(*S.RESULT_COLUMNS)
 
 
@@ -138,7 +176,7 @@ def tumbling_counts(events: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Event-time window counts that every row updates, however late (no watermark on event time)."""
     is_c = F.coalesce(F.col("event_type") == "create", F.lit(False))
     is_p = F.coalesce(F.col("event_type") == "pay", F.lit(False))
-    return (events.groupBy(F.window(F.timestamp_seconds("event_time"), width).alias("w"))
+    return (events.groupBy(F.window(epoch_instant(F.col("event_time")), width).alias("w"))
                   .agg(F.count(F.lit(1)).alias("events"),
                        F.sum(is_c.cast("long")).alias("creates"),
                        F.sum(is_p.cast("long")).alias("pays"))

@@ -35,6 +35,9 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 from tillwatch import schemas as S
 
 NO_WATERMARK = -(1 << 62)
+# The watermark passes this time only when the input has ended. Timers beyond it, of events stamped in a
+# finer unit than seconds, wait for a later row of their order or for the end.
+END_OF_INPUT_MS = 9_100_000_000_000_000
 
 STATE_SCHEMA = T.StructType([
     T.StructField("paid", T.BooleanType()),
@@ -120,8 +123,8 @@ class OrderState:
 
     def wake_times(self) -> set[int]:
         """Event times at which Spark should wake this order: a timer becomes due when
-        W >= t and W exceeds the watermark at its registration."""
-        return {max(t, wb + 1) for t, wb in self.pending.items()}
+        W >= t and W exceeds the watermark at its registration, or the input ends."""
+        return {min(max(t, wb + 1), END_OF_INPUT_MS) for t, wb in self.pending.items()}
 
 
 class OrderMonitorProcessor(StatefulProcessor):
@@ -156,6 +159,11 @@ class OrderMonitorProcessor(StatefulProcessor):
         for s in statuses:
             yield Row(order_id=key[0], status=s, result_msg=p.messages[s], channel=p.channel(s))
 
+    def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
+        """Take over an order's state as ``order_id`` and the fields of ``STATE_SCHEMA``."""
+        st = OrderState(self.profile.delay_aware, tuple(initialState[f] for f in STATE_SCHEMA.fieldNames()))
+        self._save(st, set())
+
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         spark_wm = timerValues.getCurrentWatermarkInMs()
         live_wm = spark_wm if spark_wm > 0 else NO_WATERMARK
@@ -194,7 +202,8 @@ class OrderMonitorProcessor(StatefulProcessor):
             return
         st = OrderState(self.profile.delay_aware, row)
         before = st.wake_times()
-        out = st.fire(timerValues.getCurrentWatermarkInMs())
+        watermark = timerValues.getCurrentWatermarkInMs()
+        out = st.fire(watermark if watermark < END_OF_INPUT_MS else None)
         self._save(st, before - {expiredTimerInfo.getExpiryTimeInMs()})
         yield from self._emit(key, out)
 

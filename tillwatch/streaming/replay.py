@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Event time of the closing row that moves the watermark past every timer.
-FAR_FUTURE_S = 9_000_000_000_000
 # Rows of a leg, which bounds what a stateful operator is handed for one key at a time.
 ROWS_PER_LEG = 20_000_000
 # At least one restart from the checkpoint is part of every replay.
