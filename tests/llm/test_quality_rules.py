@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 
 from tillwatch.llm import quality_rules
@@ -38,3 +39,10 @@ def test_ablation_counts_what_each_rule_removes(spark):
 
 def test_no_documents(no_docs):
     assert quality_rules.measure(no_docs).count() == 0
+
+
+def test_a_million_spaces_take_no_time(spark):
+    docs = spark.createDataFrame([(1, "a b" + " " * 1_000_000 + "c")], "doc_id long, text string")
+    start = time.monotonic()
+    assert [r.n_words for r in quality_rules.measure(docs).collect()] == [3]
+    assert time.monotonic() - start < 20

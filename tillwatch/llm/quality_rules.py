@@ -58,7 +58,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def per_text(t: Column) -> Column:
-        trimmed = F.regexp_replace(t, f"^[{SPACE}]+|[{SPACE}]+$", "")
+        trimmed = F.btrim(t, F.lit(" \t\n\x0b\f\r"))
         words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
         lines = F.filter(F.split(t, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
         return F.struct(
