@@ -3,8 +3,8 @@
 Stripes: each prefix keys a counter of the words that follow it. Tasks build stripes over their
 texts, and equal prefixes are merged word by word. One merged table gives the phrases that extend
 a prefix, the counts of every phrase's parts, and the most frequent extension, which tells whether
-a phrase is only a piece of a longer one. Stripes are dealt in slices by the following word, so no
-task merges a frequent prefix alone.
+a phrase is only a piece of a longer one. The stripes of very frequent prefixes are dealt in slices
+by the following word, so no task merges such a prefix alone.
 
 Phrases grow by one word a pass over the texts. A phrase can be frequent only if it is so without
 its last and without its first word, which a table of bits shows; all others are not counted.
@@ -32,11 +32,14 @@ from tillwatch.session import saved
 _TO_PIECES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _END = b"\xff"
 # Words that a task turns into stripes at once.
-CHUNK_WORDS = 1 << 21
-SLICES = 16
+CHUNK_WORDS = 1 << 22
+# A prefix is dealt in slices if one word in so many belongs to it, which at most as many prefixes can reach.
+HOT_ONE_IN = 500
+SLICES = 64
 # Phrases in one table of bits (32 MB). More of them are counted in several passes, each for a share of the prefixes.
 MAX_FILTERED = 1 << 24
-STRIPES = "lang string, prefix string, slice int, next array<string>, n array<long>"
+# ``next`` has the following words with a space between them, a third of the size of an array.
+STRIPES = "lang string, prefix string, slice int, next string, n array<int>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -78,20 +81,23 @@ class PhraseFilter:
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _stripes(lang: str, ids: np.ndarray, texts: pa.Array, hashes: np.ndarray, size: int, known: PhraseFilter | None):
+def _stripes(lang: str, ids: np.ndarray, texts: pa.Array, hashes: np.ndarray, size: int, known: PhraseFilter | None,
+             hot: np.ndarray):
     """The stripes of all phrases of ``size`` words in ``ids``; number 0 ends a piece."""
     count = len(ids) - size + 1
     inside = reduce(np.logical_and, [ids[i:i + count] > 0 for i in range(size)])
     at = np.flatnonzero(inside)
+    slices = SLICES
     if known:
         lang_hash = np.uint64(_hash_word(lang.encode()))
         first, last = (_hash_phrases(lang_hash, [hashes[ids[at + i + shift]] for i in range(size - 1)]) for shift in (0, 1))
-        at = at[known.owns(first) & known.knows(first) & (~known.owns(last) | known.knows(last))]
+        counted = known.owns(first) & known.knows(first) & (~known.owns(last) | known.knows(last))
+        at, slices = at[counted], np.where(np.isin(first[counted], hot), SLICES, 1)
     prefix = np.zeros(len(at), dtype=np.int64)
     for i in range(size - 1):
         prefix = np.unique(prefix * len(texts) + ids[at + i], return_inverse=True)[1]
     following = ids[at + size - 1]
-    stripe = prefix * SLICES + (hashes[following] % np.uint64(SLICES)).astype(np.int64)
+    stripe = prefix * SLICES + hashes[following].astype(np.int64) % slices
     entries, first, n = np.unique(stripe * len(texts) + following, return_index=True, return_counts=True)
     starts = np.flatnonzero(np.diff(entries // len(texts), prepend=-1))
     offsets = pa.array(np.append(starts, len(entries)), pa.int32())
@@ -101,19 +107,19 @@ def _stripes(lang: str, ids: np.ndarray, texts: pa.Array, hashes: np.ndarray, si
         "lang": pa.array([lang] * len(starts), pa.string()),
         "prefix": pc.binary_join_element_wise(*words, " ") if words else pa.array([""] * len(starts), pa.string()),
         "slice": pa.array(stripe[first[starts]] % SLICES, pa.int32()),
-        "next": pa.ListArray.from_arrays(offsets, texts.take(pa.array(following[first]))),
-        "n": pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))})
+        "next": pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(pa.array(following[first]))), " "),
+        "n": pa.ListArray.from_arrays(offsets, pa.array(n, pa.int32()))})
 
 
 def _count_stripes(size: int, shared):
     def run(batches):
-        known = PhraseFilter(*shared.value) if shared else None
+        known, hot = (PhraseFilter(*shared.value[0]), shared.value[1]) if shared else (None, None)
 
         def flush():
             texts = pa.array([w.decode(errors="replace") for w in numbers], pa.string())
             hashes = np.fromiter(map(_hash_word, numbers), np.uint64, len(numbers))
             for lang, parts in by_lang.items():
-                yield _stripes(lang, np.concatenate(parts), texts, hashes, size, known)
+                yield _stripes(lang, np.concatenate(parts), texts, hashes, size, known, hot)
 
         by_lang, numbers, words = {}, _Numbers({_END: 0}), 0
         for batch in batches:
@@ -131,20 +137,24 @@ def _count_stripes(size: int, shared):
 def _merged(stripes: DataFrame) -> DataFrame:
     """``lang, phrase, prefix, n`` of every entry of the merged stripes."""
     entries = stripes.repartition("lang", "prefix", "slice").select(
-        "lang", "prefix", "slice", F.explode(F.arrays_zip("next", "n")).alias("entry"))
+        "lang", "prefix", "slice", F.explode(F.arrays_zip(F.split("next", " ").alias("next"), "n")).alias("entry"))
     merged = entries.groupBy("lang", "prefix", "slice", "entry.next").agg(F.sum("entry.n").alias("n"))
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
     return merged.select("lang", phrase.alias("phrase"), "prefix", "n")
 
 
+def _hash_listed(langs: list[str], phrases: list[str]) -> np.ndarray:
+    """The hashes of phrases that have the same number of words."""
+    rows = [[_hash_word(w) for w in p.encode().split(b" ")] for p in phrases]
+    words = np.array(rows, dtype=np.uint64).reshape(len(rows), len(rows[0]) if rows else 1)
+    return _hash_phrases(np.array([_hash_word(x.encode()) for x in langs], dtype=np.uint64), list(words.T))
+
+
 def _filters(frequent: DataFrame, phrases: int):
     """Arguments of the :class:`PhraseFilter` for each share of the ``frequent`` phrases of one length."""
     def hashed(batches):
         for batch in batches:
-            rows = [[_hash_word(w) for w in p.encode().split(b" ")] for p in batch.column("phrase").to_pylist()]
-            langs = np.array([_hash_word(x.encode()) for x in batch.column("lang").to_pylist()], dtype=np.uint64)
-            words = list(np.array(rows, dtype=np.uint64).reshape(len(rows), -1).T)
-            found = _hash_phrases(langs, words)
+            found = _hash_listed(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())
             at = found // np.uint64(shares) % np.uint64(64 * size)
             yield pa.RecordBatch.from_pydict({
                 "share": pa.array((found % np.uint64(shares)).astype(np.int32)), "place": pa.array((at >> np.uint64(6)).astype(np.int64)),
@@ -167,13 +177,15 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, text_col: str
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     words = saved(_merged(texts.mapInArrow(_count_stripes(1, None), STRIPES)), "word-counts")
-    levels = [words.where(F.col("n") >= min_count)]
+    levels, total = [words.where(F.col("n") >= min_count)], words.agg(F.sum("n")).first()[0]
     for size in range(2, max_words + 1):
         frequent, found = levels[-1].count(), None
         if not frequent:
             break
+        often = levels[-1].where(F.col("n") * HOT_ONE_IN >= total).select("lang", "phrase").collect()
+        hot = _hash_listed([x.lang for x in often], [x.phrase for x in often])
         for block in _filters(levels[-1], frequent):
-            shared = spark.sparkContext.broadcast(block)
+            shared = spark.sparkContext.broadcast((block, hot))
             part = saved(_merged(texts.mapInArrow(_count_stripes(size, shared), STRIPES)).where(F.col("n") >= min_count),
                          "phrases")
             shared.destroy()
@@ -214,5 +226,6 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
                   .withColumn("score", cut_score("a", "n", "l", "r")))
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return weakest.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    # Compared as it is, the row number lets every task drop what cannot be among the first.
+    return weakest.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
