@@ -68,7 +68,7 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int = M
     return level.select(*SOURCE, "source_size", target.alias("target"))
 
 
-def mix(rows: DataFrame, rows_per_bucket: int = 100_000) -> DataFrame:
+def mix(rows: DataFrame, rows_per_bucket: int = 10_000) -> DataFrame:
     """``rows`` (a written table as :func:`measured` gives it) with ``source_size, target, taken``."""
     n, lightest = rows.agg(F.count(F.lit(1)), F.min("weight")).first()
     buckets = 1 + n // rows_per_bucket
