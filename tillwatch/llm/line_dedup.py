@@ -134,7 +134,7 @@ def _cut(min_chars: int):
                         if key is None or _digest(key) not in lost]
             rows.append((text if len(kept) == len(lines) else "\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["kept_text", "n_lines", "n_dropped"])
-    return cut
+    return cut.asNondeterministic()  # A caller's filter on the result would otherwise cut every text a second time.
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40,
