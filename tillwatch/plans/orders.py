@@ -11,9 +11,10 @@ from tillwatch.operators import matching as M
 from tillwatch.operators import orderlog as L
 from tillwatch.operators import outcomes as O
 from tillwatch.operators import txgroups as G
+from tillwatch.operators.grouphistory import group_history
 from tillwatch.operators.reconcile import reconcile_orders
 from tillwatch.operators.transitions import event_transitions
-from tillwatch.session import configure
+from tillwatch.session import configure, saved
 from tillwatch.sources.tables import read_table
 
 # Cut-off of the overdue report: 2026-03-07 00:00:00 UTC.
@@ -157,3 +158,8 @@ def unpaid_orders_by_store_zone_hour(spark: SparkSession, base_dir: str) -> Data
     ev = _events(spark, base_dir)
     return O.unpaid_orders_by_zone_hour(ev, read_table(spark, base_dir, "order_times"),
                                         read_table(spark, base_dir, "stores"))
+
+
+def order_group_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which group each order was in, from when to when, written as a table for look-ups at any moment."""
+    return saved(group_history(_events(spark, base_dir)), "order-groups")
