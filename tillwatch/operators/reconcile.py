@@ -98,6 +98,14 @@ def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware
     """:func:`order_outcomes` for several profiles from one scan, one shuffle and one
     per-row table: the profiles differ only in each row's step function."""
     profs = [S.get_profile(p) for p in profiles]
+    rows = row_effects(events, profs, timeout_s, chunk_rows, n_chunks, stats)
+    return {p.name: _outcomes_from_rows(rows, p) for p in profs}
+
+
+def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PAYMENT_TIMEOUT_S,
+                chunk_rows: int | None = None, n_chunks: int | None = None, stats=None) -> DataFrame:
+    """What each create and pay does, as a saved table: its own timer ``v``, that of the row before it
+    ``p_v``, and per profile whether it emits (``e_``) or leaves the state as it was (``noop_``)."""
     unb = Window.unboundedPreceding
     w_row = Window.partitionBy("order_id", "chunk").orderBy("seq")
     w_run = w_row.rowsBetween(unb, Window.currentRow)
@@ -116,8 +124,7 @@ def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware
 
     # Own timer value v (ms): the pay's time, or the create's deadline.
     rows = acting.select(
-        "order_id", "chunk", "seq", "is_pay",
-        wrap_affine(F.col("t"), 0, 1000).alias("t_ms"),
+        "order_id", "chunk", "seq", "is_pay", "t",
         F.when(F.col("is_pay"), wrap_affine(F.col("t"), 0, 1000))
          .otherwise(wrap_affine(F.col("t"), timeout_s, 1000)).alias("v"))
     rows = rows.withColumn("pos", F.col("v") > 0)
@@ -170,7 +177,7 @@ def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware
     last_pay_neg = F.coalesce(F.coalesce(F.col("l_last_pay_pos"), F.col("c_last_pay_pos")) == F.lit(False),
                               F.lit(False))
     rows = rows.select(
-        "order_id", "chunk", "seq", "is_pay", "t_ms", "v",
+        "order_id", "chunk", "seq", "is_pay", "t", "v",
         p_is_pay.alias("p_is_pay"), p_pos.alias("p_pos"), p_v.alias("p_v"),
         has_prev.alias("has_prev"), last_pay_neg.alias("last_pay_neg"))
 
@@ -225,7 +232,7 @@ def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware
         z = F.greatest(F.col(f"nc_off_{n}") + F.col(f"z_{n}"), F.col(f"z_off_{n}"))
         h = F.pmod(nc - z, F.lit(2)) == 1
         flags += [(h & ~F.col(f"neg_{n}")).alias(f"e_{n}"), (F.col(f"neg_{n}") & ~h).alias(f"noop_{n}")]
-    rows = rows.select("order_id", "seq", "is_pay", "t_ms", "v", "p_v", *flags)
+    rows = rows.select("order_id", "seq", "is_pay", "t", "v", "p_v", *flags)
     # Every output reads the per-row result; write it once as a table in the shared
     # checkpoint folder, so the windows run once and the lineage is cut.
     spark = rows.sparkSession
@@ -233,30 +240,32 @@ def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware
     rows.write.parquet(path)
     for df in cached:
         df.unpersist()
-    rows = spark.read.parquet(path)
-    return {p.name: _outcomes_from_rows(rows, p) for p in profs}
+    return spark.read.parquet(path)
 
 
-def _outcomes_from_rows(rows: DataFrame, prof: S.Profile) -> DataFrame:
-    """Row emissions plus the end-of-log timer firings of one profile."""
-    e, noop = F.col(f"e_{prof.name}"), F.col(f"noop_{prof.name}")
-    if prof.delay_aware:
-        create_status = F.when(F.col("p_v") < F.col("t_ms"), S.PAID_CREATE_DELAYED).otherwise(S.PAID)
-    else:
-        create_status = F.lit(S.PAID)
-    row_out = rows.where(e).select(
+def row_outcomes(rows: DataFrame, prof: S.Profile) -> DataFrame:
+    """``(order_id, status)`` of every row that emits, from :func:`row_effects`."""
+    t_ms = wrap_affine(F.col("t"), 0, 1000)
+    create_status = F.when(F.col("p_v") < t_ms, S.PAID_CREATE_DELAYED).otherwise(S.PAID) if prof.delay_aware else F.lit(S.PAID)
+    return rows.where(F.col(f"e_{prof.name}")).select(
         "order_id",
-        F.when(F.col("is_pay"),
-               F.when(F.col("p_v") > F.col("t_ms"), S.PAID).otherwise(S.PAID_LATE))
+        F.when(F.col("is_pay"), F.when(F.col("p_v") > t_ms, S.PAID).otherwise(S.PAID_LATE))
          .otherwise(create_status).alias("status"))
 
-    # Pending timers at the end: values whose last operation is an add.
-    ops = rows.where(~noop).select(
-        "order_id", "seq",
-        F.when(e, F.col("p_v")).otherwise(F.col("v")).alias("val"),
-        (~e).alias("is_add"))
-    pending = (ops.groupBy("order_id", "val").agg(F.max_by("is_add", "seq").alias("is_add"))
-                  .where("is_add").select("order_id", "val"))
+
+def last_timer_changes(rows: DataFrame, prof: S.Profile) -> DataFrame:
+    """Per order and timer value ``val``, whether the last row that touched it set it (``is_add``) or took it away."""
+    e = F.col(f"e_{prof.name}")
+    ops = rows.where(~F.col(f"noop_{prof.name}")).select(
+        "order_id", "seq", F.when(e, F.col("p_v")).otherwise(F.col("v")).alias("val"), (~e).alias("is_add"))
+    return ops.groupBy("order_id", "val").agg(F.max_by("is_add", "seq").alias("is_add"))
+
+
+def _outcomes_from_rows(rows: DataFrame, prof: S.Profile) -> DataFrame:
+    """Row emissions plus the end-of-log timer firings of one profile."""
+    e, noop = F.col(f"e_{prof.name}"), F.col(f"noop_{prof.name}")
+    row_out = row_outcomes(rows, prof)
+    pending = last_timer_changes(rows, prof).where("is_add").select("order_id", "val")
 
     # paid flag after the last row of each order.
     final = rows.groupBy("order_id").agg(F.max_by(~e & (F.col("is_pay") | noop), F.col("seq")).alias("paid"))

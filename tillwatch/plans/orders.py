@@ -11,10 +11,11 @@ from tillwatch.operators import matching as M
 from tillwatch.operators import orderlog as L
 from tillwatch.operators import outcomes as O
 from tillwatch.operators import txgroups as G
+from tillwatch.operators.dailychanges import outcome_changes, report_new_days
 from tillwatch.operators.grouphistory import group_history
 from tillwatch.operators.reconcile import reconcile_orders
 from tillwatch.operators.transitions import event_transitions
-from tillwatch.session import configure, saved
+from tillwatch.session import configure, saved, scratch_path
 from tillwatch.sources.tables import read_table
 
 # Cut-off of the overdue report: 2026-03-07 00:00:00 UTC.
@@ -163,3 +164,10 @@ def unpaid_orders_by_store_zone_hour(spark: SparkSession, base_dir: str) -> Data
 def order_group_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which group each order was in, from when to when, written as a table for look-ups at any moment."""
     return saved(group_history(_events(spark, base_dir)), "order-groups")
+
+
+def order_outcome_changes_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each day of the log changed in the order outcomes reported before it, worked out day by day."""
+    events, store = _events(spark, base_dir), scratch_path(spark, "outcome-changes")
+    report_new_days(events, store)
+    return outcome_changes(spark, store)
