@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import feedparse as FP
+from tillwatch.operators.feedrepair import changed_outcomes, repair_lines
 from tillwatch.operators.reconcile import reconcile_orders, seq_stats
 from tillwatch.schemas import ORDER_RESULT, get_profile
-from tillwatch.session import configure, scratch_path
+from tillwatch.session import configure, saved, scratch_path
 from tillwatch.sources import sinks
 from tillwatch.sources.tables import read_table
 
@@ -84,3 +85,13 @@ def order_feed_monitor_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_feed_monitor_batch_delay_aware(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitor_feed_batch(spark, _lines(spark, base_dir), scratch_path(spark, "feed-monitor-da"),
                               "delay_aware")
+
+
+def order_feed_repair_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repairs quarantined lines, saves the repaired events and what is beyond repair, and returns the order
+    outcomes that change with the repaired lines."""
+    good, bad = FP.split_parsed(_lines(spark, base_dir))
+    repaired, beyond_repair = repair_lines(saved(bad.distinct(), "malformed-lines"))
+    repaired = saved(repaired, "repaired-lines")
+    saved(beyond_repair, "lines-beyond-repair")
+    return changed_outcomes(good, repaired)

@@ -12,6 +12,7 @@ from tillwatch.operators import orderlog as L
 from tillwatch.operators import outcomes as O
 from tillwatch.operators import txgroups as G
 from tillwatch.operators.dailychanges import outcome_changes, report_new_days
+from tillwatch.operators.dispatch import dispatch_plan
 from tillwatch.operators.grouphistory import group_history
 from tillwatch.operators.reconcile import reconcile_orders
 from tillwatch.operators.transitions import event_transitions
@@ -171,3 +172,9 @@ def order_outcome_changes_daily(spark: SparkSession, base_dir: str) -> DataFrame
     events, store = _events(spark, base_dir), scratch_path(spark, "outcome-changes")
     report_new_days(events, store)
     return outcome_changes(spark, store)
+
+
+def order_dispatch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid orders that still stand, with their store and the start of their delivery slot."""
+    return dispatch_plan(_events(spark, base_dir), read_table(spark, base_dir, "order_times"),
+                         read_table(spark, base_dir, "stores"))
