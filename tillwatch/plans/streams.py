@@ -19,6 +19,7 @@ from tillwatch.sources.tables import read_table
 from tillwatch.streaming import jobs as J
 from tillwatch.streaming.history import state_after
 from tillwatch.streaming.replay import replay
+from tillwatch.streaming.seen import drop_numbered_replays
 
 
 def _closing_row(spark: SparkSession, df: DataFrame, seq_col: str, schema) -> DataFrame:
@@ -153,7 +154,7 @@ def order_log_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
 
     def start():
-        rows = J.drop_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
+        rows = drop_numbered_replays(J.read_landing(spark, landing, S.ORDER_EVENTS), "seq")
         rows = rows.withColumn("arrival_date", utc_date(F.col("arrived_at")))
         return J.start_append(rows, out, ckpt, partition_by="arrival_date")
 
