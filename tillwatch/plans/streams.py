@@ -17,6 +17,7 @@ from tillwatch import schemas as S
 from tillwatch.session import configure, saved, scratch_path, ship_library
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming import jobs as J
+from tillwatch.streaming.blocks import NO_ORDER
 from tillwatch.streaming.history import state_after
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.seen import drop_numbered_replays
@@ -114,12 +115,11 @@ def monitor_state_after_batch(spark: SparkSession, base_dir: str, last_batch: in
     monitor = os.path.join(run, "monitor")
     _monitor(spark, base_dir, "basic", feed=False, max_batch=last_batch, run=monitor)
     ckpt = os.path.join(monitor, "ckpt")
-    state = spark.read.format("statestore").option("stateVarName", "order").load(ckpt)
-    v = F.col("value")
-    return state.select(
-        F.col("key.order_id").alias("order_id"), v["paid"].alias("paid"), v["timer"].alias("timer_ms"),
-        F.array_sort(F.array_distinct(v["pending_t"])).alias("pending")).where(
-        F.col("paid") | (F.col("timer_ms") != 0) | (F.size("pending") > 0))
+    groups = spark.read.format("statestore").option("stateVarName", "orders").load(ckpt)
+    # In the basic profile an order without pending timers is in its initial state.
+    return groups.select("key.order_group", F.inline("value.open")).select(
+        F.when(F.col("order_group") != NO_ORDER, F.col("order_id")).alias("order_id"), "paid", F.col("timer").alias("timer_ms"),
+        F.array_sort(F.array_distinct("pending_t")).alias("pending"))
 
 
 def order_monitor_from_history(spark: SparkSession, base_dir: str, last_batch: int = STATE_AFTER_BATCH) -> DataFrame:

@@ -19,7 +19,8 @@ from tillwatch.functions.temporal import epoch_instant
 from tillwatch.operators.feedparse import split_line
 from tillwatch.session import ROCKSDB_PROVIDER
 from tillwatch.sources.sinks import label_column
-from tillwatch.streaming.monitor import OUTPUT_SCHEMA, OrderMonitorProcessor
+from tillwatch.streaming.blocks import GROUPS, in_blocks
+from tillwatch.streaming.monitor import EVENT_ROWS, NO_WATERMARK, OUTPUT_SCHEMA, STATE_ROWS, OrderMonitorProcessor
 
 
 # The latest and, negated, the earliest event time that moves Spark's watermark.
@@ -76,7 +77,7 @@ def with_bounded_disorder(events: DataFrame, delay_ms: int, only_types=None) ->
 
 
 def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | None = None,
-                   initial_state: DataFrame | None = None) -> DataFrame:
+                   initial_state: DataFrame | None = None, groups: int = GROUPS) -> DataFrame:
     """The live monitor over a stream of typed events (``seq, order_id, event_type, event_time, batch_no``).
 
     The watermarks around each ingest batch come from the table ``watermarks`` or from columns ``w_before, w_after``
@@ -91,9 +92,23 @@ def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | N
     if watermarks is not None:
         ev = ev.join(watermarks, "batch_no", "left")
     ev = with_bounded_disorder(ev, prof.watermark_lag_ms, only_types=("create", "pay"))
-    return ev.groupBy("order_id").transformWithState(
+    if "w_before" in ev.columns:
+        ev = ev.withColumn("w_before", F.coalesce("w_before", F.lit(NO_WATERMARK)))
+    else:
+        ev = ev.withColumns({c: F.lit(None).cast("long") for c in ("w_before", "w_after")})
+    ev = ev.withColumn("batch_no", F.coalesce("batch_no", F.lit(0)))
+    found = in_blocks(ev, EVENT_ROWS, groups).groupBy("order_group").transformWithState(
         OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime",
-        initialState=initial_state.groupBy("order_id") if initial_state else None)
+        initialState=in_blocks(initial_state, STATE_ROWS, groups).groupBy("order_group") if initial_state else None)
+    return with_messages(found.select(F.inline(F.arrays_zip("order_id", "status"))), prof)
+
+
+def with_messages(outcomes: DataFrame, prof) -> DataFrame:
+    """``order_id, status`` with the message and the channel of each status."""
+    def by_status(values: dict[str, str]):
+        return F.create_map(*[F.lit(v) for pair in values.items() for v in pair])[F.col("status")]
+    return outcomes.select("order_id", "status", by_status(prof.messages).alias("result_msg"),
+                           by_status({s: prof.channel(s) for s in prof.messages}).alias("channel"))
 
 
 def parsed_feed_events(lines: DataFrame) -> DataFrame:

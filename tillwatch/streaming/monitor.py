@@ -1,8 +1,10 @@
 """Live order timeout monitor: a keyed stateful processor over the order event stream.
 
-Per order it keeps one value state: ``paid``, the remembered ``timer``, the
-highest applied ``seq`` and the pending timers, each with the watermark that
-was current when it was registered. Rows apply in seq order, late rows too.
+Per order it keeps ``paid``, the remembered ``timer``, the highest applied ``seq``
+and the pending timers, each with the watermark that was current when it was
+registered. Orders are handled in groups (see ``blocks``): a group's state lists its
+orders with pending timers, and holds all others in one compact table.
+Rows apply in seq order, late rows too.
 After each ingest batch the event-time watermark W is the highest event time
 so far minus the allowed disorder minus 1 ms; when W has risen, pending timers
 at or below it fire in ascending order. A timer registered while already
@@ -25,29 +27,50 @@ at or below the order's highest applied seq is a copy.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
 from typing import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                        StatefulProcessorHandle, TimerValues)
 
 from tillwatch import schemas as S
+from tillwatch.streaming.blocks import named, put_orders, take_orders, tuples, unpacked
 
 NO_WATERMARK = -(1 << 62)
 # The watermark passes this time only when the input has ended. Timers beyond it, of events stamped in a
 # finer unit than seconds, wait for a later row of their order or for the end.
 END_OF_INPUT_MS = 9_100_000_000_000_000
 
-STATE_SCHEMA = T.StructType([
+LONGS = T.ArrayType(T.LongType())
+OPEN_ORDER = T.StructType([
+    T.StructField("order_id", T.LongType()),
     T.StructField("paid", T.BooleanType()),
     T.StructField("timer", T.LongType()),
     T.StructField("max_seq", T.LongType()),
-    T.StructField("pending_t", T.ArrayType(T.LongType())),
-    T.StructField("pending_wb", T.ArrayType(T.LongType())),
+    T.StructField("pending_t", LONGS),
+    T.StructField("pending_wb", LONGS),
+])
+# ``quiet`` is a table of the orders without pending timers: order, highest seq, paid.
+STATE_SCHEMA = T.StructType([
+    T.StructField("open", T.ArrayType(OPEN_ORDER)),
+    T.StructField("quiet", T.BinaryType()),
+    T.StructField("wake", T.LongType()),
 ])
+QUIET_COLUMNS = 3
+
+EVENT_ROWS = pa.schema([("order_id", pa.int64()), ("batch_no", pa.int64()), ("seq", pa.int64()), ("event_type", pa.string()),
+                        ("event_time", pa.int64()), ("w_before", pa.int64()), ("w_after", pa.int64())])
+STATE_ROWS = pa.schema([("order_id", pa.int64()), ("paid", pa.bool_()), ("timer", pa.int64()), ("max_seq", pa.int64()),
+                        ("pending_t", pa.list_(pa.int64())), ("pending_wb", pa.list_(pa.int64()))])
 
-OUTPUT_SCHEMA = S.ORDER_RESULT
+# Outcomes of a group, side by side.
+OUTPUT_SCHEMA = T.StructType([T.StructField("order_id", LONGS), T.StructField("status", T.ArrayType(T.StringType()))])
+OUTCOMES_PER_ROW = 10_000
 
 
 class OrderState:
@@ -67,9 +90,6 @@ class OrderState:
         ts = sorted(self.pending)
         return (self.paid, self.timer, self.max_seq, ts, [self.pending[t] for t in ts])
 
-    def is_initial(self) -> bool:
-        return not self.paid and self.timer == 0 and not self.pending
-
     def _reset(self):
         self.pending.pop(self.timer, None)
         self.paid, self.timer = False, 0
@@ -128,12 +148,10 @@ class OrderState:
 
 
 class OrderMonitorProcessor(StatefulProcessor):
-    """Row-based ``transformWithState`` processor: rows ``seq, order_id, event_type,
-    event_time`` and optionally ``batch_no, w_before, w_after``; output rows
-    ``order_id, status, result_msg, channel``.
+    """``transformWithState`` processor of groups of orders: blocks of ``EVENT_ROWS`` in, lists of outcomes out.
 
-    Per order and micro-batch it reads the state once, writes it once and registers
-    only wake-up times that are new, keeping calls to the state store to a minimum.
+    A null ``w_before`` stands for the stream's own watermark. Per group and micro-batch it reads the state
+    once, writes it once and keeps one Spark timer, for the order that is due first.
     """
 
     def __init__(self, profile="basic"):
@@ -141,71 +159,79 @@ class OrderMonitorProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("order", STATE_SCHEMA)
-
-    def _load(self) -> OrderState:
-        return OrderState(self.profile.delay_aware, self.state.get())
-
-    def _save(self, st: OrderState, before: set[int]) -> None:
-        if st.is_initial() and st.max_seq is None:
-            self.state.clear()
-        else:
-            self.state.update(st.to_row())
-        for ts in st.wake_times() - before:
-            self.handle.registerTimer(ts)
-
-    def _emit(self, key, statuses: list[str]) -> Iterator[Row]:
-        p = self.profile
-        for s in statuses:
-            yield Row(order_id=key[0], status=s, result_msg=p.messages[s], channel=p.channel(s))
+        self.state = handle.getValueState("orders", STATE_SCHEMA)
+
+    def _load(self, orders) -> tuple[dict[int, OrderState], np.ndarray, int | None]:
+        """The states of ``orders`` and of all orders with pending timers; the table of the others; the Spark timer."""
+        opened, quiet, wake = self.state.get() or ([], b"", None)
+        states = {o[0]: OrderState(self.profile.delay_aware, tuple(o)[1:]) for o in opened}
+        known, others = take_orders(quiet, QUIET_COLUMNS, orders)
+        for order_id, (max_seq, paid) in known.items():
+            states[order_id] = OrderState(self.profile.delay_aware, (paid, 0, max_seq, [], []))
+        return states, others, wake
+
+    def _save(self, states: dict[int, OrderState], others: np.ndarray, wake: int | None) -> None:
+        opened = [(order_id, *st.to_row()) for order_id, st in states.items() if st.pending]
+        quiet = [(order_id, st.max_seq, st.paid) for order_id, st in states.items() if not st.pending]
+        due = min((t for st in states.values() for t in st.wake_times()), default=None)
+        self.state.update((opened, put_orders(others, quiet), due))
+        if due != wake:
+            if wake is not None:
+                self.handle.deleteTimer(wake)
+            if due is not None:
+                self.handle.registerTimer(due)
+
+    def _emit(self, key, outcomes: list[tuple[int, str]]) -> Iterator[Row]:
+        for i in range(0, len(outcomes), OUTCOMES_PER_ROW):
+            orders, statuses = zip(*outcomes[i:i + OUTCOMES_PER_ROW])
+            yield Row(order_id=named(key, orders), status=list(statuses))
 
     def handleInitialState(self, key, initialState: Row, timerValues: TimerValues) -> None:
-        """Take over an order's state as ``order_id`` and the fields of ``STATE_SCHEMA``."""
-        st = OrderState(self.profile.delay_aware, tuple(initialState[f] for f in STATE_SCHEMA.fieldNames()))
-        self._save(st, set())
+        """Take over the states of orders from a block of ``STATE_ROWS``."""
+        table = unpacked([initialState], STATE_ROWS)
+        states, others, wake = self._load(table["order_id"].to_numpy())
+        for order_id, *row in tuples(table):
+            states[order_id] = OrderState(self.profile.delay_aware, row)
+        self._save(states, others, wake)
+
+    def _apply(self, st: OrderState, events: Iterator[tuple], live_wm: int) -> Iterator[str]:
+        """Statuses from the ``events`` of one order, which come by ingest batch and seq."""
+        applied = last = st.max_seq
+        fresh = (e for e in events if applied is None or e[2] > applied)
+        for _, batch in groupby(fresh, key=itemgetter(1)):
+            before = None
+            for _, _, seq, kind, time, w_before, w_after in batch:
+                if before is None:
+                    before = live_wm if w_before is None else w_before
+                    yield from st.fire(before)
+                if seq != last:  # else a copy
+                    yield from st.apply(kind, time, before)
+                    last = seq
+                    st.max_seq = seq if st.max_seq is None else max(st.max_seq, seq)
+            if w_after is not None and w_after > before:
+                yield from st.fire(w_after)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         spark_wm = timerValues.getCurrentWatermarkInMs()
         live_wm = spark_wm if spark_wm > 0 else NO_WATERMARK
-        batch = {}
-        for r in rows:
-            d = r.asDict()
-            b = d.get("batch_no") or 0
-            wb = d["w_before"] if "w_before" in d else live_wm
-            wa = d.get("w_after")
-            batch[d["seq"]] = (b, d["seq"], d["event_type"], d["event_time"],
-                               NO_WATERMARK if wb is None else wb, wa)
-        st = self._load()
-        before = st.wake_times()
-        todo = sorted(v for v in batch.values() if st.max_seq is None or v[1] > st.max_seq)
-        out: list[str] = []
-        i = 0
-        while i < len(todo):
-            b, _, _, _, wb, wa = todo[i]
-            out += st.fire(wb)
-            while i < len(todo) and todo[i][0] == b:
-                _, _, typ, t, _, _ = todo[i]
-                out += st.apply(typ, int(t), wb)
-                i += 1
-            if wa is not None and wa > wb:
-                out += st.fire(wa)
-        if todo:
-            top = max(v[1] for v in todo)
-            st.max_seq = top if st.max_seq is None else max(st.max_seq, top)
-        self._save(st, before)
-        yield from self._emit(key, out)
+        table = unpacked(rows, EVENT_ROWS).sort_by([(c, "ascending") for c in ("order_id", "batch_no", "seq")])
+        states, others, wake = self._load(np.unique(table["order_id"].to_numpy()))
+        outcomes = []
+        for order_id, events in groupby(tuples(table), key=itemgetter(0)):
+            if order_id not in states:
+                states[order_id] = OrderState(self.profile.delay_aware)
+            outcomes += [(order_id, s) for s in self._apply(states[order_id], events, live_wm)]
+        self._save(states, others, wake)
+        yield from self._emit(key, outcomes)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        row = self.state.get()
-        if row is None:
-            return
-        st = OrderState(self.profile.delay_aware, row)
-        before = st.wake_times()
         watermark = timerValues.getCurrentWatermarkInMs()
-        out = st.fire(watermark if watermark < END_OF_INPUT_MS else None)
-        self._save(st, before - {expiredTimerInfo.getExpiryTimeInMs()})
-        yield from self._emit(key, out)
+        states, others, _ = self._load(np.array([], np.int64))
+        due = watermark if watermark < END_OF_INPUT_MS else None
+        outcomes = [(order_id, s) for order_id, st in states.items() for s in st.fire(due)]
+        self._save(states, others, None)
+        yield from self._emit(key, outcomes)
 
     def close(self) -> None:
         pass
