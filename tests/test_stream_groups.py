@@ -44,3 +44,10 @@ def test_monitor_keeps_few_states(spark):
     others = {r[0] for r in got.where("status != 'paid'").collect()}
     assert others == set(late)
     assert _groups(spark, ckpt, "orders") == 3  # Two, and one of the rows without an order.
+
+
+def test_paid_on_time_keeps_few_states(spark):
+    got, ckpt = _stream(spark, _events(spark), lambda rows: J.paid_on_time(rows, groups=2))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (o, BASE, BASE + 10, 10, f"t{o}") for o in range(ORDERS) if o % 3]
+    assert _groups(spark, ckpt, "firsts") == 3

@@ -191,15 +191,11 @@ def late_rows_quarantine_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order emitted once, as soon as its first pay follows its first create in time."""
-    from tillwatch.streaming.monitor import PAID_ON_TIME_SCHEMA, PaidOnTimeProcessor
     run, table = _replay(spark, base_dir, "paid-on-time")
     landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
 
     def start():
-        rows = J.read_landing(spark, landing, S.ORDER_EVENTS).where(F.col("event_type").isin("create", "pay"))
-        matched = rows.select("seq", "order_id", "event_type", "event_time", "tx_id").groupBy("order_id") \
-            .transformWithState(PaidOnTimeProcessor(), PAID_ON_TIME_SCHEMA, "Append", "None")
-        return J.start_append(matched, out, ckpt)
+        return J.start_append(J.paid_on_time(J.read_landing(spark, landing, S.ORDER_EVENTS)), out, ckpt)
 
     _run_legs(table, landing, start)
     return spark.read.parquet(out)

@@ -20,7 +20,8 @@ from tillwatch.operators.feedparse import split_line
 from tillwatch.session import ROCKSDB_PROVIDER
 from tillwatch.sources.sinks import label_column
 from tillwatch.streaming.blocks import GROUPS, in_blocks
-from tillwatch.streaming.monitor import EVENT_ROWS, NO_WATERMARK, OUTPUT_SCHEMA, STATE_ROWS, OrderMonitorProcessor
+from tillwatch.streaming.monitor import (EVENT_ROWS, MATCH_ROWS, NO_WATERMARK, OUTPUT_SCHEMA, PAID_ON_TIME_SCHEMA, STATE_ROWS,
+                                         OrderMonitorProcessor, PaidOnTimeProcessor)
 
 
 # The latest and, negated, the earliest event time that moves Spark's watermark.
@@ -111,6 +112,15 @@ def with_messages(outcomes: DataFrame, prof) -> DataFrame:
                            by_status({s: prof.channel(s) for s in prof.messages}).alias("channel"))
 
 
+def paid_on_time(events: DataFrame, groups: int = GROUPS) -> DataFrame:
+    """Orders of a stream of events whose first pay follows their first create in time, each once."""
+    rows = events.where(F.col("event_type").isin("create", "pay"))
+    matches = in_blocks(rows, MATCH_ROWS, groups).groupBy("order_group").transformWithState(
+        PaidOnTimeProcessor(), PAID_ON_TIME_SCHEMA, "Append", "None")
+    return matches.select(F.inline(F.arrays_zip(*matches.columns))).select(
+        "order_id", "create_time", "pay_time", (F.col("pay_time") - F.col("create_time")).alias("latency_s"), "tx_id")
+
+
 def parsed_feed_events(lines: DataFrame) -> DataFrame:
     """Typed events of the valid feed lines, with line_no as seq."""
     df = split_line(lines)

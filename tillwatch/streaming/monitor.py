@@ -237,27 +237,26 @@ class OrderMonitorProcessor(StatefulProcessor):
         pass
 
 
+# Matches of a group, side by side.
 PAID_ON_TIME_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("create_time", T.LongType()),
-    T.StructField("pay_time", T.LongType()),
-    T.StructField("latency_s", T.LongType()),
-    T.StructField("tx_id", T.StringType()),
-])
-
-FIRSTS_SCHEMA = T.StructType([
-    T.StructField("c_seq", T.LongType()),
-    T.StructField("c_time", T.LongType()),
-    T.StructField("p_seq", T.LongType()),
-    T.StructField("decided", T.BooleanType()),
-    T.StructField("max_seq", T.LongType()),
+    T.StructField("order_id", LONGS),
+    T.StructField("create_time", LONGS),
+    T.StructField("pay_time", LONGS),
+    T.StructField("tx_id", T.ArrayType(T.StringType())),
 ])
+MATCH_ROWS = pa.schema([("order_id", pa.int64()), ("seq", pa.int64()), ("event_type", pa.string()),
+                        ("event_time", pa.int64()), ("tx_id", pa.string())])
+# ``orders`` is a table: order, stage, time of the first create, highest seq.
+FIRSTS_SCHEMA = T.StructType([T.StructField("orders", T.BinaryType())])
+FIRSTS_COLUMNS = 4
+NEW, CREATED, PAID_FIRST, DECIDED = range(4)
 
 
 class PaidOnTimeProcessor(StatefulProcessor):
     """Emit an order once its first create and first pay (by seq) have both arrived and
     the pay came after the create and before its deadline. Rows arrive in seq order, so
-    the first create or pay seen is the first by seq; after the decision only a marker stays."""
+    the first create or pay seen is the first by seq; after the decision only a marker stays.
+    Takes groups of orders as blocks of ``MATCH_ROWS``."""
 
     def __init__(self, timeout_s: int = S.PAYMENT_TIMEOUT_S):
         self.timeout_s = timeout_s
@@ -266,33 +265,35 @@ class PaidOnTimeProcessor(StatefulProcessor):
         self.state = handle.getValueState("firsts", FIRSTS_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
-        c_seq = c_time = p_seq = max_seq = None
-        decided = False
+        table = unpacked(rows, MATCH_ROWS).sort_by([("order_id", "ascending"), ("seq", "ascending")])
         row = self.state.get()
-        if row is not None:
-            c_seq, c_time, p_seq, decided, max_seq = row
-        fresh = sorted({r.seq: (r.seq, r.event_type, r.event_time, r.tx_id) for r in rows}.values(),
-                       key=lambda v: v[0])
-        if max_seq is not None:
-            fresh = [v for v in fresh if v[0] > max_seq]
-        for seq, typ, t, tx in fresh:
-            if decided:
-                break
-            if typ == "create" and c_seq is None:
-                c_seq, c_time = int(seq), int(t)
-                if p_seq is not None:
-                    decided = True          # pay came first: never on time
-            elif typ == "pay" and p_seq is None:
-                p_seq = int(seq)
-                if c_seq is not None:
-                    decided = True
-                    if int(t) < c_time + self.timeout_s:
-                        yield Row(order_id=key[0], create_time=c_time, pay_time=int(t),
-                                  latency_s=int(t) - c_time, tx_id=tx)
-        if fresh:
-            top = fresh[-1][0]
-            max_seq = top if max_seq is None else max(max_seq, top)
-        self.state.update((c_seq, c_time, p_seq, decided, max_seq))
+        known, others = take_orders(row[0] if row else None, FIRSTS_COLUMNS, np.unique(table["order_id"].to_numpy()))
+        matches, changed, order = [], [], None
+        stage = created = applied = top = None
+        for order_id, seq, kind, time, tx_id in tuples(table):
+            if order_id != order:
+                if order is not None:
+                    changed.append((order, stage, created, top))
+                order = order_id
+                stage, created, top = known.get(order_id, (NEW, 0, None))
+                applied = top
+            if applied is not None and seq <= applied:
+                continue  # a copy
+            top = seq if top is None else max(top, seq)
+            if stage == NEW:
+                stage, created = (CREATED, time) if kind == "create" else (PAID_FIRST, 0)
+            elif stage == CREATED and kind == "pay":
+                stage = DECIDED
+                if time < created + self.timeout_s:
+                    matches.append((order_id, created, time, tx_id))
+            elif stage == PAID_FIRST and kind == "create":
+                stage = DECIDED  # never on time
+        if order is not None:
+            changed.append((order, stage, created, top))
+        self.state.update((put_orders(others, changed),))
+        if matches:
+            orders, creates, pays, tx_ids = zip(*matches)
+            yield Row(order_id=named(key, orders), create_time=list(creates), pay_time=list(pays), tx_id=list(tx_ids))
 
     def close(self) -> None:
         pass
