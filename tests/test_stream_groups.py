@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas as S
 from tillwatch.session import scratch_path, ship_library
 from tillwatch.streaming import jobs as J
+from tillwatch.streaming.seen import drop_numbered_replays
 
 BASE = 1558430000
 ORDERS = 300
@@ -51,3 +52,10 @@ def test_paid_on_time_keeps_few_states(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         (o, BASE, BASE + 10, 10, f"t{o}") for o in range(ORDERS) if o % 3]
     assert _groups(spark, ckpt, "firsts") == 3
+
+
+def test_numbers_far_apart_keep_few_states(spark):
+    rows = _events(spark).withColumn("seq", F.col("seq") * 10**12 - 10**14)
+    got, ckpt = _stream(spark, rows, lambda stream: drop_numbered_replays(stream, "seq", groups=2))
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+    assert _groups(spark, ckpt, "seen") == 2
