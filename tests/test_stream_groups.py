@@ -1,12 +1,16 @@
 """Streams that keep their state by groups of orders or numbers, with made-up events."""
 
 import os
+from types import SimpleNamespace
 
+import pyarrow as pa
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.session import scratch_path, ship_library
 from tillwatch.streaming import jobs as J
+from tillwatch.streaming.monitor import EVENT_ROWS, NO_WATERMARK, OrderMonitorProcessor
 from tillwatch.streaming.seen import drop_numbered_replays
 
 BASE = 1558430000
@@ -59,3 +63,16 @@ def test_numbers_far_apart_keep_few_states(spark):
     got, ckpt = _stream(spark, rows, lambda stream: drop_numbered_replays(stream, "seq", groups=2))
     assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
     assert _groups(spark, ckpt, "seen") == 2
+
+
+def test_orders_the_watermark_has_passed_do_not_stay_open():
+    passed = (BASE + 5000) * 1000
+    rows = [(1, 0, 1, "create", BASE, NO_WATERMARK, BASE * 1000), (2, 7, 2, "create", BASE + 5000, passed, passed)]
+    block = pa.RecordBatch.from_pylist([dict(zip(EVENT_ROWS.names, r)) for r in rows], EVENT_ROWS).serialize().to_pybytes()
+    saved = []
+    state = SimpleNamespace(get=lambda: None, update=saved.append)
+    monitor = OrderMonitorProcessor()
+    monitor.init(SimpleNamespace(getValueState=lambda *_: state, registerTimer=lambda _: None))
+    found = list(monitor.handleInputRows((0,), iter([Row(block=block)]), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)))
+    assert found == [Row(order_id=[1], status=[S.UNPAID])]
+    assert [order[0] for order in saved[0][0]] == [2]

@@ -73,10 +73,19 @@ def unpacked(rows: Iterator[Row], schema: pa.Schema) -> pa.Table:
     return table.set_column(at, schema.field(at), table["order_id"].fill_null(0))
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values, by way of NumPy where that keeps them as they are."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if pa.types.is_string(column.type) or pa.types.is_integer(column.type) and not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def tuples(table: pa.Table) -> Iterator[tuple]:
     """The rows of a table as tuples, made a part at a time."""
     for part in table.to_batches(max_chunksize=50_000):
-        yield from zip(*[column.to_pylist() for column in part.columns])
+        yield from zip(*map(_values, part.columns))
 
 
 def take_orders(kept: bytes | None, width: int, orders: np.ndarray) -> tuple[dict[int, list[int]], np.ndarray]:

@@ -18,8 +18,9 @@ a micro-batch carries several ingest batches (a replay of a finished log, or a
 trigger that falls behind), rows may carry ``w_before`` / ``w_after``: the
 watermark in force before and after their ingest batch. The processor then
 fires timers between the ingest batches of one order exactly as a per-batch
-run would; for orders without later rows the firing is deferred to Spark's
-timer, which does not change what is emitted.
+run would. Orders without later rows fire up to the latest watermark that any row of
+their group had before it, and what is due after that waits for Spark's timer, which
+does not change what is emitted.
 
 Replays are dropped per order: seq rises with arrival, so a row whose seq is
 at or below the order's highest applied seq is a copy.
@@ -27,12 +28,11 @@ at or below the order's highest applied seq is a copy.
 
 from __future__ import annotations
 
-from itertools import groupby
-from operator import itemgetter
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
@@ -42,6 +42,8 @@ from tillwatch import schemas as S
 from tillwatch.streaming.blocks import named, put_orders, take_orders, tuples, unpacked
 
 NO_WATERMARK = -(1 << 62)
+# Later than any watermark.
+NEVER = 1 << 80
 # The watermark passes this time only when the input has ended. Timers beyond it, of events stamped in a
 # finer unit than seconds, wait for a later row of their order or for the end.
 END_OF_INPUT_MS = 9_100_000_000_000_000
@@ -76,7 +78,8 @@ OUTCOMES_PER_ROW = 10_000
 class OrderState:
     """The per-order monitor state and its transitions (plain Python, one order at a time)."""
 
-    __slots__ = ("delay_aware", "paid", "timer", "max_seq", "pending")
+    # No pending timer is due before the watermark ``due``.
+    __slots__ = ("delay_aware", "paid", "timer", "max_seq", "pending", "due")
 
     def __init__(self, delay_aware: bool, row=None):
         self.delay_aware = delay_aware
@@ -85,6 +88,7 @@ class OrderState:
         else:
             self.paid, self.timer, self.max_seq = bool(row[0]), int(row[1]), row[2]
             self.pending = dict(zip(row[3] or [], row[4] or []))
+        self.due = min(map(max, self.pending, (wb + 1 for wb in self.pending.values())), default=NEVER)
 
     def to_row(self):
         ts = sorted(self.pending)
@@ -97,10 +101,11 @@ class OrderState:
     def _add(self, t: int, wb: int):
         # A value already pending keeps its first registration.
         self.pending.setdefault(t, wb)
+        self.due = min(self.due, max(t, wb + 1))
         self.timer = t
 
-    def apply(self, typ, t_s: int, wb: int) -> list[str]:
-        """Apply one create or pay row; other types do nothing."""
+    def apply(self, typ, t_s: int, wb: int) -> str | None:
+        """Apply one create or pay row, which has one outcome at most; other types do nothing."""
         tm = t_s * 1000
         if typ == "create":
             if self.paid:
@@ -108,28 +113,27 @@ class OrderState:
                     if self.timer > 0:
                         status = S.PAID if self.timer >= tm else S.PAID_CREATE_DELAYED
                         self._reset()
-                        return [status]
-                    return []
+                        return status
+                    return None
                 self._reset()
-                return [S.PAID]
+                return S.PAID
             self._add(tm + S.PAYMENT_TIMEOUT_S * 1000, wb)
-            return []
+            return None
         if typ == "pay":
             if self.timer > 0:
                 status = S.PAID if self.timer > tm else S.PAID_LATE
                 self._reset()
-                return [status]
+                return status
             self.paid = True
             self._add(tm, wb)
-            return []
-        return []
+        return None
 
     def fire(self, w: int | None) -> list[str]:
         """Fire pending timers due at watermark ``w`` (all of them when ``w`` is None)."""
         out = []
-        for t in sorted(self.pending):
-            if w is not None and not (t <= w and w > self.pending[t]):
-                continue
+        if w is not None and w < self.due:
+            return out
+        for t in sorted(t for t, wb in self.pending.items() if w is None or t <= w and w > wb):
             del self.pending[t]
             if self.paid:
                 out.append(S.PAY_WITHOUT_CREATE)
@@ -139,6 +143,7 @@ class OrderState:
             else:
                 out.append(S.UNPAID)
                 self.paid, self.timer = False, 0
+        self.due = min((max(t, wb + 1) for t, wb in self.pending.items()), default=NEVER)
         return out
 
     def wake_times(self) -> set[int]:
@@ -194,33 +199,47 @@ class OrderMonitorProcessor(StatefulProcessor):
             states[order_id] = OrderState(self.profile.delay_aware, row)
         self._save(states, others, wake)
 
-    def _apply(self, st: OrderState, events: Iterator[tuple], live_wm: int) -> Iterator[str]:
-        """Statuses from the ``events`` of one order, which come by ingest batch and seq."""
-        applied = last = st.max_seq
-        fresh = (e for e in events if applied is None or e[2] > applied)
-        for _, batch in groupby(fresh, key=itemgetter(1)):
-            before = None
-            for _, _, seq, kind, time, w_before, w_after in batch:
-                if before is None:
-                    before = live_wm if w_before is None else w_before
-                    yield from st.fire(before)
-                if seq != last:  # else a copy
-                    yield from st.apply(kind, time, before)
-                    last = seq
-                    st.max_seq = seq if st.max_seq is None else max(st.max_seq, seq)
-            if w_after is not None and w_after > before:
-                yield from st.fire(w_after)
+    def _apply(self, table: pa.Table, states: dict[int, OrderState], live_wm: int) -> list[tuple[int, str]]:
+        """Outcomes of the rows of ``table``, which come by order, ingest batch and seq."""
+        outcomes = []
+        st = order = batch = applied = last = None
+        before = after = NO_WATERMARK
+        for order_id, batch_no, seq, kind, time, w_before, w_after in tuples(table):
+            if st is None or order_id != order:
+                if st is not None and after >= st.due:
+                    outcomes += [(order, s) for s in st.fire(after)]
+                order, batch, after = order_id, None, NO_WATERMARK
+                st = states.get(order_id)
+                if st is None:
+                    st = states[order_id] = OrderState(self.profile.delay_aware)
+                applied = last = st.max_seq
+            if seq == last or applied is not None and seq <= applied:
+                continue  # a copy
+            if batch_no != batch:
+                batch, before = batch_no, live_wm if w_before is None else w_before
+                # The watermark after the batch before this one was not above it.
+                if before >= st.due:
+                    outcomes += [(order_id, s) for s in st.fire(before)]
+                after = before if w_after is None else w_after
+            status = st.apply(kind, time, before)
+            if status is not None:
+                outcomes.append((order_id, status))
+            last = seq
+            if st.max_seq is None or seq > st.max_seq:
+                st.max_seq = seq
+        if st is not None and after >= st.due:
+            outcomes += [(order, s) for s in st.fire(after)]
+        return outcomes
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         spark_wm = timerValues.getCurrentWatermarkInMs()
         live_wm = spark_wm if spark_wm > 0 else NO_WATERMARK
         table = unpacked(rows, EVENT_ROWS).sort_by([(c, "ascending") for c in ("order_id", "batch_no", "seq")])
         states, others, wake = self._load(np.unique(table["order_id"].to_numpy()))
-        outcomes = []
-        for order_id, events in groupby(tuples(table), key=itemgetter(0)):
-            if order_id not in states:
-                states[order_id] = OrderState(self.profile.delay_aware)
-            outcomes += [(order_id, s) for s in self._apply(states[order_id], events, live_wm)]
+        outcomes = self._apply(table, states, live_wm)
+        reached = pc.max(table["w_before"]).as_py()
+        if reached is not None:
+            outcomes += [(order_id, s) for order_id, st in states.items() if reached >= st.due for s in st.fire(reached)]
         self._save(states, others, wake)
         yield from self._emit(key, outcomes)
 
