@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas as S
 from tillwatch.session import scratch_path, ship_library
 from tillwatch.streaming import jobs as J
+from tillwatch.streaming.blocks import in_blocks
 from tillwatch.streaming.monitor import EVENT_ROWS, NO_WATERMARK, OrderMonitorProcessor
 from tillwatch.streaming.seen import drop_numbered_replays
 
@@ -76,3 +77,10 @@ def test_orders_the_watermark_has_passed_do_not_stay_open():
     found = list(monitor.handleInputRows((0,), iter([Row(block=block)]), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)))
     assert found == [Row(order_id=[1], status=[S.UNPAID])]
     assert [order[0] for order in saved[0][0]] == [2]
+
+
+def test_gathered_groups_make_one_block_each(spark):
+    rows = spark.range(0, 1000, 1, 7).select(F.col("id").alias("order_id"))
+    blocks = in_blocks(rows, pa.schema([("order_id", pa.int64())]), groups=20, gather=True).collect()
+    assert sorted(b.order_group for b in blocks) == list(range(20))
+    assert sum(pa.ipc.read_record_batch(pa.py_buffer(b.block), pa.schema([("order_id", pa.int64())])).num_rows for b in blocks) == 1000

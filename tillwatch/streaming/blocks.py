@@ -55,10 +55,13 @@ def packed(rows: DataFrame, schema: pa.Schema, group: Column) -> DataFrame:
         _pack(schema), "order_group int, block binary")
 
 
-def in_blocks(rows: DataFrame, schema: pa.Schema, groups: int = GROUPS) -> DataFrame:
-    """The rows packed by group of ``order_id``."""
-    return packed(rows, schema, F.when(F.col("order_id").isNull(), NO_ORDER)
-                  .otherwise(F.pmod(F.xxhash64("order_id"), F.lit(groups))))
+def in_blocks(rows: DataFrame, schema: pa.Schema, groups: int = GROUPS, gather: bool = False) -> DataFrame:
+    """The rows packed by group of ``order_id``.
+
+    With ``gather``, the rows of a group are brought together first. That makes one block of nearly every
+    group, where each block is a call of its own."""
+    group = F.when(F.col("order_id").isNull(), NO_ORDER).otherwise(F.pmod(F.xxhash64("order_id"), F.lit(groups)))
+    return packed(rows.repartition(group).sortWithinPartitions(group) if gather else rows, schema, group)
 
 
 def read_blocks(rows: Iterator[Row], schema: pa.Schema) -> pa.Table:

@@ -100,7 +100,7 @@ def monitor_events(events: DataFrame, profile="basic", watermarks: DataFrame | N
     ev = ev.withColumn("batch_no", F.coalesce("batch_no", F.lit(0)))
     found = in_blocks(ev, EVENT_ROWS, groups).groupBy("order_group").transformWithState(
         OrderMonitorProcessor(prof), OUTPUT_SCHEMA, "Append", "EventTime",
-        initialState=in_blocks(initial_state, STATE_ROWS, groups).groupBy("order_group") if initial_state else None)
+        initialState=in_blocks(initial_state, STATE_ROWS, groups, gather=True).groupBy("order_group") if initial_state else None)
     return with_messages(found.select(F.inline(F.arrays_zip("order_id", "status"))), prof)
 
 
