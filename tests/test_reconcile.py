@@ -139,3 +139,14 @@ def test_hot_order_is_split_across_chunks(spark):
     one = sorted(map(tuple, order_outcomes(df, "basic").collect()))
     assert sorted(map(tuple, order_outcomes(df, "basic", chunk_rows=1000).collect())) == one
     assert one == brute(rows, "basic")
+
+
+def test_small_orders_are_not_cut(spark, monkeypatch):
+    # Made-up orders of a few rows each, in a log of several chunks: nothing has to be carried between chunks.
+    from tillwatch.operators import reconcile
+    kept = []
+    monkeypatch.setattr(reconcile, "_keep", lambda df, cached: kept.append(df) or df)
+    rows = [(i % 1000, i, "create" if i % 3 else "pay", 1_700_000_000 + i) for i in range(4000)]
+    got = order_outcomes(spark.createDataFrame(rows, SCHEMA), "basic", chunk_rows=1000)
+    assert sorted(map(tuple, got.collect())) == brute(rows, "basic")
+    assert not kept

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas as S
 from tillwatch.functions.temporal import US_PER_DAY
 from tillwatch.operators.reconcile import last_timer_changes, lifecycle_rows, row_effects, row_outcomes
+from tillwatch.session import scratch_path
 
 FINISHED = "day_no int, place string"
 # An order's last row (is_pay, t) has no ``val``; each pending timer is a row with its time in ms as ``val``.
@@ -57,9 +58,7 @@ def _next_state(before: DataFrame, effects: DataFrame) -> DataFrame:
 def _add_day(events: DataFrame, store: str, day, previous: tuple[int, str] | None, chunk_rows: int | None) -> str:
     """Work out one day from its rows and the state saved by the previous one; returns the attempt's place."""
     spark = events.sparkSession
-    at = [F.timestamp_micros(F.lit((day.day_no + i) * US_PER_DAY)) for i in (0, 1)]
-    rows = lifecycle_rows(events.where((F.col("arrived_at") >= at[0]) & (F.col("arrived_at") < at[1]))).select(
-        "order_id", "seq", "event_type", "event_time")
+    rows = events.where(F.col("day_no") == day.day_no).select("order_id", "seq", "event_type", "event_time")
     before = (spark.read.schema(STATE).parquet(os.path.join(store, "days", previous[1], "state")) if previous
               else spark.createDataFrame([], STATE))
     carried = before.where("val is null").select("order_id", F.lit(day.lo - 1).alias("seq"),
@@ -94,6 +93,11 @@ def report_new_days(events: DataFrame, store: str, chunk_rows: int | None = None
     day_no = F.floor(F.unix_micros("arrived_at") / F.lit(US_PER_DAY)).cast("int")
     days = (events.where("arrived_at is not null").groupBy(day_no.alias("day_no"))
                   .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).collect())
+    # One folder for each day, so that a day's run reads its own rows only.
+    by_day = scratch_path(spark, "events-by-day")
+    (lifecycle_rows(events.where("arrived_at is not null")).select("order_id", "seq", "event_type", "event_time", day_no.alias("day_no"))
+        .write.partitionBy("day_no").parquet(by_day))
+    events = spark.read.schema("order_id long, seq long, event_type string, event_time long, day_no int").parquet(by_day)
     for day in sorted(days):
         place = _add_day(events, store, day, previous, chunk_rows)
         spark.range(0, 1, 1, 1).select(F.lit(day.day_no).alias("day_no"), F.lit(place).alias("place")).write.mode("append").parquet(

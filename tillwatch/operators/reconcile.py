@@ -18,8 +18,9 @@ an add, a ``max_by`` per (order, value).
 
 Skew: a single order (a health-check probe, say) may hold a large share of the
 log. Windows are therefore partitioned by ``(order_id, chunk)``, where ``chunk``
-cuts the seq axis into ranges, and the prefix values are carried across chunks
-through a small per-chunk table scanned per order. No task ever holds more
+cuts the seq axis into ranges for orders of more than one chunk's rows, and the
+prefix values are carried across their chunks through a small per-chunk table
+scanned per order. All other orders are one chunk each. No task ever holds more
 than one chunk of one order's rows, and no array of rows is built.
 """
 
@@ -70,6 +71,12 @@ def seq_chunk(rows: DataFrame, chunk_rows: int | None, n_chunks: int | None, sta
     return F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
+def _large_orders(rows: DataFrame, chunk_rows: int) -> list[int]:
+    """Orders of more than ``chunk_rows`` rows, of which a log has at most one for every ``chunk_rows`` rows."""
+    sizes = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    return [r.order_id for r in sizes.where((F.col("n") > chunk_rows) & F.col("order_id").isNotNull()).select("order_id").collect()]
+
+
 def _keep(df: DataFrame, cached: list) -> DataFrame:
     """Persist ``df`` (memory, spilling to disk) and fill the cache now, before two
     branches read it."""
@@ -119,6 +126,12 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
         (F.col("event_type") == "pay").alias("is_pay"),
         F.col("event_time").alias("t"))
     chunk = seq_chunk(acting, chunk_rows, n_chunks, stats)
+    # Only the chunks of large orders carry values from one to the next, unless the number of chunks is given.
+    split = F.lit(True)
+    if chunk is not None and n_chunks is None:
+        large = _large_orders(acting, chunk_rows or DEFAULT_CHUNK_ROWS)
+        split = F.coalesce(F.col("order_id").isin(large), F.lit(False))
+        chunk = F.when(split, chunk).otherwise(0) if large else None
     single_chunk = chunk is None
     acting = acting.withColumn("chunk", F.lit(0).cast("bigint") if single_chunk else chunk)
 
@@ -144,7 +157,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
          .over(w_before).alias("l_last_pay_pos"))
 
     if single_chunk:
-        # The whole log is one chunk: nothing is carried between chunks.
+        # Every order is one chunk: nothing is carried between chunks.
         rows = rows.select("*", F.lit(None).cast("boolean").alias("c_last_pay_pos"))
     else:
         # The windowed rows feed both the chunk table and the join back: keep them
@@ -154,7 +167,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
         rows = _keep(rows, cached)
         # Per chunk: its last row and last pay, carried to the next chunk of the order.
         # max_by over primitive columns keeps this a hash aggregation.
-        c1 = (rows.groupBy("order_id", "chunk")
+        c1 = (rows.where(split).groupBy("order_id", "chunk")
                   .agg(F.max_by("is_pay", "seq").alias("last_is_pay"),
                        F.max_by("pos", "seq").alias("last_pos"),
                        F.max_by("v", "seq").alias("last_v"),
@@ -164,7 +177,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
             F.lag(F.struct(F.col("last_is_pay").alias("is_pay"), F.col("last_pos").alias("pos"),
                            F.col("last_v").alias("v"))).over(w_chunk).alias("prev_last"),
             F.last("last_pay_pos", ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"))
-        rows = rows.join(c1, ["order_id", "chunk"])
+        rows = rows.join(c1, ["order_id", "chunk"], "left")
 
     fic = F.col("first_in_chunk")
     if single_chunk:
@@ -214,7 +227,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
             F.lit(0).cast("long").alias(f"nc_off_{p.name}"), F.lit(None).cast("long").alias(f"z_off_{p.name}"))])
     else:
         rows = _keep(rows, cached)
-        c2 = rows.groupBy("order_id", "chunk").agg(*[x for p in profs for x in (
+        c2 = rows.where(split).groupBy("order_id", "chunk").agg(*[x for p in profs for x in (
             F.sum((F.col(f"step_{p.name}") == _FLIP).cast("long")).alias(f"cnt_{p.name}"),
             F.max(F.when(F.col(f"step_{p.name}") == _RESET, F.col(f"nc_{p.name}"))).alias(f"zl_{p.name}"))])
         c2 = c2.select("order_id", "chunk", *[f"zl_{p.name}" for p in profs],
@@ -223,13 +236,14 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
         c2 = c2.select("order_id", "chunk", *[f"nc_off_{p.name}" for p in profs],
                        *[F.max(F.col(f"nc_off_{p.name}") + F.col(f"zl_{p.name}")).over(w_chunk_before)
                          .alias(f"z_off_{p.name}") for p in profs])
-        rows = rows.join(c2, ["order_id", "chunk"])
+        rows = rows.join(c2, ["order_id", "chunk"], "left")
 
     flags = []
     for p in profs:
         n = p.name
-        nc = F.col(f"nc_off_{n}") + F.col(f"nc_{n}")
-        z = F.greatest(F.col(f"nc_off_{n}") + F.col(f"z_{n}"), F.col(f"z_off_{n}"))
+        offset = F.coalesce(f"nc_off_{n}", F.lit(0))
+        nc = offset + F.col(f"nc_{n}")
+        z = F.greatest(offset + F.col(f"z_{n}"), F.col(f"z_off_{n}"))
         h = F.pmod(nc - z, F.lit(2)) == 1
         flags += [(h & ~F.col(f"neg_{n}")).alias(f"e_{n}"), (F.col(f"neg_{n}") & ~h).alias(f"noop_{n}")]
     rows = rows.select("order_id", "seq", "is_pay", "t", "v", "p_v", *flags)
