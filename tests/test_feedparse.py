@@ -52,3 +52,8 @@ def test_only_commas_at_the_very_end_are_trailing_fields(spark):
     lines = spark.createDataFrame([(1, "1,pay,x,5,\r"), (2, "1,pay,x,5\r"), (3, "1,pay,x,5,,")], "line_no long, value string")
     good = {r.line_no for r in split_line(lines).where("reason is null").collect()}
     assert good == {1, 3}
+
+
+def test_fields_are_split_once_a_line(spark):
+    events = split_line(frame(spark)).where("reason is null").select("_order_id", "_event_time")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -27,7 +27,10 @@ REASON_EVENT_TIME_RANGE = "event_time out of 64-bit range"
 
 def split_line(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``parsed``: order_id, event_type, tx_id, event_time (or NULL), and ``reason``."""
-    fields = F.split(F.regexp_replace(F.col(value), r",+\z", ""), ",", -1)
+    text = F.when(F.endswith(F.col(value), F.lit(",")), F.rtrim(F.col(value), F.lit(","))).otherwise(F.col(value))
+    # As a generated column the fields are found once a line, and not again wherever a rule or a filter reads them.
+    lines = lines.select("*", F.explode_outer(F.array(F.split(text, ",", -1))).alias("_fields"))
+    fields = F.col("_fields")
     f1, f4 = F.get(fields, 0), F.get(fields, 3)
     id_ok, time_ok = is_signed_digits(f1), is_signed_digits(f4)
     order_id = ascii_digits(f1).try_cast("bigint")
@@ -44,7 +47,7 @@ def split_line(lines: DataFrame, value: str = "value") -> DataFrame:
         order_id.alias("_order_id"),
         F.get(fields, 1).alias("_event_type"),
         F.get(fields, 2).alias("_tx_id"),
-        event_time.alias("_event_time"))
+        event_time.alias("_event_time")).drop("_fields")
 
 
 def parse_order_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
