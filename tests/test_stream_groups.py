@@ -84,3 +84,16 @@ def test_gathered_groups_make_one_block_each(spark):
     blocks = in_blocks(rows, pa.schema([("order_id", pa.int64())]), groups=20, gather=True).collect()
     assert sorted(b.order_group for b in blocks) == list(range(20))
     assert sum(pa.ipc.read_record_batch(pa.py_buffer(b.block), pa.schema([("order_id", pa.int64())])).num_rows for b in blocks) == 1000
+
+
+def test_quarantine_remembers_malformed_lines_only(spark):
+    run = scratch_path(spark, "test-quarantine")
+    landing, out, ckpt = (os.path.join(run, n) for n in ("landing", "out", "ckpt"))
+    schema = "line_no long, value string"
+    # Invented lines, every tenth malformed, all delivered twice.
+    lines = spark.createDataFrame([(i, f"{i},pay,,5" if i % 10 else f"{i};pay") for i in range(200)] * 2, schema)
+    lines.write.parquet(landing)
+    J.run_to_end(J.start_append(J.quarantine_lines(J.read_landing(spark, landing, schema)), out, ckpt))
+    expected = [(i, f"{i};pay") for i in range(0, 200, 10)]
+    assert sorted((r.line_no, r.value) for r in spark.read.parquet(out).collect()) == expected
+    assert spark.read.format("statestore").load(ckpt).count() == len(expected)

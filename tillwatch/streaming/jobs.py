@@ -175,9 +175,11 @@ def read_monitor_output(spark: SparkSession, out_dir: str, profile="basic") -> D
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Malformed feed lines with line_no, text and the failed rule."""
+    """Malformed feed lines with line_no, text and the failed rule, each line_no once.
+
+    Copies of a line are identical, so only the malformed ones need to be remembered."""
     df = split_line(lines)
-    return df.where(F.col("reason").isNotNull()).select("line_no", "value", "reason")
+    return drop_replays(df.where(F.col("reason").isNotNull()).select("line_no", "value", "reason"), "line_no")
 
 
 def start_append(df: DataFrame, out_dir: str, checkpoint: str, partition_by=None):
