@@ -106,6 +106,9 @@ def test_text_without_outcomes(spark):
     with open(os.path.join(run, "lines", "a.txt"), "w", encoding="utf-8") as fh:
         fh.write("1,modify,,1558430842\nnot a feed line\n")
     assert monitor_text_lines(spark, os.path.join(run, "lines"), os.path.join(run, "out")).collect() == []
+    # Many folders are listed by a few tasks.
+    listing_tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    assert listing_tasks == 4 * spark.sparkContext.defaultParallelism
 
 
 def test_lines_keep_their_bytes_and_order(spark):

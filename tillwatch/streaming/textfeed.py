@@ -85,6 +85,8 @@ def land_text_lines(spark: SparkSession, folder: str, run_dir: str, lag_ms: int)
                   ).write.mode("overwrite").parquet(path("progress"))
 
     spark.createDataFrame([], PROGRESS).write.mode("ignore").parquet(os.path.join(run_dir, "progress", "micro_batch=-1"))
+    # By default every folder is listed by a task of its own, which takes far longer than the listing.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
     # Whole files keep the order of their lines and a byte-order mark, which the line reader does not.
     files = (spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
                   .select(F.col("_metadata.file_path").alias("path"),
