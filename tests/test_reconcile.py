@@ -150,3 +150,14 @@ def test_small_orders_are_not_cut(spark, monkeypatch):
     got = order_outcomes(spark.createDataFrame(rows, SCHEMA), "basic", chunk_rows=1000)
     assert sorted(map(tuple, got.collect())) == brute(rows, "basic")
     assert not kept
+
+
+def test_only_rows_of_large_orders_are_carried(spark, monkeypatch):
+    # A made-up log where one order is larger than a chunk.
+    from tillwatch.operators import reconcile
+    kept = []
+    monkeypatch.setattr(reconcile, "_keep", lambda df, cached: kept.append(df) or df)
+    rows = [(0 if i % 2 else i, i, "create" if i % 3 else "pay", 1_700_000_000 + i) for i in range(4000)]
+    got = order_outcomes(spark.createDataFrame(rows, SCHEMA), "basic", chunk_rows=1000)
+    assert sorted(map(tuple, got.collect())) == brute(rows, "basic")
+    assert kept and all({r.order_id for r in df.select("order_id").distinct().collect()} == {0} for df in kept)

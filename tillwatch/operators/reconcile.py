@@ -27,6 +27,7 @@ than one chunk of one order's rows, and no array of rows is built.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -113,25 +114,38 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
                 chunk_rows: int | None = None, n_chunks: int | None = None, stats=None) -> DataFrame:
     """What each create and pay does, as a saved table: its own timer ``v``, that of the row before it
     ``p_v``, and per profile whether it emits (``e_``) or leaves the state as it was (``noop_``)."""
-    unb = Window.unboundedPreceding
-    w_row = Window.partitionBy("order_id", "chunk").orderBy("seq")
-    w_run = w_row.rowsBetween(unb, Window.currentRow)
-    w_before = w_row.rowsBetween(unb, -1)
-    w_chunk = Window.partitionBy("order_id").orderBy("chunk")
-    w_chunk_before = w_chunk.rowsBetween(unb, -1)
-
     cached = []
     acting = lifecycle_rows(events).select(
         "order_id", "seq",
         (F.col("event_type") == "pay").alias("is_pay"),
         F.col("event_time").alias("t"))
     chunk = seq_chunk(acting, chunk_rows, n_chunks, stats)
-    # Only the chunks of large orders carry values from one to the next, unless the number of chunks is given.
-    split = F.lit(True)
+    parts = [(acting, chunk)]
     if chunk is not None and n_chunks is None:
+        # Only large orders are cut, and only their rows carry values from one chunk to the next.
         large = _large_orders(acting, chunk_rows or DEFAULT_CHUNK_ROWS)
-        split = F.coalesce(F.col("order_id").isin(large), F.lit(False))
-        chunk = F.when(split, chunk).otherwise(0) if large else None
+        is_large = F.coalesce(F.col("order_id").isin(large), F.lit(False))
+        parts = [(acting.where(~is_large), None), (acting.where(is_large), chunk)] if large else [(acting, None)]
+    rows = reduce(DataFrame.union, [_chunk_effects(part, cut, profs, timeout_s, cached) for part, cut in parts])
+    # Every output reads the per-row result; write it once as a table in the shared
+    # checkpoint folder, so the windows run once and the lineage is cut.
+    spark = rows.sparkSession
+    path = scratch_path(spark, "reconcile-rows")
+    rows.write.parquet(path)
+    for df in cached:
+        df.unpersist()
+    return spark.read.parquet(path)
+
+
+def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profile], timeout_s: int, cached: list) -> DataFrame:
+    """The rows of :func:`row_effects` for orders cut into chunks, or for whole orders if ``chunk`` is None."""
+    unb = Window.unboundedPreceding
+    w_row = Window.partitionBy("order_id", "chunk").orderBy("seq")
+    w_run = w_row.rowsBetween(unb, Window.currentRow)
+    w_before = w_row.rowsBetween(unb, -1)
+    w_chunk = Window.partitionBy("order_id").orderBy("chunk")
+    w_chunk_before = w_chunk.rowsBetween(unb, -1)
+
     single_chunk = chunk is None
     acting = acting.withColumn("chunk", F.lit(0).cast("bigint") if single_chunk else chunk)
 
@@ -167,7 +181,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
         rows = _keep(rows, cached)
         # Per chunk: its last row and last pay, carried to the next chunk of the order.
         # max_by over primitive columns keeps this a hash aggregation.
-        c1 = (rows.where(split).groupBy("order_id", "chunk")
+        c1 = (rows.groupBy("order_id", "chunk")
                   .agg(F.max_by("is_pay", "seq").alias("last_is_pay"),
                        F.max_by("pos", "seq").alias("last_pos"),
                        F.max_by("v", "seq").alias("last_v"),
@@ -227,7 +241,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
             F.lit(0).cast("long").alias(f"nc_off_{p.name}"), F.lit(None).cast("long").alias(f"z_off_{p.name}"))])
     else:
         rows = _keep(rows, cached)
-        c2 = rows.where(split).groupBy("order_id", "chunk").agg(*[x for p in profs for x in (
+        c2 = rows.groupBy("order_id", "chunk").agg(*[x for p in profs for x in (
             F.sum((F.col(f"step_{p.name}") == _FLIP).cast("long")).alias(f"cnt_{p.name}"),
             F.max(F.when(F.col(f"step_{p.name}") == _RESET, F.col(f"nc_{p.name}"))).alias(f"zl_{p.name}"))])
         c2 = c2.select("order_id", "chunk", *[f"zl_{p.name}" for p in profs],
@@ -246,15 +260,7 @@ def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PA
         z = F.greatest(offset + F.col(f"z_{n}"), F.col(f"z_off_{n}"))
         h = F.pmod(nc - z, F.lit(2)) == 1
         flags += [(h & ~F.col(f"neg_{n}")).alias(f"e_{n}"), (F.col(f"neg_{n}") & ~h).alias(f"noop_{n}")]
-    rows = rows.select("order_id", "seq", "is_pay", "t", "v", "p_v", *flags)
-    # Every output reads the per-row result; write it once as a table in the shared
-    # checkpoint folder, so the windows run once and the lineage is cut.
-    spark = rows.sparkSession
-    path = scratch_path(spark, "reconcile-rows")
-    rows.write.parquet(path)
-    for df in cached:
-        df.unpersist()
-    return spark.read.parquet(path)
+    return rows.select("order_id", "seq", "is_pay", "t", "v", "p_v", *flags)
 
 
 def row_outcomes(rows: DataFrame, prof: S.Profile) -> DataFrame:

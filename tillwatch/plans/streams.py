@@ -23,6 +23,10 @@ from tillwatch.streaming.replay import replay
 from tillwatch.streaming.seen import drop_numbered_replays
 
 
+# Groups of orders in the monitor's state. A replay's large micro-batches touch every group, and each costs a call.
+REPLAY_GROUPS = 1 << 11
+
+
 def _closing_row(spark: SparkSession, df: DataFrame, seq_col: str, schema) -> DataFrame:
     """A row of an ignored type and no ingest batch, which ends the input: every pending timer fires."""
     values = {seq_col: (df.agg(F.max(seq_col)).first()[0] or 0) + 1}
@@ -62,7 +66,7 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
 
     def start():
         events = typed(J.read_landing(spark, landing, schema))
-        return J.start_monitor(J.monitor_events(events, prof, marks), out, ckpt, prof)
+        return J.start_monitor(J.monitor_events(events, prof, marks, groups=REPLAY_GROUPS), out, ckpt, prof)
 
     _run_legs(table, landing, start, closing, after_leg)
     if feed:
@@ -133,7 +137,7 @@ def order_monitor_from_history(spark: SparkSession, base_dir: str, last_batch: i
 
     def start():
         events = J.read_landing(spark, landing, S.ORDER_EVENTS)
-        return J.start_monitor(J.monitor_events(events, "basic", marks, state), out, ckpt)
+        return J.start_monitor(J.monitor_events(events, "basic", marks, state, REPLAY_GROUPS), out, ckpt)
 
     _run_legs(later, landing, start, _closing_row(spark, table, "seq", S.ORDER_EVENTS))
     return J.read_monitor_output(spark, out)

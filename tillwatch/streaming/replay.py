@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Rows of a leg, which bounds what a stateful operator is handed for one key at a time.
 ROWS_PER_LEG = 20_000_000
+# Rows of a landed file. A file is read by one task, so a leg needs several for every core.
+ROWS_PER_FILE = 500_000
 # At least one restart from the checkpoint is part of every replay.
 MIN_LEGS = 2
 
@@ -39,7 +41,7 @@ def replay(table: DataFrame, order: Column, landing: str, run_leg: Callable[[],
     """
     legs = consecutive_ranges(table, order, max(MIN_LEGS, -(-table.count() // ROWS_PER_LEG)))
     for leg in legs:
-        table.where(leg).write.mode("append").parquet(landing)
+        table.where(leg).write.option("maxRecordsPerFile", ROWS_PER_FILE).mode("append").parquet(landing)
         if closing is not None and leg is legs[-1]:
             closing.write.mode("append").parquet(landing)
         run_leg()
