@@ -97,3 +97,15 @@ def test_quarantine_remembers_malformed_lines_only(spark):
     expected = [(i, f"{i};pay") for i in range(0, 200, 10)]
     assert sorted((r.line_no, r.value) for r in spark.read.parquet(out).collect()) == expected
     assert spark.read.format("statestore").load(ckpt).count() == len(expected)
+
+
+def test_replays_keep_state_in_few_partitions(spark):
+    from tillwatch.plans.streams import _few_partitions
+    name, usual = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set(name, "5000")
+        with _few_partitions(spark):
+            assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(name) == "5000"
+    finally:
+        spark.conf.set(name, usual)

@@ -9,6 +9,7 @@ also exercises a restart from the checkpoint.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,21 @@ from tillwatch.streaming.seen import drop_numbered_replays
 
 # Groups of orders in the monitor's state. A replay's large micro-batches touch every group, and each costs a call.
 REPLAY_GROUPS = 1 << 11
+# Partitions of a replay's state for each core.
+STATE_PARTITIONS_PER_CORE = 4
+
+
+@contextmanager
+def _few_partitions(spark: SparkSession):
+    """Streams first started inside keep their state in a few partitions for each core. Every partition costs a
+    state store and a Python worker in each micro-batch, however few rows it has."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
 
 
 def _closing_row(spark: SparkSession, df: DataFrame, seq_col: str, schema) -> DataFrame:
@@ -66,7 +82,8 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
 
     def start():
         events = typed(J.read_landing(spark, landing, schema))
-        return J.start_monitor(J.monitor_events(events, prof, marks, groups=REPLAY_GROUPS), out, ckpt, prof)
+        with _few_partitions(spark):
+            return J.start_monitor(J.monitor_events(events, prof, marks, groups=REPLAY_GROUPS), out, ckpt, prof)
 
     _run_legs(table, landing, start, closing, after_leg)
     if feed:
@@ -99,7 +116,9 @@ def monitor_outcome_totals_stream(spark: SparkSession, base_dir: str) -> DataFra
     def count_leg():
         outcomes = spark.readStream.schema(S.ORDER_RESULT).parquet(out_dir)
         agg = outcomes.groupBy("status", "channel").agg(F.count(F.lit(1)).alias("outcomes"))
-        J.run_to_end(J.start_complete(agg, totals, ckpt))
+        with _few_partitions(spark):
+            query = J.start_complete(agg, totals, ckpt)
+        J.run_to_end(query)
 
     _monitor(spark, base_dir, "basic", feed=False, after_leg=count_leg, run=os.path.join(run, "monitor"))
     return spark.read.parquet(totals).select("status", "channel", "outcomes")

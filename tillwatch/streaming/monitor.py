@@ -84,11 +84,14 @@ class OrderState:
     def __init__(self, delay_aware: bool, row=None):
         self.delay_aware = delay_aware
         if row is None:
-            self.paid, self.timer, self.max_seq, self.pending = False, 0, None, {}
+            self.paid, self.timer, self.max_seq, self.pending, self.due = False, 0, None, {}, NEVER
         else:
             self.paid, self.timer, self.max_seq = bool(row[0]), int(row[1]), row[2]
             self.pending = dict(zip(row[3] or [], row[4] or []))
-        self.due = min(map(max, self.pending, (wb + 1 for wb in self.pending.values())), default=NEVER)
+            self.due = self._first_due()
+
+    def _first_due(self) -> int:
+        return min([max(t, wb + 1) for t, wb in self.pending.items()]) if self.pending else NEVER
 
     def to_row(self):
         ts = sorted(self.pending)
@@ -143,7 +146,7 @@ class OrderState:
             else:
                 out.append(S.UNPAID)
                 self.paid, self.timer = False, 0
-        self.due = min((max(t, wb + 1) for t, wb in self.pending.items()), default=NEVER)
+        self.due = self._first_due()
         return out
 
     def wake_times(self) -> set[int]:
@@ -178,7 +181,7 @@ class OrderMonitorProcessor(StatefulProcessor):
     def _save(self, states: dict[int, OrderState], others: np.ndarray, wake: int | None) -> None:
         opened = [(order_id, *st.to_row()) for order_id, st in states.items() if st.pending]
         quiet = [(order_id, st.max_seq, st.paid) for order_id, st in states.items() if not st.pending]
-        due = min((t for st in states.values() for t in st.wake_times()), default=None)
+        due = min((t for st in states.values() if st.pending for t in st.wake_times()), default=None)
         self.state.update((opened, put_orders(others, quiet), due))
         if due != wake:
             if wake is not None:
