@@ -10,6 +10,7 @@ from jobs import job
 from statemachine import monitor as per_batch
 from statemachine import reconcile as brute
 from test_reconcile import SCHEMA, random_log
+from tillwatch.operators.feedparse import split_line
 from tillwatch.operators.outcomes import profile_diff
 
 
@@ -62,3 +63,19 @@ def test_stub_load(spark, sf0001):
     stub = job("user_stub_load")(spark, sf0001).collect()
     assert len(stub) == feed.select("msg_id").distinct().count()
     assert {tuple(r) for r in stub} == {("abc", 22, "中国")}
+
+
+def test_outcomes_by_gateway(spark, sf0001):
+    lines = split_line(spark.read.parquet(os.path.join(sf0001, "order_feed_lines.parquet"))).where("reason is null").collect()
+    carried = {(r.source, r._order_id) for r in lines}
+    live = per_batch([(r._order_id, r.line_no, r._event_type, r._event_time, r.batch_no) for r in lines], "basic")
+    expected = {(source, status): [sum(s == source for s, _ in carried), 0, 0] for source, order in carried
+                for o, status in live if o == order}
+    for (order, status), n in Counter(live).items():
+        for source in {s for s, o in carried if o == order}:
+            expected[source, status][1] += 1
+            expected[source, status][2] += n
+    got = job("order_outcomes_by_gateway")(spark, sf0001)
+    assert {(r.source, r.status): [r.carried, r.orders, r.outcomes] for r in got.collect()} == expected
+    # The lines are parsed once for it, and not again by each reader of the result.
+    assert not any("order_feed_lines.parquet" in name for name in got.inputFiles())

@@ -88,7 +88,9 @@ def _monitor(spark: SparkSession, base_dir: str, profile: str, feed: bool, max_b
     _run_legs(table, landing, start, closing, after_leg)
     if feed:
         bad = J.quarantine_lines(J.read_landing(spark, landing, schema))
-        J.run_to_end(J.start_append(bad, qout, qckpt))
+        with _few_partitions(spark):
+            query = J.start_append(bad, qout, qckpt)
+        J.run_to_end(query)
     return J.read_monitor_output(spark, out, prof)
 
 
@@ -241,7 +243,7 @@ def order_outcomes_by_gateway(spark: SparkSession, base_dir: str) -> DataFrame:
     live = _monitor(spark, base_dir, "basic", feed=True)
     lines = split_line(read_table(spark, base_dir, "order_feed_lines"))
     carried = lines.where(F.col("reason").isNull()).select("source", F.col("_order_id").alias("order_id")).distinct()
-    return outcomes_by_source(live, carried)
+    return outcomes_by_source(live, saved(carried, "carried-orders"))
 
 
 def stream_order_lines(spark: SparkSession, landing: str, out_dir: str, checkpoint: str):
