@@ -40,6 +40,22 @@ def test_profile_diff_on_invented_cases(spark):
     assert got == [(1, ["paid"], ["paid_create_delayed"])]
 
 
+def test_profile_diff_with_odd_rows(spark):
+    """Rows made up for the test: without an order, without a time, delivered twice."""
+    odd = [(None, 1, "pay", 100), (None, 2, "create", 101), (1, 3, "pay", None), (1, 4, "create", 101),
+           (2, 5, "pay", -5), (2, 6, "create", 50), (2, 7, "pay", 60), (3, 8, "create", None), (4, 9, "pay", 7), (4, 10, "create", 8)]
+    got = {r.order_id: (r.basic_statuses, r.delay_aware_statuses)
+           for r in profile_diff(spark.createDataFrame(odd * 2, SCHEMA)).collect()}
+    assert got == {None: (["paid"], ["paid_create_delayed"]), 4: (["paid"], ["paid_create_delayed"]),
+                   2: (["paid", "pay_without_create"], ["pay_without_create"] * 2)}
+
+
+def test_profile_diff_reads_the_log_once_for_both_profiles(spark, sf0001):
+    got = job("reconcile_profile_diff")(spark, sf0001)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and got.inputFiles()[0].endswith("order_events.parquet")
+
+
 def test_totals_and_live_vs_finished(spark, sf0001):
     ev = spark.read.parquet(os.path.join(sf0001, "order_events.parquet"))
     rows = [(r.order_id, r.seq, r.event_type, r.event_time, r.batch_no) for r in ev.collect()]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas as S
 from tillwatch.functions.temporal import US_PER_DAY
 from tillwatch.operators.reconcile import last_timer_changes, lifecycle_rows, row_effects, row_outcomes
-from tillwatch.session import scratch_path
+from tillwatch.session import saved, scratch_path
 
 FINISHED = "day_no int, place string"
 # An order's last row (is_pay, t) has no ``val``; each pending timer is a row with its time in ms as ``val``.
@@ -48,7 +48,8 @@ def _fired(state: DataFrame, day_no: int) -> DataFrame:
 def _next_state(before: DataFrame, effects: DataFrame) -> DataFrame:
     emits = f"e_{S.BASIC.name}"
     last = effects.groupBy("order_id").agg(*[F.max_by(c, "seq").alias(c) for c in ("is_pay", "t", emits)])
-    changed = last_timer_changes(effects, S.BASIC).select("order_id", "val", "is_add", F.lit(1).alias("run"))
+    changed = last_timer_changes(effects, [S.BASIC]).select(
+        "order_id", "val", F.col(f"is_add_{S.BASIC.name}").alias("is_add"), F.lit(1).alias("run"))
     known = before.where("val is not null").select("order_id", "val", F.lit(True).alias("is_add"), F.lit(0).alias("run"))
     timers = known.union(changed).groupBy("order_id", "val").agg(F.max_by("is_add", "run").alias("is_add")).where("is_add")
     return last.where(~F.col(emits)).select("order_id", F.lit(None).cast("long").alias("val"), "is_pay", "t").union(
@@ -63,7 +64,8 @@ def _add_day(events: DataFrame, store: str, day, previous: tuple[int, str] | Non
               else spark.createDataFrame([], STATE))
     carried = before.where("val is null").select("order_id", F.lit(day.lo - 1).alias("seq"),
                                                  F.when(F.col("is_pay"), "pay").otherwise("create"), "t")
-    effects = row_effects(rows.union(carried), [S.BASIC], chunk_rows=chunk_rows, stats=(day.lo - 1, day.hi, day.n))
+    effects = saved(row_effects(rows.union(carried), [S.BASIC], chunk_rows=chunk_rows, stats=(day.lo - 1, day.hi, day.n)),
+                    "reconcile-rows")
 
     place = f"{day.day_no}-{uuid.uuid4().hex[:12]}"
     folder = os.path.join(store, "days", place)

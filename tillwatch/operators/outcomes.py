reconcile_profile_diff: both profiles are counted in one pass over the log

Symptom: reconcile_profile_diff read the order log three times, wrote a row for every event and read those rows six times more.
Evidence: at 2.9 million events it read 25.0 million rows and shuffled 194 MB, and the plan had 12 exchanges and 3 joins.
Fix: timers and outcomes of both profiles are grouped right after the windows, where an order's rows are already together; the log's range is only looked up if an order is large enough to be cut.
Effect: at 1 GB of input CPU 603 -> 431 s, shuffle 1.97 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 2162 -> 1467 s, shuffle 11.75 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 21.15 -> 8.02 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 651 -> 448 s, shuffle 2.01 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.87 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 805 -> 403 MB.

@@ -170,29 +170,29 @@ def outcomes_by_source(outcomes: DataFrame, carried: DataFrame) -> DataFrame:
     return found.join(totals, "source").select("source", "status", "carried", "orders", "outcomes")
 
 
-def outcome_diff(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
-    """Orders whose outcome multisets differ between two ``(order_id, status)`` frames.
+def outcomes_by_side(**sides: DataFrame) -> DataFrame:
+    """How often each order receives each status in several ``(order_id, status)`` frames: ``order_id`` and ``<side>_<status>``."""
+    rows = reduce(DataFrame.union, [df.select("order_id", "status", F.lit(side).alias("side")) for side, df in sides.items()])
+    return rows.groupBy("order_id").agg(*[
+        F.count_if((F.col("side") == side) & (F.col("status") == status)).alias(f"{side}_{status}")
+        for side in sides for status in S.STATUSES])
 
-    One aggregation counts each order's outcomes by status on both sides; only differing
-    orders are expanded into status arrays, sorted by code point.
-    """
-    statuses = sorted([S.PAID, S.PAID_LATE, S.PAID_CREATE_DELAYED, S.UNPAID, S.PAY_WITHOUT_CREATE])
-    both = (a.select("order_id", "status", F.lit("a").alias("side"))
-             .union(b.select("order_id", "status", F.lit("b").alias("side"))))
-    per = both.groupBy("order_id").agg(*[
-        F.count(F.when((F.col("side") == side) & (F.col("status") == status), 1)).alias(f"{side}_{status}")
-        for side in "ab" for status in statuses])
 
+def outcome_diff(counts: DataFrame, a: str, b: str) -> DataFrame:
+    """Orders whose outcomes differ between two sides: ``order_id, <a>_statuses, <b>_statuses``.
+
+    ``counts`` has one row for each order with its outcomes counted by side and status. Only
+    differing orders are expanded into status arrays, sorted by code point.
+    """
     def expand(side):
-        return F.concat(*[F.array_repeat(F.lit(status), F.col(f"{side}_{status}").cast("int")) for status in statuses])
-    differs = reduce(or_, [F.col(f"a_{status}") != F.col(f"b_{status}") for status in statuses])
-    return per.where(differs).select("order_id", expand("a").alias(name_a), expand("b").alias(name_b))
+        return F.concat(*[F.array_repeat(F.lit(status), F.col(f"{side}_{status}").cast("int")) for status in sorted(S.STATUSES)])
+    differs = reduce(or_, [F.col(f"{a}_{status}") != F.col(f"{b}_{status}") for status in S.STATUSES])
+    return counts.where(differs).select("order_id", expand(a).alias(f"{a}_statuses"), expand(b).alias(f"{b}_statuses"))
 
 
 def profile_diff(events: DataFrame, **kw) -> DataFrame:
     """Orders whose outcomes differ between the basic and delay-aware profiles."""
-    both = order_outcomes_by_profile(events, ("basic", "delay_aware"), **kw)
-    return outcome_diff(both["basic"], both["delay_aware"], "basic_statuses", "delay_aware_statuses")
+    return outcome_diff(order_outcomes_by_profile(events, ("basic", "delay_aware"), **kw), "basic", "delay_aware")
 
 
 # Candidate payment deadlines, in seconds, for the sensitivity report.

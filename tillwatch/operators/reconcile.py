@@ -27,7 +27,6 @@ than one chunk of one order's rows, and no array of rows is built.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.functions.arith import wrap_affine
-from tillwatch.session import scratch_path
+from tillwatch.session import saved
 
 # Step functions of the emission chain.
 _KEEP, _RESET, _FLIP = 0, 1, 2
@@ -97,48 +96,66 @@ def order_outcomes(events: DataFrame, profile="basic", timeout_s: int = S.PAYMEN
     source, such as the raw table, instead of a pass over ``events``.
     """
     prof = S.get_profile(profile)
-    return order_outcomes_by_profile(events, [prof], timeout_s, chunk_rows, n_chunks, stats)[prof.name]
+    # Emissions and timers both read the per-row result, so the windows run once for them.
+    rows = saved(row_effects(events, [prof], timeout_s, chunk_rows, n_chunks, stats), "reconcile-rows")
+    return _outcomes_from_rows(rows, prof)
 
 
 def order_outcomes_by_profile(events: DataFrame, profiles=("basic", "delay_aware"),
                               timeout_s: int = S.PAYMENT_TIMEOUT_S, chunk_rows: int | None = None,
-                              n_chunks: int | None = None, stats=None) -> dict[str, DataFrame]:
-    """:func:`order_outcomes` for several profiles from one scan, one shuffle and one
-    per-row table: the profiles differ only in each row's step function."""
+                              n_chunks: int | None = None, stats=None) -> DataFrame:
+    """How often each order receives each status in several profiles: ``order_id`` and ``<profile>_<status>``.
+
+    The counts are those of :func:`order_outcomes`. All profiles come from one pass over the rows: they
+    differ only in each row's step function.
+    """
     profs = [S.get_profile(p) for p in profiles]
     rows = row_effects(events, profs, timeout_s, chunk_rows, n_chunks, stats)
-    return {p.name: _outcomes_from_rows(rows, p) for p in profs}
+    emitted = {p.name: [S.PAID, S.PAID_LATE] + [S.PAID_CREATE_DELAYED] * p.delay_aware for p in profs}
+    timers = last_timer_changes(
+        rows, profs, *[F.max(F.when(F.col("is_last"), leaves_paid(p))).alias(f"ends_paid_{p.name}") for p in profs],
+        *[F.count_if(F.col(f"status_{name}") == status).alias(f"{name}_{status}") for name in emitted for status in emitted[name]])
+    aggregates, counts = [], []
+    for p in profs:
+        # Timers of rows without an order never fire.
+        fires = F.col(f"is_add_{p.name}") & F.col("order_id").isNotNull()
+        # After a last pay, all pending timers lack their create in the delay-aware profile, and the first in the basic one.
+        may_lack = fires if p.delay_aware else fires & F.col("val").isNotNull()
+        aggregates += [F.max(f"ends_paid_{p.name}").alias(f"ends_paid_{p.name}"), F.count_if(fires).alias(f"pending_{p.name}"),
+                       (F.count_if(may_lack) if p.delay_aware else F.max(may_lack.cast("long"))).alias(f"lone_{p.name}"),
+                       *[F.sum(f"{p.name}_{status}").alias(f"{p.name}_{status}") for status in emitted[p.name]]]
+        lone = F.when(F.col(f"ends_paid_{p.name}"), F.coalesce(f"lone_{p.name}", F.lit(0))).otherwise(0)
+        found = {status: F.lit(0) for status in S.STATUSES} | {status: F.col(f"{p.name}_{status}") for status in emitted[p.name]} | {
+            S.PAY_WITHOUT_CREATE: lone, S.UNPAID: F.col(f"pending_{p.name}") - lone}
+        counts += [n.alias(f"{p.name}_{status}") for status, n in found.items()]
+    return timers.groupBy("order_id").agg(*aggregates).select("order_id", *counts)
 
 
 def row_effects(events: DataFrame, profs: list[S.Profile], timeout_s: int = S.PAYMENT_TIMEOUT_S,
                 chunk_rows: int | None = None, n_chunks: int | None = None, stats=None) -> DataFrame:
-    """What each create and pay does, as a saved table: its own timer ``v``, that of the row before it
-    ``p_v``, and per profile whether it emits (``e_``) or leaves the state as it was (``noop_``)."""
-    cached = []
+    """What each create and pay does: its own timer ``v``, that of the row before it ``p_v``, whether it is its
+    order's last row, and per profile whether it emits (``e_``) or leaves the state as it was (``noop_``).
+
+    Save the result if it is read more than once."""
     acting = lifecycle_rows(events).select(
         "order_id", "seq",
         (F.col("event_type") == "pay").alias("is_pay"),
         F.col("event_time").alias("t"))
-    chunk = seq_chunk(acting, chunk_rows, n_chunks, stats)
-    parts = [(acting, chunk)]
-    if chunk is not None and n_chunks is None:
-        # Only large orders are cut, and only their rows carry values from one chunk to the next.
-        large = _large_orders(acting, chunk_rows or DEFAULT_CHUNK_ROWS)
-        is_large = F.coalesce(F.col("order_id").isin(large), F.lit(False))
-        parts = [(acting.where(~is_large), None), (acting.where(is_large), chunk)] if large else [(acting, None)]
-    rows = reduce(DataFrame.union, [_chunk_effects(part, cut, profs, timeout_s, cached) for part, cut in parts])
-    # Every output reads the per-row result; write it once as a table in the shared
-    # checkpoint folder, so the windows run once and the lineage is cut.
-    spark = rows.sparkSession
-    path = scratch_path(spark, "reconcile-rows")
-    rows.write.parquet(path)
-    for df in cached:
-        df.unpersist()
-    return spark.read.parquet(path)
-
-
-def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profile], timeout_s: int, cached: list) -> DataFrame:
-    """The rows of :func:`row_effects` for orders cut into chunks, or for whole orders if ``chunk`` is None."""
+    if n_chunks is not None:
+        return _chunk_effects(acting, seq_chunk(acting, chunk_rows, n_chunks, stats), profs, timeout_s)
+    # Only large orders are cut, and only their rows carry values from one chunk to the next.
+    most = chunk_rows or DEFAULT_CHUNK_ROWS
+    large = _large_orders(acting, most) if stats is None or (stats[2] or 0) > most else []
+    if not large:
+        return _chunk_effects(acting, None, profs, timeout_s)
+    is_large = F.coalesce(F.col("order_id").isin(large), F.lit(False))
+    cut = _chunk_effects(acting.where(is_large), seq_chunk(acting, chunk_rows, None, stats), profs, timeout_s)
+    return _chunk_effects(acting.where(~is_large), None, profs, timeout_s).union(cut)
+
+
+def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profile], timeout_s: int) -> DataFrame:
+    """The rows of :func:`row_effects` for orders cut into chunks (saved as a table), or for whole orders if ``chunk`` is None."""
+    cached = []
     unb = Window.unboundedPreceding
     w_row = Window.partitionBy("order_id", "chunk").orderBy("seq")
     w_run = w_row.rowsBetween(unb, Window.currentRow)
@@ -167,12 +184,13 @@ def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profil
         F.lag("pos").over(w_row).alias("l_pos"),
         F.lag("v").over(w_row).alias("l_v"),
         F.lag("seq").over(w_row).isNull().alias("first_in_chunk"),
+        (F.lead("is_pay").over(w_row).isNull() & F.col("seq").isNotNull()).alias("last_in_chunk"),
         F.last(F.when(F.col("is_pay"), F.col("pos")), ignorenulls=True)
          .over(w_before).alias("l_last_pay_pos"))
 
     if single_chunk:
         # Every order is one chunk: nothing is carried between chunks.
-        rows = rows.select("*", F.lit(None).cast("boolean").alias("c_last_pay_pos"))
+        rows = rows.select("*", F.lit(None).cast("boolean").alias("c_last_pay_pos"), F.lit(True).alias("last_chunk"))
     else:
         # The windowed rows feed both the chunk table and the join back: keep them
         # (memory, spilling to disk) so the log is scanned and shuffled once. Lost
@@ -190,7 +208,8 @@ def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profil
             "order_id", "chunk",
             F.lag(F.struct(F.col("last_is_pay").alias("is_pay"), F.col("last_pos").alias("pos"),
                            F.col("last_v").alias("v"))).over(w_chunk).alias("prev_last"),
-            F.last("last_pay_pos", ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"))
+            F.last("last_pay_pos", ignorenulls=True).over(w_chunk_before).alias("c_last_pay_pos"),
+            F.lead("chunk").over(w_chunk).isNull().alias("last_chunk"))
         rows = rows.join(c1, ["order_id", "chunk"], "left")
 
     fic = F.col("first_in_chunk")
@@ -204,7 +223,7 @@ def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profil
     last_pay_neg = F.coalesce(F.coalesce(F.col("l_last_pay_pos"), F.col("c_last_pay_pos")) == F.lit(False),
                               F.lit(False))
     rows = rows.select(
-        "order_id", "chunk", "seq", "is_pay", "t", "v",
+        "order_id", "chunk", "seq", "is_pay", "t", "v", (F.col("last_in_chunk") & F.col("last_chunk")).alias("is_last"),
         p_is_pay.alias("p_is_pay"), p_pos.alias("p_pos"), p_v.alias("p_v"),
         has_prev.alias("has_prev"), last_pay_neg.alias("last_pay_neg"))
 
@@ -260,35 +279,55 @@ def _chunk_effects(acting: DataFrame, chunk: Column | None, profs: list[S.Profil
         z = F.greatest(offset + F.col(f"z_{n}"), F.col(f"z_off_{n}"))
         h = F.pmod(nc - z, F.lit(2)) == 1
         flags += [(h & ~F.col(f"neg_{n}")).alias(f"e_{n}"), (F.col(f"neg_{n}") & ~h).alias(f"noop_{n}")]
-    return rows.select("order_id", "seq", "is_pay", "t", "v", "p_v", *flags)
+    rows = rows.select("order_id", "seq", "is_pay", "t", "v", "p_v", "is_last", *flags)
+    if single_chunk:
+        return rows
+    rows = saved(rows, "reconcile-chunks")
+    for df in cached:
+        df.unpersist()
+    return rows
 
 
-def row_outcomes(rows: DataFrame, prof: S.Profile) -> DataFrame:
-    """``(order_id, status)`` of every row that emits, from :func:`row_effects`."""
+def row_status(prof: S.Profile) -> Column:
+    """The status that a row of :func:`row_effects` emits, if it does."""
     t_ms = wrap_affine(F.col("t"), 0, 1000)
     create_status = F.when(F.col("p_v") < t_ms, S.PAID_CREATE_DELAYED).otherwise(S.PAID) if prof.delay_aware else F.lit(S.PAID)
-    return rows.where(F.col(f"e_{prof.name}")).select(
-        "order_id",
-        F.when(F.col("is_pay"), F.when(F.col("p_v") > t_ms, S.PAID).otherwise(S.PAID_LATE))
-         .otherwise(create_status).alias("status"))
+    return F.when(F.col(f"e_{prof.name}"), F.when(F.col("is_pay"), F.when(F.col("p_v") > t_ms, S.PAID).otherwise(S.PAID_LATE))
+                                            .otherwise(create_status))
 
 
-def last_timer_changes(rows: DataFrame, prof: S.Profile) -> DataFrame:
-    """Per order and timer value ``val``, whether the last row that touched it set it (``is_add``) or took it away."""
-    e = F.col(f"e_{prof.name}")
-    ops = rows.where(~F.col(f"noop_{prof.name}")).select(
-        "order_id", "seq", F.when(e, F.col("p_v")).otherwise(F.col("v")).alias("val"), (~e).alias("is_add"))
-    return ops.groupBy("order_id", "val").agg(F.max_by("is_add", "seq").alias("is_add"))
+def row_outcomes(rows: DataFrame, prof: S.Profile) -> DataFrame:
+    """``(order_id, status)`` of every row that emits, from :func:`row_effects`."""
+    return rows.where(F.col(f"e_{prof.name}")).select("order_id", row_status(prof).alias("status"))
+
+
+def leaves_paid(prof: S.Profile) -> Column:
+    """Whether the order's ``paid`` flag is set after a row of :func:`row_effects`."""
+    return ~F.col(f"e_{prof.name}") & (F.col("is_pay") | F.col(f"noop_{prof.name}"))
+
+
+def last_timer_changes(rows: DataFrame, profs: list[S.Profile], *more: Column) -> DataFrame:
+    """Per order and timer value ``val``, whether the last row that touched it set it or took it away (``is_add_<profile>``).
+
+    ``more`` are further aggregates over the rows of :func:`row_effects` that touched the value, with their ``status_<profile>``.
+    """
+    touched = {p.name: F.when(F.col(f"e_{p.name}"), F.col("p_v")).otherwise(F.col("v")) for p in profs}
+    # Nearly always, all profiles touch the same value.
+    rows = rows.select("*", F.explode(F.array_distinct(F.array(*touched.values()))).alias("val"))
+    own = {name: F.col("val").eqNullSafe(value) for name, value in touched.items()}
+    rows = rows.select("*", *[F.when(own[p.name], row_status(p)).alias(f"status_{p.name}") for p in profs])
+    return rows.groupBy("order_id", "val").agg(*[
+        F.max_by(~F.col(f"e_{p.name}"), F.when(own[p.name] & ~F.col(f"noop_{p.name}"), F.col("seq"))).alias(f"is_add_{p.name}")
+        for p in profs], *more)
 
 
 def _outcomes_from_rows(rows: DataFrame, prof: S.Profile) -> DataFrame:
     """Row emissions plus the end-of-log timer firings of one profile."""
-    e, noop = F.col(f"e_{prof.name}"), F.col(f"noop_{prof.name}")
     row_out = row_outcomes(rows, prof)
-    pending = last_timer_changes(rows, prof).where("is_add").select("order_id", "val")
+    pending = last_timer_changes(rows, [prof]).where(f"is_add_{prof.name}").select("order_id", "val")
 
     # paid flag after the last row of each order.
-    final = rows.groupBy("order_id").agg(F.max_by(~e & (F.col("is_pay") | noop), F.col("seq")).alias("paid"))
+    final = rows.where("is_last").select("order_id", leaves_paid(prof).alias("paid"))
     if prof.delay_aware:
         fire = pending.join(final, "order_id").select(
             "order_id",

@@ -229,11 +229,11 @@ def orders_paid_on_time_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_vs_finished_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose basic live-monitor outcomes differ from the finished-log reconciliation:
     where the watermark fired a timer before a later row of the order arrived."""
-    from tillwatch.operators.outcomes import outcome_diff
+    from tillwatch.operators.outcomes import outcome_diff, outcomes_by_side
     from tillwatch.operators.reconcile import order_outcomes
     live = _monitor(spark, base_dir, "basic", feed=False).select("order_id", "status")
     finished = order_outcomes(read_table(spark, base_dir, "order_events"), "basic")
-    return outcome_diff(finished, live, "finished_statuses", "live_statuses")
+    return outcome_diff(outcomes_by_side(finished=finished, live=live), "finished", "live")
 
 
 def order_outcomes_by_gateway(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,6 +56,7 @@ PAID_LATE = "paid_late"
 PAID_CREATE_DELAYED = "paid_create_delayed"
 UNPAID = "unpaid"
 PAY_WITHOUT_CREATE = "pay_without_create"
+STATUSES = (PAID, PAID_LATE, PAID_CREATE_DELAYED, UNPAID, PAY_WITHOUT_CREATE)
 
 # Payment deadline after a create, in seconds.
 PAYMENT_TIMEOUT_S = 900
