@@ -84,3 +84,31 @@ def test_empty_log(spark):
     store = scratch_path(spark, "changes")
     dailychanges.report_new_days(_events(spark, []), store)
     assert _reported(spark, store) == {}
+
+
+def test_open_orders_are_one_row_and_reports_go_on_from_earlier_stores(spark):
+    """Orders made up for the test: 1 waits for days, 2 has two timers, 3 is paid late, 4 pays without an order, 5 has no time."""
+    start = FIRST * DAY
+    rows = [(1, 1, "create", start, start), (2, 2, "create", start, start), (3, 2, "create", start + 5, start),
+            (4, 3, "create", start, start), (5, 4, "pay", start, start), (6, 5, "create", None, start), (7, 5, "pay", None, start),
+            (8, 3, "pay", start + DAY, start + DAY), (9, 4, "create", start + DAY, start + DAY), (10, 6, "cancel", start, start + 2 * DAY)]
+    store = scratch_path(spark, "changes")
+    dailychanges.report_new_days(_events(spark, [r for r in rows if r[4] == start]), store)
+    (place,) = dailychanges._finished_days(spark, store).values()
+    state = spark.read.schema(dailychanges.STATE).parquet(f"{store}/days/{place}/state")
+    assert sorted(((r.order_id, r.is_pay) for r in state.collect() if r.val), key=str) == [
+        (1, False), (2, False), (2, None), (3, False), (4, True)]
+
+    # The same day as earlier versions kept it: last rows apart from the timers.
+    apart = state.where("is_pay is not null").selectExpr("order_id", "cast(null as long) as val", "is_pay", "t").union(
+        state.where("val is not null").selectExpr("order_id", "val", "cast(null as boolean)", "cast(null as long)"))
+    earlier = scratch_path(spark, "changes")
+    apart.write.parquet(f"{earlier}/days/{place}/state")
+    dailychanges.outcome_changes(spark, store).write.parquet(f"{earlier}/days/{place}/changes")
+    spark.read.parquet(f"{store}/finished").write.parquet(f"{earlier}/finished")
+    for folder in (store, earlier):
+        dailychanges.report_new_days(_events(spark, rows), folder)
+    assert _reported(spark, store) == _reported(spark, earlier) == {
+        (FIRST, 1, S.UNPAID): 1, (FIRST, 2, S.UNPAID): 2, (FIRST, 3, S.UNPAID): 1, (FIRST, 4, S.PAY_WITHOUT_CREATE): 1,
+        (FIRST + 1, 3, S.UNPAID): -1, (FIRST + 1, 3, S.PAID_LATE): 1,
+        (FIRST + 1, 4, S.PAY_WITHOUT_CREATE): -1, (FIRST + 1, 4, S.PAID): 1}

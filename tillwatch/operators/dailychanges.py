order_outcome_changes_daily: a day reads its open orders less often

Symptom: each day of order_outcome_changes_daily wrote a row for every event and read it three times, and read all open orders four times, kept as two rows each.
Evidence: over 0.3 million events the job read 5.4 million rows and shuffled 71 MB; over 2.9 million events 55.4 million rows and 730 MB.
Fix: one grouping gives the timers after the day and what changed in them; an open order's last row is kept with its timer, and orders that only wait are left out before the changes are summed. Stores made by earlier versions can be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1811 -> 1646 s, shuffle 7.77 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 3.26 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9151 -> 6132 s, shuffle 49.97 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 43.17 -> 24.86 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1074 -> 470 MB; with hot keys, at 1 GB of input CPU 2395 -> 2188 s, shuffle 12.13 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 4.12 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas as S
 from tillwatch.functions.temporal import US_PER_DAY
-from tillwatch.operators.reconcile import last_timer_changes, lifecycle_rows, row_effects, row_outcomes
-from tillwatch.session import saved, scratch_path
+from tillwatch.operators.reconcile import last_timer_changes, lifecycle_rows, row_effects
+from tillwatch.session import scratch_path
 
 FINISHED = "day_no int, place string"
-# An order's last row (is_pay, t) has no ``val``; each pending timer is a row with its time in ms as ``val``.
+# Each pending timer is a row with its time in ms as ``val``. The one that the order's last row set also has that row (is_pay, t).
+# Stores made by earlier versions keep the last row apart, without ``val``.
 STATE = "order_id long, val long, is_pay boolean, t long"
+# What the day did to each timer, beside the state: outcomes emitted, whether it was reported as due before, the last row before.
+DAY = "paid long, paid_late long, was_due boolean, was_pay boolean"
 CHANGES = "day date, order_id long, status string, change long"
 
 
@@ -35,25 +38,43 @@ def _finished_days(spark: SparkSession, store: str) -> dict[int, str]:
     return {r.day_no: r.place for r in spark.read.schema(FINISHED).parquet(path).collect()}
 
 
-def _fired(state: DataFrame, day_no: int) -> DataFrame:
-    """Outcomes of the timers due by the end of a day: the first of a paid order lacks its create, others are unpaid."""
-    due = state.groupBy("order_id").agg(F.count_if(F.col("val") <= F.lit((day_no + 1) * US_PER_DAY // 1000)).alias("n"),
-                                        F.coalesce(F.max("is_pay"), F.lit(False)).alias("paid")).where("n > 0")
-    lone_pay = F.col("paid").cast("long")
-    by_status = F.array(F.struct(F.lit(S.PAY_WITHOUT_CREATE).alias("status"), lone_pay.alias("n")),
-                        F.struct(F.lit(S.UNPAID).alias("status"), (F.col("n") - lone_pay).alias("n")))
-    return due.select("order_id", F.inline(by_status))
-
-
-def _next_state(before: DataFrame, effects: DataFrame) -> DataFrame:
-    emits = f"e_{S.BASIC.name}"
-    last = effects.groupBy("order_id").agg(*[F.max_by(c, "seq").alias(c) for c in ("is_pay", "t", emits)])
-    changed = last_timer_changes(effects, [S.BASIC]).select(
-        "order_id", "val", F.col(f"is_add_{S.BASIC.name}").alias("is_add"), F.lit(1).alias("run"))
-    known = before.where("val is not null").select("order_id", "val", F.lit(True).alias("is_add"), F.lit(0).alias("run"))
-    timers = known.union(changed).groupBy("order_id", "val").agg(F.max_by("is_add", "run").alias("is_add")).where("is_add")
-    return last.where(~F.col(emits)).select("order_id", F.lit(None).cast("long").alias("val"), "is_pay", "t").union(
-        timers.select("order_id", "val", F.lit(None).cast("boolean"), F.lit(None).cast("long")))
+def _day_end(day_no: int) -> int:
+    return (day_no + 1) * US_PER_DAY // 1000
+
+
+def _next_state(before: DataFrame, effects: DataFrame, first_seq: int, previous: int | None) -> DataFrame:
+    """The timers after the day's rows, and those that the rows took away, without ``val``."""
+    # Other timers than those of last rows join as rows that set them before the day.
+    known = before.where("val is not null and is_pay is null").select(
+        "order_id", F.lit(first_seq - 1).alias("seq"), F.col("val").alias("v"),
+        *[F.lit(False).alias(c) for c in ("is_last", f"e_{S.BASIC.name}", f"noop_{S.BASIC.name}")])
+    earlier, status = F.col("seq") < first_seq, F.col(f"status_{S.BASIC.name}")
+    goes_on = F.col("is_last") & ~F.col(f"e_{S.BASIC.name}")
+    timers = last_timer_changes(
+        effects.unionByName(known, allowMissingColumns=True), [S.BASIC],
+        *[F.max(F.when(goes_on, F.col(c))).alias(c) for c in ("is_pay", "t")],
+        *[F.count_if(status == s).alias(s) for s in (S.PAID, S.PAID_LATE)],
+        F.max(earlier).alias("was_set"), F.max(F.when(earlier, F.col("is_pay"))).alias("was_pay"))
+    was_due = F.col("was_set") & (F.col("val") <= _day_end(previous)) if previous is not None else F.lit(False)
+    return timers.select("order_id", F.when(F.col(f"is_add_{S.BASIC.name}"), F.col("val")).alias("val"), "is_pay", "t",
+                         S.PAID, S.PAID_LATE, F.coalesce(was_due, F.lit(False)).alias("was_due"), "was_pay")
+
+
+def _changes(state: DataFrame, day_no: int) -> DataFrame:
+    """What changed in the orders' outcomes, with the timers due by the end of the day fired: the first of a paid
+    order lacks its create, others are unpaid."""
+    state = state.withColumn("due", F.coalesce(F.col("val") <= _day_end(day_no), F.lit(False)))
+    # Most open orders only wait: their last create and its timer are as they were reported.
+    waits = ~F.col("is_pay") & ~F.col("was_pay") & (F.col("due") == F.col("was_due")) & (F.col(S.PAID) + F.col(S.PAID_LATE) == 0)
+    orders = state.where(~F.coalesce(waits, F.lit(False))).groupBy("order_id").agg(
+        F.sum(S.PAID).alias(S.PAID), F.sum(S.PAID_LATE).alias(S.PAID_LATE),
+        (F.count_if("due") - F.count_if("was_due")).alias("fired"),
+        *[F.coalesce(F.max(pay) & F.max(due), F.lit(False)).cast("long").alias(lone)
+          for pay, due, lone in (("is_pay", "due", "lone"), ("was_pay", "was_due", "was_lone"))])
+    lone = F.col("lone") - F.col("was_lone")
+    changes = {S.PAID: F.col(S.PAID), S.PAID_LATE: F.col(S.PAID_LATE), S.PAY_WITHOUT_CREATE: lone, S.UNPAID: F.col("fired") - lone}
+    return orders.select("order_id", F.inline(F.array(*[
+        F.struct(F.lit(status).alias("status"), n.alias("change")) for status, n in changes.items()]))).where("change != 0")
 
 
 def _add_day(events: DataFrame, store: str, day, previous: tuple[int, str] | None, chunk_rows: int | None) -> str:
@@ -62,20 +83,14 @@ def _add_day(events: DataFrame, store: str, day, previous: tuple[int, str] | Non
     rows = events.where(F.col("day_no") == day.day_no).select("order_id", "seq", "event_type", "event_time")
     before = (spark.read.schema(STATE).parquet(os.path.join(store, "days", previous[1], "state")) if previous
               else spark.createDataFrame([], STATE))
-    carried = before.where("val is null").select("order_id", F.lit(day.lo - 1).alias("seq"),
-                                                 F.when(F.col("is_pay"), "pay").otherwise("create"), "t")
-    effects = saved(row_effects(rows.union(carried), [S.BASIC], chunk_rows=chunk_rows, stats=(day.lo - 1, day.hi, day.n)),
-                    "reconcile-rows")
+    carried = before.where("is_pay is not null").select("order_id", F.lit(day.lo - 1).alias("seq"),
+                                                        F.when(F.col("is_pay"), "pay").otherwise("create"), "t")
+    effects = row_effects(rows.union(carried), [S.BASIC], chunk_rows=chunk_rows, stats=(day.lo - 1, day.hi, day.n))
 
     place = f"{day.day_no}-{uuid.uuid4().hex[:12]}"
     folder = os.path.join(store, "days", place)
-    _next_state(before, effects).write.parquet(os.path.join(folder, "state"))
-    after = spark.read.schema(STATE).parquet(os.path.join(folder, "state"))
-    parts = row_outcomes(effects, S.BASIC).select("order_id", "status", F.lit(1).cast("long").alias("n")).union(
-        _fired(after, day.day_no))
-    if previous:
-        parts = parts.union(_fired(before, previous[0]).select("order_id", "status", -F.col("n")))
-    changes = parts.groupBy("order_id", "status").agg(F.sum("n").alias("change")).where("change != 0")
+    _next_state(before, effects, day.lo, previous and previous[0]).write.parquet(os.path.join(folder, "state"))
+    changes = _changes(spark.read.schema(f"{STATE}, {DAY}").parquet(os.path.join(folder, "state")), day.day_no)
     changes.select(F.date_from_unix_date(F.lit(day.day_no)).alias("day"), "order_id", "status", "change").write.parquet(
         os.path.join(folder, "changes"))
     return place
